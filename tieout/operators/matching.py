@@ -13,7 +13,7 @@ def prefixed(df: DataFrame, prefix: str, keep=("exp_account_id", "exp_security_i
     return df.select(*[F.col(c).alias(c if c in keep else prefix + c) for c in df.columns])
 
 
-def keyed_targets(tgt: DataFrame) -> DataFrame:
+def keyed_targets(tgt: DataFrame, by=()) -> DataFrame:
     """Targets with a usable legacy id, numbered within their legacy id.
 
     ``_rn`` numbers the rows sharing a legacy id and ``_cnt`` counts them.
@@ -21,7 +21,7 @@ def keyed_targets(tgt: DataFrame) -> DataFrame:
     window partition.  The window's hash partitioning on the legacy id is the
     same one the match join needs, so both share a single shuffle.
     """
-    w = Window.partitionBy("legacy_trade_id")
+    w = Window.partitionBy(*by, "legacy_trade_id")
     return (
         tgt.where(~is_blank_id(F.col("legacy_trade_id")))
         .withColumn("_rn", F.row_number().over(w.orderBy("target_trade_id")))

@@ -15,6 +15,8 @@ can emit both a mapping-gap break and a missing-or-field break.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +36,17 @@ TRADE_COLS = [
 ]
 
 
-def sources_in_window(src: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:
-    return window_filter(src, cfg).select("source_trade_id", *TRADE_COLS)
+def sources_in_window(src: DataFrame, cfg: ReconConfig = STANDARD, by=()) -> DataFrame:
+    return window_filter(src, cfg).select(*by, "source_trade_id", *TRADE_COLS)
 
 
-def targets_in_window(tgt: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:
-    return window_filter(tgt, cfg).select("target_trade_id", "legacy_trade_id", *TRADE_COLS)
+def targets_in_window(tgt: DataFrame, cfg: ReconConfig = STANDARD, by=()) -> DataFrame:
+    return window_filter(tgt, cfg).select(*by, "target_trade_id", "legacy_trade_id", *TRADE_COLS)
 
 
-def looked_up_sources(src, account_map, security_map, cfg: ReconConfig = STANDARD) -> DataFrame:
+def looked_up_sources(src, account_map, security_map, cfg: ReconConfig = STANDARD, by=()) -> DataFrame:
     """In-window source rows with their expected target ids (repeats kept)."""
-    return normalize_ids(sources_in_window(src, cfg), account_map, security_map)
+    return normalize_ids(sources_in_window(src, cfg, by), account_map, security_map)
 
 
 def _breaks(df: DataFrame, code, src: Column, tgt: Column, details: Column) -> DataFrame:
@@ -147,12 +149,14 @@ def reconcile_union(src, tgt, account_map, security_map, cfg: ReconConfig = STAN
 
 def reconcile(src: DataFrame, tgt: DataFrame, account_map: DataFrame, security_map: DataFrame,
               cfg: ReconConfig = STANDARD, quantity_rules: DataFrame | None = None,
-              prepared: bool = False) -> DataFrame:
+              by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """All breaks of one run: ``(break_code, source_trade_id, target_trade_id, details)``.
 
-    With ``prepared=True`` the inputs are taken as already reduced to the
-    population to reconcile (see ``reconcile_with_options``); the window is
-    still applied.
+    ``by`` names key columns present on both extracts (for example a run
+    date) that split the data into independent runs in the same job; they
+    lead the output.  ``carry`` names source columns copied onto each break
+    raised from a source row (NULL on target-only breaks).
+    ``quantity_rules`` relaxes the quantity rule per source security.
 
     Plan: the window filters reach both Parquet scans.  Targets with a usable
     legacy id are shuffled once by that id; the same partitioning numbers them
@@ -162,14 +166,18 @@ def reconcile(src: DataFrame, tgt: DataFrame, account_map: DataFrame, security_m
     repeat the gap) and either MISSING_IN_TARGET or its first field break.
     Blank legacy ids are split off before the shuffle and reported directly.
     """
+    by, carry = list(by), list(carry)
     compact = cfg.profile == "compact"
-    norm = looked_up_sources(src, account_map, security_map, cfg)
-    tw = targets_in_window(tgt, cfg)
-    kt = keyed_targets(tw)
+    norm = looked_up_sources(src, account_map, security_map, cfg, by)
+    tw = targets_in_window(tgt, cfg, by)
+    kt = keyed_targets(tw, by)
 
     s = prefixed(norm, "s_")
     t = prefixed(kt, "t_", keep=())
-    j = s.join(t, s["s_source_trade_id"] == t["t_legacy_trade_id"], "left")
+    cond = s["s_source_trade_id"] == t["t_legacy_trade_id"]
+    for b in by:
+        cond = cond & (s["s_" + b] == t["t_" + b])
+    j = s.join(t, cond, "left")
     j, tol = _with_quantity_tolerance(j, quantity_rules)
 
     matched = F.col("t__rn").isNotNull()
@@ -178,20 +186,27 @@ def reconcile(src: DataFrame, tgt: DataFrame, account_map: DataFrame, security_m
     pair_code = F.when(~matched, F.lit("MISSING_IN_TARGET")).otherwise(first_break(field_rules(cfg, tol)))
     pair_text = F.when(~matched, F.lit(text.MISSING_TEXT)).otherwise(text.field_details(with_side=not compact))
     null = F.lit(None).cast("string")
+    carried = [F.col("s_" + c).alias(c) for c in carry]
     emitted = j.select(
+        *[F.col("s_" + b).alias(b) for b in by],
         F.inline(F.array(
             F.struct(gap.alias("break_code"), F.col("s_source_trade_id").alias("source_trade_id"),
-                     null.alias("target_trade_id"), gap_text.alias("details")),
+                     null.alias("target_trade_id"), gap_text.alias("details"), *carried),
             F.struct(pair_code.alias("break_code"), F.col("s_source_trade_id").alias("source_trade_id"),
-                     F.col("t_target_trade_id").alias("target_trade_id"), pair_text.alias("details")),
+                     F.col("t_target_trade_id").alias("target_trade_id"), pair_text.alias("details"), *carried),
         ))
     ).where(F.col("break_code").isNotNull())
 
-    dups = _breaks(
-        kt.where((F.col("_rn") == 1) & (F.col("_cnt") > 1)), "DUP_LEGACY_ID",
-        F.col("legacy_trade_id"), F.lit(None), text.duplicate_details(F.col("_cnt")),
+    no_carry = [F.lit(None).cast(norm.schema[c].dataType).alias(c) for c in carry]
+    dups = kt.where((F.col("_rn") == 1) & (F.col("_cnt") > 1)).select(
+        *by, F.lit("DUP_LEGACY_ID").alias("break_code"), F.col("legacy_trade_id").alias("source_trade_id"),
+        null.alias("target_trade_id"), text.duplicate_details(F.col("_cnt")).alias("details"), *no_carry,
     )
     out = emitted.unionByName(dups)
     if not compact:
-        out = out.unionByName(no_legacy_id_breaks(tw))
+        blanks = blank_targets(tw).select(
+            *by, F.lit("NO_LEGACY_ID").alias("break_code"), null.alias("source_trade_id"),
+            F.col("target_trade_id"), F.lit(text.NO_LEGACY_TEXT).alias("details"), *no_carry,
+        )
+        out = out.unionByName(blanks)
     return out
