@@ -412,3 +412,26 @@ def approx_distinct_break_trades(spark, root):
 def approx_price_diff_quantiles(spark, root):
     t = _t(spark, root)
     return analytics.approx_price_diff_quantiles(t.source_trades, t.target_trades)
+
+
+# ---- fallback matching ------------------------------------------------------
+
+def _fp_inputs(spark, root):
+    _, s, t, a, m = _core(spark, root)
+    norm = R.looked_up_sources(s, a, m)
+    return norm, R.sources_in_window(s), R.targets_in_window(t)
+
+
+def fingerprint_match(spark, root):
+    from tieout.operators import fingerprint
+    return fingerprint.fingerprint_match(*_fp_inputs(spark, root))
+
+
+def fingerprint_assignment(spark, root):
+    from tieout.operators import fingerprint
+    return fingerprint.fingerprint_assignment(*_fp_inputs(spark, root))
+
+
+def match_groups(spark, root):
+    from tieout.operators import fingerprint
+    return fingerprint.match_groups(*_fp_inputs(spark, root))
