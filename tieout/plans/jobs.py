@@ -435,3 +435,30 @@ def fingerprint_assignment(spark, root):
 def match_groups(spark, root):
     from tieout.operators import fingerprint
     return fingerprint.match_groups(*_fp_inputs(spark, root))
+
+
+def learned_fallback_matcher(spark, root):
+    from tieout.plans import learned
+    return learned.learned_fallback_matcher(*_fp_inputs(spark, root))
+
+
+def daily_activity_tieout(spark, root):
+    """Generic control on the two extracts: trade count, net quantity and gross
+    per (trade date, target account) after mapping, as a roll-up tie-out."""
+    t = _t(spark, root)
+    cfg = STANDARD
+    src = R.sources_in_window(_dedupe(t.source_trades), cfg)
+    tgt = R.targets_in_window(t.target_trades.dropDuplicates(["target_trade_id"]), cfg)
+    signed = F.when(F.col("side") == "BUY", F.col("quantity")).when(F.col("side") == "SELL", -F.col("quantity"))
+    roll = {"trades": F.count(F.lit(1)), "net_qty": F.sum(signed), "gross": F.sum("gross_amount")}
+    spec = tieouts.TieSpec(
+        left_key=["trade_date", "account_id"], right_key=["trade_date", "account_id"],
+        left_rollup=roll, right_rollup=roll,
+        left_map={"account_id": (t.account_map, "source_account_id", "target_account_id")},
+        rules=[
+            ("COUNT_DIFF", lambda: F.col("l_trades") != F.col("r_trades")),
+            ("QTY_DIFF", lambda: ~F.col("l_net_qty").eqNullSafe(F.col("r_net_qty"))),
+            ("GROSS_DIFF", lambda: F.coalesce(F.abs(F.col("l_gross") - F.col("r_gross")) > 1, F.lit(False))),
+        ],
+    )
+    return tieouts.reconcile_tables(src, tgt, spec)
