@@ -21,11 +21,10 @@ def keyed_targets(tgt: DataFrame, by=()) -> DataFrame:
     window partition.  The window's hash partitioning on the legacy id is the
     same one the match join needs, so both share a single shuffle.
     """
-    w = Window.partitionBy(*by, "legacy_trade_id")
-    return (
-        tgt.where(~is_blank_id(F.col("legacy_trade_id")))
-        .withColumn("_rn", F.row_number().over(w.orderBy("target_trade_id")))
-        .withColumn("_cnt", F.count(F.lit(1)).over(w))
+    w = Window.partitionBy(*by, "legacy_trade_id").orderBy("target_trade_id")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return tgt.where(~is_blank_id(F.col("legacy_trade_id"))).select(
+        "*", F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cnt")
     )
 
 

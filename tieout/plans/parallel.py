@@ -34,13 +34,13 @@ def as_of_runs(df: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
 
 
 def parallel_run_breaks(src, tgt, account_map, security_map, run_dates: Sequence[dt.date],
-                        cfg: ReconConfig = STANDARD) -> DataFrame:
+                        cfg: ReconConfig = STANDARD, details: bool = True) -> DataFrame:
     return R.reconcile(as_of_runs(src, run_dates), as_of_runs(tgt, run_dates), account_map, security_map, cfg,
-                       by=["run_date"])
+                       by=["run_date"], details=details)
 
 
 def parallel_run(src, tgt, account_map, security_map, run_dates: Sequence[dt.date],
                  cfg: ReconConfig = STANDARD) -> DataFrame:
     """Break counts per (run_date, break_code)."""
-    return parallel_run_breaks(src, tgt, account_map, security_map, run_dates, cfg).groupBy(
+    return parallel_run_breaks(src, tgt, account_map, security_map, run_dates, cfg, details=False).groupBy(
         "run_date", "break_code").agg(F.count(F.lit(1)).alias("break_count"))

@@ -149,7 +149,7 @@ def reconcile_union(src, tgt, account_map, security_map, cfg: ReconConfig = STAN
 
 def reconcile(src: DataFrame, tgt: DataFrame, account_map: DataFrame, security_map: DataFrame,
               cfg: ReconConfig = STANDARD, quantity_rules: DataFrame | None = None,
-              by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+              by: Sequence[str] = (), carry: Sequence[str] = (), details: bool = True) -> DataFrame:
     """All breaks of one run: ``(break_code, source_trade_id, target_trade_id, details)``.
 
     ``by`` names key columns present on both extracts (for example a run
@@ -157,6 +157,8 @@ def reconcile(src: DataFrame, tgt: DataFrame, account_map: DataFrame, security_m
     lead the output.  ``carry`` names source columns copied onto each break
     raised from a source row (NULL on target-only breaks).
     ``quantity_rules`` relaxes the quantity rule per source security.
+    ``details=False`` leaves the diagnostic text NULL, for jobs that only
+    count breaks.
 
     Plan: the window filters reach both Parquet scans.  Targets with a usable
     legacy id are shuffled once by that id; the same partitioning numbers them
@@ -186,6 +188,8 @@ def reconcile(src: DataFrame, tgt: DataFrame, account_map: DataFrame, security_m
     pair_code = F.when(~matched, F.lit("MISSING_IN_TARGET")).otherwise(first_break(field_rules(cfg, tol)))
     pair_text = F.when(~matched, F.lit(text.MISSING_TEXT)).otherwise(text.field_details(with_side=not compact))
     null = F.lit(None).cast("string")
+    if not details:
+        gap_text = pair_text = null
     carried = [F.col("s_" + c).alias(c) for c in carry]
     emitted = j.select(
         *[F.col("s_" + b).alias(b) for b in by],
