@@ -3,7 +3,7 @@
 Conventions: a header row, NULL written as ``\\N``, the empty string as a
 quoted empty field, decimals at their declared scale, dates yyyy-MM-dd and
 timestamps to the microsecond.  Loading never infers types; rows that fail
-to parse are kept aside in ``_corrupt_record`` instead of being dropped.
+to convert are returned apart with the failing column names.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tieout.sources.conform import conform_types
+
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
-    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
@@ -28,12 +29,18 @@ CSV_OPTIONS = {
 
 
 def csv_extract_load(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Load an extract with ``schema``; returns (typed rows, rows that failed)."""
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType(), True)])
-    df = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt_record").schema(with_corrupt).csv(path))
-    good = df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
-    bad = df.where(F.col("_corrupt_record").isNotNull()).select("_corrupt_record")
+    """Load an extract with ``schema``; returns (typed rows, rows that failed).
+
+    Fields are read as text under the declared column names (no inference)
+    and then conformed to the declared types; a row with any value that does
+    not convert goes to the second frame with its raw text and the failing
+    column names, instead of being dropped or silently nulled.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    raw = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").schema(text_schema).csv(path)
+    typed = conform_types(raw, schema)
+    good = typed.where(F.size("conform_errors") == 0).drop("conform_errors")
+    bad = typed.where(F.size("conform_errors") > 0)
     return good, bad
 
 
