@@ -166,7 +166,8 @@ def daily_summary_upsert(spark: SparkSession, root: str, store: str, as_of: dt.d
     path = f"{store}/recon_daily_summary"
     existing = spark.read.parquet(path)
     fresh = reports.daily_summary(t.recon_breaks, t.break_taxonomy, as_of)
-    merged = reports.upsert_daily_summary(existing.where(F.col("as_of_date") == F.lit(as_of)), fresh)
+    today = existing.where(F.col("as_of_date") == F.lit(as_of)).dropDuplicates(["as_of_date", "break_code"])
+    merged = reports.upsert_daily_summary(today, fresh)
     reports.write_daily_summary(spark, merged, path, [as_of], scratch_folder(spark, "summary"))
     from tieout.sources.tables import conform
     return conform(spark.read.parquet(path), schemas.RECON_DAILY_SUMMARY)
