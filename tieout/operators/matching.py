@@ -16,16 +16,13 @@ def prefixed(df: DataFrame, prefix: str, keep=("exp_account_id", "exp_security_i
 def keyed_targets(tgt: DataFrame, by=()) -> DataFrame:
     """Targets with a usable legacy id, numbered within their legacy id.
 
-    ``_rn`` numbers the rows sharing a legacy id and ``_cnt`` counts them.
-    Blank ids (NULL or '') are removed first, so they can never form one hot
-    window partition.  The window's hash partitioning on the legacy id is the
-    same one the match join needs, so both share a single shuffle.
+    ``_rn`` numbers the rows sharing a legacy id.  Blank ids (NULL or '') are
+    removed first, so they can never form one hot window partition.  The
+    window's hash partitioning on the legacy id is the same one the match join
+    needs, so both share a single shuffle.
     """
     w = Window.partitionBy(*by, "legacy_trade_id").orderBy("target_trade_id")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return tgt.where(~is_blank_id(F.col("legacy_trade_id"))).select(
-        "*", F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cnt")
-    )
+    return tgt.where(~is_blank_id(F.col("legacy_trade_id"))).select("*", F.row_number().over(w).alias("_rn"))
 
 
 def blank_targets(tgt: DataFrame) -> DataFrame:

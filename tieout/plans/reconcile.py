@@ -160,13 +160,14 @@ def reconcile(src: DataFrame, tgt: DataFrame, account_map: DataFrame, security_m
     ``details=False`` leaves the diagnostic text NULL, for jobs that only
     count breaks.
 
-    Plan: the window filters reach both Parquet scans.  Targets with a usable
-    legacy id are shuffled once by that id; the same partitioning numbers them
-    (``_rn``, ``_cnt``) for the duplicate check and feeds the left join from the
+    Plan: the window filters reach both Parquet scans, and the source is read
+    once.  Targets with a usable legacy id are shuffled by that id and numbered
+    within it (``_rn``); that partitioning feeds the left join from the
     looked-up source.  Each joined row emits up to two breaks: its mapping gap
     (only on the first target of its legacy id, so repeats of the target do not
     repeat the gap) and either MISSING_IN_TARGET or its first field break.
-    Blank legacy ids are split off before the shuffle and reported directly.
+    Duplicate legacy ids come from a narrow two-phase count (map-side combine),
+    and blank legacy ids from a filtered narrow scan.
     """
     by, carry = list(by), list(carry)
     compact = cfg.profile == "compact"
@@ -202,7 +203,12 @@ def reconcile(src: DataFrame, tgt: DataFrame, account_map: DataFrame, security_m
     ).where(F.col("break_code").isNotNull())
 
     no_carry = [F.lit(None).cast(norm.schema[c].dataType).alias(c) for c in carry]
-    dups = kt.where((F.col("_rn") == 1) & (F.col("_cnt") > 1)).select(
+    counts = (
+        tw.where(~text.is_blank_id(F.col("legacy_trade_id")))
+        .groupBy(*by, "legacy_trade_id").agg(F.count(F.lit(1)).alias("_cnt"))
+        .where(F.col("_cnt") > 1)
+    )
+    dups = counts.select(
         *by, F.lit("DUP_LEGACY_ID").alias("break_code"), F.col("legacy_trade_id").alias("source_trade_id"),
         null.alias("target_trade_id"), text.duplicate_details(F.col("_cnt")).alias("details"), *no_carry,
     )

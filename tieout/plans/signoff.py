@@ -25,11 +25,20 @@ from tieout.plans.reports import summary_register_tieout
 
 
 def one_row_join(*frames: DataFrame) -> DataFrame:
-    """Put one-row results side by side (equi-join on a constant key)."""
-    out = frames[0].withColumn("_k", F.lit(1))
-    for f in frames[1:]:
-        out = out.join(f.withColumn("_k", F.lit(1)), "_k", "left")
-    return out.drop("_k")
+    """Put one-row results side by side without a join.
+
+    Each frame is padded with NULL columns of the others, the frames are
+    unioned, and one global aggregation keeps each column's value.
+    """
+    fields = [(f.name, f.dataType) for df in frames for f in df.schema.fields]
+    padded = []
+    for df in frames:
+        own = set(df.columns)
+        padded.append(df.select(*[F.col(n) if n in own else F.lit(None).cast(t).alias(n) for n, t in fields]))
+    out = padded[0]
+    for p in padded[1:]:
+        out = out.unionByName(p)
+    return out.agg(*[F.max(n).alias(n) for n, _ in fields])
 
 
 def _mapped_keys(m: DataFrame, key: str, target: str) -> DataFrame:
