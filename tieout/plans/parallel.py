@@ -1,9 +1,24 @@
 """Parallel running: the standard reconciliation as of several extract dates.
 
-Each source and target row is copied to every run date on or after its
-extract date (the run dates are a short, explicit list), and ``run_date``
-becomes part of every match, window and group key.  All runs then execute as
-one Spark job with the same shuffles as a single run.
+On run date ``d`` the inputs are the rows delivered by ``d`` (``extract_date
+<= d``).  A row, once delivered, stays visible on every later run date, so
+each break a run would raise is present over an interval of run dates:
+
+* a mapping gap, a field break of a pair, a blank legacy id: from the day the
+  last row involved arrived, onwards;
+* a duplicate legacy id: from the day its second target arrived, onwards;
+* a missing trade: from the day the source row arrived until the day the
+  first target carrying its id arrived.
+
+``parallel_run`` therefore reconciles the extracts once, with the match and
+window keys of a single run, and turns every break into +1/-1 events on the
+days its interval opens and closes.  The events are summed per (code, day)
+with map-side combining, and only that small table (codes x calendar days)
+is spread over the run dates.  No trade row is copied per run date, so the
+job costs one reconciliation however many run dates are asked for.
+
+``parallel_run_breaks`` lists the breaks of every run, one copy per run date,
+for when the listing itself is wanted.
 """
 
 from __future__ import annotations
@@ -11,10 +26,13 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.config import ReconConfig, STANDARD
+from tieout.functions.text import is_blank_id
+from tieout.operators.matching import blank_targets, prefixed
+from tieout.operators.rules import field_rules, first_break
 from tieout.plans import reconcile as R
 
 
@@ -39,8 +57,71 @@ def parallel_run_breaks(src, tgt, account_map, security_map, run_dates: Sequence
                        by=["run_date"], details=details)
 
 
+def _delivered_by(df: DataFrame, last: dt.date) -> DataFrame:
+    """Rows some run date can see; a NULL extract date is never delivered."""
+    return df.where(F.col("extract_date") <= F.lit(last))
+
+
+def break_events(src, tgt, account_map, security_map, last_run: dt.date,
+                 cfg: ReconConfig = STANDARD) -> DataFrame:
+    """``(break_code, day, delta)``: +1 when a break appears, -1 when it clears.
+
+    Targets with a usable legacy id are shuffled once by that id and ordered
+    by extract date within it; that gives each id's first arrival (which
+    clears MISSING_IN_TARGET) and second arrival (which raises DUP_LEGACY_ID)
+    without another shuffle, and the same partitioning feeds the left join
+    from the looked-up source rows.
+    """
+    e = ["extract_date"]
+    norm = R.looked_up_sources(_delivered_by(src, last_run), account_map, security_map, cfg, by=e)
+    tw = R.targets_in_window(_delivered_by(tgt, last_run), cfg, by=e)
+    w = Window.partitionBy("legacy_trade_id").orderBy("extract_date", "target_trade_id")
+    kt = tw.where(~is_blank_id(F.col("legacy_trade_id"))).select(
+        "*", F.row_number().over(w).alias("_rn"), F.first("extract_date").over(w).alias("_first"),
+    )
+
+    s = prefixed(norm, "s_")
+    t = prefixed(kt, "t_", keep=())
+    j = s.join(t, s["s_source_trade_id"] == t["t_legacy_trade_id"], "left")
+    matched = F.col("t__rn").isNotNull()
+    once = ~matched | (F.col("t__rn") == 1)
+    arrived = F.col("s_extract_date")
+
+    def event(code, day, delta):
+        return F.struct(code.alias("break_code"), day.alias("day"), F.lit(delta).alias("delta"))
+
+    missing = F.lit("MISSING_IN_TARGET")
+    emitted = j.select(F.inline(F.array(
+        event(F.when(once, R.gap_code()), arrived, 1),
+        event(F.when(once, missing), arrived, 1),
+        event(F.when(matched & once, missing), F.greatest(arrived, F.col("t__first")), -1),
+        event(F.when(matched, first_break(field_rules(cfg))), F.greatest(arrived, F.col("t_extract_date")), 1),
+    ))).where(F.col("break_code").isNotNull())
+
+    dups = kt.where(F.col("_rn") == 2).select(
+        F.lit("DUP_LEGACY_ID").alias("break_code"), F.col("extract_date").alias("day"), F.lit(1).alias("delta"))
+    out = emitted.unionByName(dups)
+    if cfg.profile != "compact":
+        blanks = blank_targets(tw).select(
+            F.lit("NO_LEGACY_ID").alias("break_code"), F.col("extract_date").alias("day"), F.lit(1).alias("delta"))
+        out = out.unionByName(blanks)
+    return out
+
+
 def parallel_run(src, tgt, account_map, security_map, run_dates: Sequence[dt.date],
                  cfg: ReconConfig = STANDARD) -> DataFrame:
-    """Break counts per (run_date, break_code)."""
-    return parallel_run_breaks(src, tgt, account_map, security_map, run_dates, cfg, details=False).groupBy(
-        "run_date", "break_code").agg(F.count(F.lit(1)).alias("break_count"))
+    """Break counts per (run_date, break_code), for codes with at least one break.
+
+    The count on run date ``d`` is the sum of the events dated on or before
+    ``d``.  Events are first summed per (code, day), so what is spread over
+    the run dates is bounded by the number of codes times calendar days.
+    """
+    dates = F.array(*[F.lit(d) for d in sorted(set(run_dates))])
+    per_day = break_events(src, tgt, account_map, security_map, max(run_dates), cfg).groupBy(
+        "break_code", "day").agg(F.sum("delta").alias("delta"))
+    return (
+        per_day.withColumn("run_date", F.explode(F.filter(dates, lambda d: d >= F.col("day"))))
+        .groupBy("run_date", "break_code").agg(F.sum("delta").cast("bigint").alias("break_count"))
+        .where(F.col("break_count") > 0)
+        .select("run_date", "break_code", "break_count")
+    )
