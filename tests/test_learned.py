@@ -33,3 +33,46 @@ def test_scores_only_blocked_unmatched_pairs(spark):
     assert all(0.0 <= r.match_score <= 1.0 for r in rows)
     keyed = {r.legacy_trade_id for r in tw.select("legacy_trade_id").collect()}
     assert not any(r.source_trade_id in keyed for r in rows)
+
+
+def test_candidates_equal_brute_force_band(spark):
+    from decimal import Decimal
+
+    from .builders import maps, source_df, target_df
+
+    src = source_df(spark, [
+        dict(source_trade_id="S1", quantity="100"),
+        dict(source_trade_id="S1", quantity="100"),          # repeated source row
+        dict(source_trade_id="S2", quantity="0"),
+        dict(source_trade_id="S3", quantity="-50"),
+        dict(source_trade_id="S4", quantity="100", side="SELL"),
+        dict(source_trade_id="S5", quantity="100"),          # matched by legacy id below
+    ])
+    tgt = target_df(spark, [
+        dict(target_trade_id="T1", legacy_trade_id=None, quantity="105"),   # exactly at the band edge
+        dict(target_trade_id="T1", legacy_trade_id=None, quantity="105"),   # copy of T1
+        dict(target_trade_id="T2", legacy_trade_id="", quantity="106"),     # just outside
+        dict(target_trade_id="T3", legacy_trade_id="ORPHAN", quantity="96"),
+        dict(target_trade_id="T4", legacy_trade_id=None, quantity="0"),
+        dict(target_trade_id="T5", legacy_trade_id=None, quantity="-51"),
+        dict(target_trade_id="T6", legacy_trade_id=None, quantity="51"),
+        dict(target_trade_id="T7", legacy_trade_id="S5", quantity="100"),
+    ])
+    am, sm = maps(spark)
+    norm = R.looked_up_sources(src, am, sm)
+    sw, tw = R.sources_in_window(src), R.targets_in_window(tgt)
+    got = sorted((r.s_source_trade_id, r.t_target_trade_id)
+                 for r in learned.candidate_pairs(norm, sw, tw).collect())
+
+    band = Decimal(str(learned.QTY_BAND))
+    keyed = {r.legacy_trade_id for r in tw.collect()}
+    src_ids = {r.source_trade_id for r in sw.collect()}
+    srcs = {(r.source_trade_id, r.side, r.quantity) for r in norm.collect() if r.source_trade_id not in keyed}
+    tgts = {(r.target_trade_id, r.side, r.quantity) for r in tw.collect() if r.legacy_trade_id not in src_ids}
+    want = sorted(
+        (s, t) for s, ss, sq in srcs for t, ts, tq in tgts
+        if ss == ts and (sq > 0) == (tq > 0) and (sq < 0) == (tq < 0)
+        and abs(sq - tq) <= band * max(abs(sq), Decimal("1e-9"))
+    )
+    assert got == want
+    assert ("S1", "T1") in got and ("S1", "T2") not in got and ("S2", "T4") in got and ("S3", "T5") in got

@@ -75,10 +75,12 @@ def candidate_pairs(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: ReconCon
 def fingerprint_match(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:
     """One row per candidate pair of rows; MATCHED when both rows have one candidate."""
     c = candidate_pairs(norm, sw, tw, cfg)
-    from pyspark.sql import Window
-    per_s = F.sum("mt").over(Window.partitionBy("sk"))
-    per_t = F.sum("ms").over(Window.partitionBy("tk"))
-    c = c.withColumn("_ns", per_s).withColumn("_nt", per_t)
+    # Candidate counts per row are grouped sums joined back rather than
+    # windows, so a row with very many candidates is summed map-side and its
+    # join can be split by adaptive skew handling instead of filling one task.
+    per_s = c.groupBy("sk").agg(F.sum("mt").alias("_ns"))
+    per_t = c.groupBy("tk").agg(F.sum("ms").alias("_nt"))
+    c = c.join(per_s, "sk").join(per_t, "tk")
     status = F.when((F.col("_ns") == 1) & (F.col("_nt") == 1), "MATCHED").otherwise("AMBIGUOUS")
     return c.select(
         "source_trade_id", "target_trade_id", status.alias("match_status"),

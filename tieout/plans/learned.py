@@ -1,18 +1,30 @@
 """Learned fallback matcher for trades without a usable legacy id.
 
 Trades that the legacy id matched are labelled examples: each matched pair
-is a positive, and the pair of the same source with the next target of its
+is a positive, and the pair of the same source with another target of its
 block (same trade date, account, security and side) is a negative.  A
 logistic regression (Spark ML, trained on the cluster) learns how much each
 economic difference weighs.  Unmatched sources are then scored against the
-blank-id and orphan targets of their block.
-
-Blocking on (trade date, mapped account, mapped security, side) keeps the
-candidate join an equi-join: only trades that could be the same trade meet.
+blank-id and orphan targets that could be the same trade.
+
+Candidates are pairs of the same block whose quantities lie within
+``QTY_BAND`` of each other (relative to the source quantity).  The band is an
+equi-join: each quantity falls in a bucket on a logarithmic scale of step
+``1 + QTY_BAND`` and a target is offered to its own and both neighbouring
+buckets, so only pairs that can be within the band meet, and the exact band
+test runs on those.  Pairs outside the band are not candidates; their
+quantity gap alone rules them out as the same trade.  Target copies (rows
+equal in target id) and repeated source rows are joined once.
+
+Negatives come from a window over the block split by a hash of the target
+id into ``NEGATIVE_SALTS`` sub-blocks, so a hot block is numbered by many
+tasks rather than one.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -28,6 +40,13 @@ from tieout.operators.matching import prefixed
 BLOCK = ["trade_date", "account_id", "security_id", "side"]
 FEATURES = ["qty_gap", "price_gap", "gross_gap", "settle_same", "currency_same", "trader_same", "status_same"]
 
+# Relative quantity gap up to which a pair is a candidate.
+QTY_BAND = 0.05
+# Sub-blocks per block when pairing training sources with negative targets.
+NEGATIVE_SALTS = 64
+# Bucket of a zero quantity; far from any logarithmic bucket of a decimal.
+_ZERO_BUCKET = -(10 ** 9)
+
 
 def _rel_gap(a: Column, b: Column) -> Column:
     """|a - b| relative to |a|, capped at 1; a missing value counts as 1."""
@@ -68,12 +87,17 @@ def _target_block(tgt: DataFrame) -> DataFrame:
     return t
 
 
-def training_pairs(norm: DataFrame, tw: DataFrame) -> DataFrame:
-    """Labelled pairs: legacy-id matches (1) and same-block non-matches (0)."""
-    keyed = tw.where(~is_blank_id(F.col("legacy_trade_id")))
+def training_pairs(norm: DataFrame, tw: DataFrame, salts: int = NEGATIVE_SALTS) -> DataFrame:
+    """Labelled pairs: legacy-id matches (1) and same-block non-matches (0).
+
+    Targets are first reduced to one row per target id (copies are equal), so
+    a copy never becomes the negative partner of its own trade.  The negative
+    of a matched target is the next target, by id, of its block and salt.
+    """
+    keyed = tw.where(~is_blank_id(F.col("legacy_trade_id"))).dropDuplicates(["target_trade_id"])
+    t = _target_block(keyed).withColumn("_salt", F.pmod(F.xxhash64("t_target_trade_id"), F.lit(salts)))
     blk = [F.col("b_" + c) for c in BLOCK]
-    t = _target_block(keyed)
-    nxt = Window.partitionBy(*blk).orderBy("t_target_trade_id")
+    nxt = Window.partitionBy(*blk, "_salt").orderBy("t_target_trade_id")
     t = t.withColumn("_next", F.lead(F.struct(*[c for c in t.columns if c.startswith("t_")]), 1).over(nxt))
     s = _blocked(norm.where(F.col("exp_account_id").isNotNull() & F.col("exp_security_id").isNotNull()))
     j = s.join(t, (F.col("s_source_trade_id") == F.col("t_legacy_trade_id"))
@@ -91,12 +115,27 @@ def train_matcher(labelled: DataFrame, max_iter: int = 50) -> PipelineModel:
     return Pipeline(stages=stages).fit(labelled)
 
 
-def candidate_pairs(norm: DataFrame, sw: DataFrame, tw: DataFrame) -> DataFrame:
-    """Unmatched mapped sources against blank-id or orphan targets of their block."""
-    s = _blocked(unmatched_sources(norm, tw))
-    t = _target_block(unmatched_targets(sw, tw))
-    keys = ["b_" + c for c in BLOCK]
-    return pair_features(s.join(t, keys).drop(*keys))
+def quantity_bucket(q: Column, band: float = QTY_BAND) -> Column:
+    """Signed logarithmic bucket of ``q``; quantities within ``band`` of each
+    other fall in the same or neighbouring buckets."""
+    mag = F.floor(F.log(F.abs(q.cast("double"))) / F.lit(math.log1p(band))).cast("long")
+    return F.when(q == 0, F.lit(_ZERO_BUCKET)).otherwise(F.signum(q.cast("double")).cast("long") * mag)
+
+
+def candidate_pairs(norm: DataFrame, sw: DataFrame, tw: DataFrame, band: float = QTY_BAND) -> DataFrame:
+    """Unmatched mapped sources against blank-id or orphan targets of their
+    block whose quantity is within ``band`` of the source quantity."""
+    s = _blocked(unmatched_sources(norm, tw).distinct())
+    s = s.withColumn("b_qty", quantity_bucket(F.col("s_quantity"), band))
+    t = _target_block(unmatched_targets(sw, tw).dropDuplicates(["target_trade_id"]))
+    b = quantity_bucket(F.col("t_quantity"), band)
+    offers = F.when(F.col("t_quantity") == 0, F.array(b)).otherwise(F.array(b - 1, b, b + 1))
+    t = t.withColumn("b_qty", F.explode(offers))
+    keys = ["b_" + c for c in BLOCK] + ["b_qty"]
+    j = s.join(t, keys).drop(*keys)
+    near = _rel_gap(F.col("s_quantity"), F.col("t_quantity")) <= F.lit(band)
+    same_sign = F.signum(F.col("s_quantity").cast("double")) == F.signum(F.col("t_quantity").cast("double"))
+    return pair_features(j.where(near & same_sign))
 
 
 def score(model: PipelineModel, pairs: DataFrame, threshold: float = 0.5) -> DataFrame:

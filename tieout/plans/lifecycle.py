@@ -124,24 +124,33 @@ EVIDENCE_REQUIRED = {
 
 
 def _requirements(spark) -> DataFrame:
+    """One row per (severity, requirement, item that satisfies it)."""
     rows = []
     for sev, reqs in EVIDENCE_REQUIRED.items():
         for alts in reqs:
-            rows.append((sev, "_OR_".join(alts), alts))
-    return spark.createDataFrame(rows, "severity string, missing_item string, items array<string>")
+            rows.extend((sev, "_OR_".join(alts), item) for item in alts)
+    return spark.createDataFrame(rows, "severity string, missing_item string, item string")
 
 
 def evidence_gaps(register: DataFrame, taxonomy: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Resolved (CLOSED or WAIVED) breaks missing required evidence items."""
+    """Resolved (CLOSED or WAIVED) breaks missing required evidence items.
+
+    Each resolved break meets the few items its severity accepts; a left join
+    to the recorded items marks which are present, and a grouped maximum per
+    (break, requirement) finds the requirements with none.  No break's items
+    are gathered into one value, so a break with many records stays cheap.
+    """
     spark = register.sparkSession
     tax = broadcast_if_small(taxonomy.select("break_code", "severity"))
     resolved = register.where(norm_status(F.col("status")).isin("CLOSED", "WAIVED")).join(tax, "break_code")
     have = (
         evidence.where(has_text(F.col("note")))
         .select("break_id", norm_status(F.col("item")).alias("item"))
-        .groupBy("break_id").agg(F.collect_set("item").alias("_have"))
+        .distinct()
+        .withColumn("_have", F.lit(True))
     )
     req = F.broadcast(_requirements(spark))
-    j = resolved.select("break_id", "severity").join(req, "severity").join(have, "break_id", "left")
-    missing = ~F.coalesce(F.arrays_overlap(F.col("items"), F.col("_have")), F.lit(False))
-    return j.where(missing).select("break_id", "severity", "missing_item").distinct()
+    j = resolved.select("break_id", "severity").join(req, "severity").join(have, ["break_id", "item"], "left")
+    met = j.groupBy("break_id", "severity", "missing_item").agg(
+        F.max(F.coalesce(F.col("_have"), F.lit(False))).alias("_met"))
+    return met.where(~F.col("_met")).select("break_id", "severity", "missing_item")
