@@ -36,9 +36,13 @@ def test_window_filter_and_pruning_reach_the_scan(spark):
     assert "created_ts" not in src_schema and "extract_date" not in src_schema
 
 
-def test_source_and_target_scanned_once_by_the_fused_run(spark):
+def test_fused_run_counts_targets_and_has_no_window(spark):
+    """The per-source checks read only ids and lookup keys; no window partitions by legacy id."""
     text = plan_text(jobs.reconcile_breaks(spark, data_dir("sf0.001")))
-    scans = [line for line in text.splitlines() if line.startswith("Location:")]
-    assert sum("source_trades" in s for s in scans) == 1
-    assert sum("target_trades" in s for s in scans) == 3
-    assert text.count("Window ") >= 1 and "HashAggregate" in text
+    lines = text.splitlines()
+    schemas = [next(x for x in lines[i:] if x.startswith("ReadSchema:")) for i, line in enumerate(lines)
+               if line.startswith("Location:") and "source_trades" in line]
+    assert len(schemas) == 2
+    narrow = [s for s in schemas if "price" not in s]
+    assert len(narrow) == 1 and "quantity" not in narrow[0]
+    assert "Window " not in text and "HashAggregate" in text

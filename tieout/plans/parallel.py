@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.config import ReconConfig, STANDARD
@@ -62,45 +62,66 @@ def _delivered_by(df: DataFrame, last: dt.date) -> DataFrame:
     return df.where(F.col("extract_date") <= F.lit(last))
 
 
+def arrivals(keyed: DataFrame) -> DataFrame:
+    """Per legacy id: the extract dates of its first and second target rows.
+
+    ``first`` is the earliest extract date; ``second`` the date on which a
+    second row carried the id (the earliest date again when two rows arrived
+    together), NULL while only one row carries it.  Both come from grouped
+    minima, with partial aggregation before each shuffle, so an id held by a
+    very large share of the targets is still reduced by many tasks.
+    """
+    first = keyed.groupBy("legacy_trade_id").agg(
+        F.min("extract_date").alias("first"), F.count(F.lit(1)).alias("_n"))
+    rest = keyed.select("legacy_trade_id", "extract_date").join(first, "legacy_trade_id").groupBy(
+        "legacy_trade_id", "first", "_n").agg(
+        F.count_if(F.col("extract_date") == F.col("first")).alias("_at_first"),
+        F.min(F.when(F.col("extract_date") > F.col("first"), F.col("extract_date"))).alias("_later"),
+    )
+    second = F.when(F.col("_at_first") >= 2, F.col("first")).otherwise(F.col("_later"))
+    return rest.select("legacy_trade_id", "first", second.alias("second"))
+
+
 def break_events(src, tgt, account_map, security_map, last_run: dt.date,
                  cfg: ReconConfig = STANDARD) -> DataFrame:
     """``(break_code, day, delta)``: +1 when a break appears, -1 when it clears.
 
-    Targets with a usable legacy id are shuffled once by that id and ordered
-    by extract date within it; that gives each id's first arrival (which
-    clears MISSING_IN_TARGET) and second arrival (which raises DUP_LEGACY_ID)
-    without another shuffle, and the same partitioning feeds the left join
-    from the looked-up source rows.
+    Each source row meets the arrival dates of its legacy id (one row per id):
+    its mapping gap and MISSING_IN_TARGET open on the day it arrived, and the
+    missing trade clears when the first target carrying its id arrives.  Each
+    (source, target) pair raises its first field break once both rows are
+    delivered.  A legacy id becomes a duplicate on its second arrival.
     """
     e = ["extract_date"]
     norm = R.looked_up_sources(_delivered_by(src, last_run), account_map, security_map, cfg, by=e)
     tw = R.targets_in_window(_delivered_by(tgt, last_run), cfg, by=e)
-    w = Window.partitionBy("legacy_trade_id").orderBy("extract_date", "target_trade_id")
-    kt = tw.where(~is_blank_id(F.col("legacy_trade_id"))).select(
-        "*", F.row_number().over(w).alias("_rn"), F.first("extract_date").over(w).alias("_first"),
-    )
-
-    s = prefixed(norm, "s_")
-    t = prefixed(kt, "t_", keep=())
-    j = s.join(t, s["s_source_trade_id"] == t["t_legacy_trade_id"], "left")
-    matched = F.col("t__rn").isNotNull()
-    once = ~matched | (F.col("t__rn") == 1)
-    arrived = F.col("s_extract_date")
+    keyed = tw.where(~is_blank_id(F.col("legacy_trade_id")))
+    arr = arrivals(keyed)
 
     def event(code, day, delta):
         return F.struct(code.alias("break_code"), day.alias("day"), F.lit(delta).alias("delta"))
 
+    s = prefixed(norm, "s_")
+    arrived = F.col("s_extract_date")
+    a = prefixed(arr, "a_", keep=())
+    sa = s.join(a, s["s_source_trade_id"] == a["a_legacy_trade_id"], "left")
+    matched = F.col("a_first").isNotNull()
     missing = F.lit("MISSING_IN_TARGET")
-    emitted = j.select(F.inline(F.array(
-        event(F.when(once, R.gap_code()), arrived, 1),
-        event(F.when(once, missing), arrived, 1),
-        event(F.when(matched & once, missing), F.greatest(arrived, F.col("t__first")), -1),
-        event(F.when(matched, first_break(field_rules(cfg))), F.greatest(arrived, F.col("t_extract_date")), 1),
+    per_source = sa.select(F.inline(F.array(
+        event(R.gap_code(), arrived, 1),
+        event(missing, arrived, 1),
+        event(F.when(matched, missing), F.greatest(arrived, F.col("a_first")), -1),
+    ))).where(F.col("break_code").isNotNull())
+
+    t = prefixed(keyed, "t_", keep=())
+    pairs = s.join(t, s["s_source_trade_id"] == t["t_legacy_trade_id"], "inner")
+    per_pair = pairs.select(F.inline(F.array(
+        event(first_break(field_rules(cfg)), F.greatest(arrived, F.col("t_extract_date")), 1),
     ))).where(F.col("break_code").isNotNull())
 
-    dups = kt.where(F.col("_rn") == 2).select(
-        F.lit("DUP_LEGACY_ID").alias("break_code"), F.col("extract_date").alias("day"), F.lit(1).alias("delta"))
-    out = emitted.unionByName(dups)
+    dups = arr.where(F.col("second").isNotNull()).select(
+        F.lit("DUP_LEGACY_ID").alias("break_code"), F.col("second").alias("day"), F.lit(1).alias("delta"))
+    out = per_source.unionByName(per_pair).unionByName(dups)
     if cfg.profile != "compact":
         blanks = blank_targets(tw).select(
             F.lit("NO_LEGACY_ID").alias("break_code"), F.col("extract_date").alias("day"), F.lit(1).alias("delta"))

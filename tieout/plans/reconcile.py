@@ -9,8 +9,8 @@ Checks (each a separate function, and together the fused ``reconcile``):
 * field breaks      - the first failed field rule of each legacy-id pair.
 
 ``reconcile`` computes all five with one scan of each extract: the source is
-looked up once and left-joined to the targets once, and one row of that join
-can emit both a mapping-gap break and a missing-or-field break.
+looked up once; one grouped count of the targets per legacy id serves the
+mapping-gap, missing and duplicate checks, and one pair join the field rules.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tieout.config import ReconConfig, STANDARD
 from tieout.functions import text
-from tieout.operators.matching import blank_targets, keyed_targets, legacy_pairs, prefixed
+from tieout.operators.matching import blank_targets, legacy_pairs, prefixed
 from tieout.operators.normalize import normalize_ids
 from tieout.operators.rules import (
     field_rules, first_break, quantity_tolerances, raw_flag_columns,
@@ -160,59 +160,68 @@ def reconcile(src: DataFrame, tgt: DataFrame, account_map: DataFrame, security_m
     ``details=False`` leaves the diagnostic text NULL, for jobs that only
     count breaks.
 
-    Plan: the window filters reach both Parquet scans, and the source is read
-    once.  Targets with a usable legacy id are shuffled by that id and numbered
-    within it (``_rn``); that partitioning feeds the left join from the
-    looked-up source.  Each joined row emits up to two breaks: its mapping gap
-    (only on the first target of its legacy id, so repeats of the target do not
-    repeat the gap) and either MISSING_IN_TARGET or its first field break.
-    Duplicate legacy ids come from a narrow two-phase count (map-side combine),
-    and blank legacy ids from a filtered narrow scan.
+    Plan: the window filters reach both Parquet scans, and each extract is
+    read once.  Targets with a usable legacy id are counted per id with a
+    two-phase aggregate (map-side partial counts, so a legacy id held by a
+    third of all targets is still summed by many tasks).  Those counts give
+    three checks in one place: the looked-up source rows are left-joined to
+    them (one row per id, so the join cannot multiply or skew on the target
+    side) and each source row emits its mapping gap and, when its id has no
+    count, MISSING_IN_TARGET; ids counted more than once are DUP_LEGACY_ID.
+    Field breaks come from the inner join of source rows to target rows on
+    the legacy id, which adaptive execution may split on both sides when an
+    id is hot.  The source rows are hash-partitioned on their id once; both
+    joins read that same exchange.  Blank legacy ids come from a filtered
+    narrow scan.
     """
     by, carry = list(by), list(carry)
     compact = cfg.profile == "compact"
     norm = looked_up_sources(src, account_map, security_map, cfg, by)
     tw = targets_in_window(tgt, cfg, by)
-    kt = keyed_targets(tw, by)
+    keyed = tw.where(~text.is_blank_id(F.col("legacy_trade_id")))
+    counts = keyed.groupBy(*by, "legacy_trade_id").agg(F.count(F.lit(1)).alias("_cnt"))
 
     s = prefixed(norm, "s_")
-    t = prefixed(kt, "t_", keep=())
-    cond = s["s_source_trade_id"] == t["t_legacy_trade_id"]
-    for b in by:
-        cond = cond & (s["s_" + b] == t["t_" + b])
-    j = s.join(t, cond, "left")
-    j, tol = _with_quantity_tolerance(j, quantity_rules)
-
-    matched = F.col("t__rn").isNotNull()
-    gap = F.when(~matched | (F.col("t__rn") == 1), gap_code())
-    gap_text = text.mapping_gap_details(F.col("s_account_id"), F.col("s_security_id"), ", " if compact else "; ")
-    pair_code = F.when(~matched, F.lit("MISSING_IN_TARGET")).otherwise(first_break(field_rules(cfg, tol)))
-    pair_text = F.when(~matched, F.lit(text.MISSING_TEXT)).otherwise(text.field_details(with_side=not compact))
     null = F.lit(None).cast("string")
-    if not details:
-        gap_text = pair_text = null
     carried = [F.col("s_" + c).alias(c) for c in carry]
-    emitted = j.select(
-        *[F.col("s_" + b).alias(b) for b in by],
+    by_cols = [F.col("s_" + b).alias(b) for b in by]
+
+    c = prefixed(counts, "c_", keep=())
+    cond = s["s_source_trade_id"] == c["c_legacy_trade_id"]
+    for b in by:
+        cond = cond & (s["s_" + b] == c["c_" + b])
+    sc = s.join(c, cond, "left")
+    gap_text = text.mapping_gap_details(F.col("s_account_id"), F.col("s_security_id"), ", " if compact else "; ")
+    missing = F.when(F.col("c__cnt").isNull(), F.lit("MISSING_IN_TARGET"))
+    per_source = sc.select(
+        *by_cols,
         F.inline(F.array(
-            F.struct(gap.alias("break_code"), F.col("s_source_trade_id").alias("source_trade_id"),
-                     null.alias("target_trade_id"), gap_text.alias("details"), *carried),
-            F.struct(pair_code.alias("break_code"), F.col("s_source_trade_id").alias("source_trade_id"),
-                     F.col("t_target_trade_id").alias("target_trade_id"), pair_text.alias("details"), *carried),
+            F.struct(gap_code().alias("break_code"), F.col("s_source_trade_id").alias("source_trade_id"),
+                     null.alias("target_trade_id"), (gap_text if details else null).alias("details"), *carried),
+            F.struct(missing.alias("break_code"), F.col("s_source_trade_id").alias("source_trade_id"),
+                     null.alias("target_trade_id"),
+                     (F.lit(text.MISSING_TEXT) if details else null).alias("details"), *carried),
         ))
     ).where(F.col("break_code").isNotNull())
 
+    t = prefixed(keyed, "t_", keep=())
+    cond = s["s_source_trade_id"] == t["t_legacy_trade_id"]
+    for b in by:
+        cond = cond & (s["s_" + b] == t["t_" + b])
+    pairs, tol = _with_quantity_tolerance(s.join(t, cond, "inner"), quantity_rules)
+    field_text = text.field_details(with_side=not compact) if details else null
+    per_pair = pairs.select(
+        *by_cols, first_break(field_rules(cfg, tol)).alias("break_code"),
+        F.col("s_source_trade_id").alias("source_trade_id"), F.col("t_target_trade_id").alias("target_trade_id"),
+        field_text.alias("details"), *carried,
+    ).where(F.col("break_code").isNotNull())
+
     no_carry = [F.lit(None).cast(norm.schema[c].dataType).alias(c) for c in carry]
-    counts = (
-        tw.where(~text.is_blank_id(F.col("legacy_trade_id")))
-        .groupBy(*by, "legacy_trade_id").agg(F.count(F.lit(1)).alias("_cnt"))
-        .where(F.col("_cnt") > 1)
-    )
-    dups = counts.select(
+    dups = counts.where(F.col("_cnt") > 1).select(
         *by, F.lit("DUP_LEGACY_ID").alias("break_code"), F.col("legacy_trade_id").alias("source_trade_id"),
         null.alias("target_trade_id"), text.duplicate_details(F.col("_cnt")).alias("details"), *no_carry,
     )
-    out = emitted.unionByName(dups)
+    out = per_source.unionByName(per_pair).unionByName(dups)
     if not compact:
         blanks = blank_targets(tw).select(
             *by, F.lit("NO_LEGACY_ID").alias("break_code"), null.alias("source_trade_id"),
