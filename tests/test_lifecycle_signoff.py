@@ -78,3 +78,22 @@ def test_three_verdicts(spark):
     g = _gate(spark, [closed], [], [], [clean], [dict(match, quantity="11")],
               [(D(2026, 2, 13), "MISMATCH_QTY", "HIGH", "Ops", 1, 0, 1)])
     assert (g.accuracy, g.verdict) == ("FAIL", "NOT_APPROVED")
+
+
+def test_previous_status_equals_per_break_lag_across_partitions(spark):
+    statuses = ["OPEN", "INVESTIGATION", "REMEDIATION", "RETEST", "CLOSED"]
+    rows, eid = [], 0
+    # One hot break with most events, spread over many range partitions, and
+    # a few small ones; some events share a time and are ordered by id.
+    for brk, n in [(1, 400), (2, 3), (3, 1), (4, 7)]:
+        for i in range(n):
+            eid += 1
+            rows.append((eid, brk, T(2026, 2, 1) + dt.timedelta(hours=i // 2), statuses[(i * 7 + brk) % 5], "a"))
+    ev = spark.createDataFrame(rows, schemas.BREAK_STATUS_EVENTS)
+    got = sorted(tuple(r) for r in lifecycle.previous_status(ev).collect())
+
+    want, last = [], {}
+    for event_id, brk, ts, status, _ in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        want.append((brk, event_id, last.get(brk, "OPEN"), status))
+        last[brk] = status
+    assert got == sorted(want)

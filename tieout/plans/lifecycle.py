@@ -5,11 +5,12 @@ Statuses are free text; lifecycle logic compares them trimmed and upper-cased.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import has_text, norm_status
 from tieout.operators.sizing import broadcast_if_small
+from tieout.plans.register import assign_ids
 
 # The lifecycle path, and the moves it allows (including a failed retest
 # going back to remediation).
@@ -64,19 +65,36 @@ def _allowed(frm: Column, to: Column) -> Column:
     return cond
 
 
+def previous_status(events: DataFrame) -> DataFrame:
+    """Each event with the status before it: the previous event's status of
+    the same break by (event time, event id), or OPEN for its first event.
+
+    The events are range-partitioned and sorted on (break, time, id) and cut
+    to a checkpoint, numbered densely in that order (per-partition offsets),
+    and joined to their predecessor on number minus one.  A break with a very
+    large share of all events is spread over many range partitions instead
+    of one window task, and the join is on unique numbers, so it cannot skew.
+    """
+    order = ["break_id", "event_ts", "event_id"]
+    staged = events.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    numbered = assign_ids(staged, 0, name="_seq")
+    prev = numbered.select(
+        (F.col("_seq") + 1).alias("_seq"), F.col("break_id").alias("_prev_break"),
+        F.col("status").alias("_prev_status"),
+    )
+    from_status = F.when(F.col("_prev_break") == F.col("break_id"), F.col("_prev_status")).otherwise(F.lit("OPEN"))
+    return numbered.join(prev, "_seq", "left").select(
+        "break_id", "event_id", from_status.alias("from_status"), F.col("status").alias("to_status"),
+    )
+
+
 def status_transition_violations(register: DataFrame, events: DataFrame) -> DataFrame:
     """Every move outside the lifecycle; the status after it is still its target.
 
     The status before an event is the previous event's status (OPEN for the
     first); an event repeating the current status is not a move.
     """
-    ev = clean_events(events, register)
-    w = Window.partitionBy("break_id").orderBy("event_ts", "event_id")
-    moves = ev.select(
-        "break_id", "event_id",
-        F.lag("status", 1, "OPEN").over(w).alias("from_status"),
-        F.col("status").alias("to_status"),
-    )
+    moves = previous_status(clean_events(events, register))
     return moves.where(
         (F.col("from_status") != F.col("to_status")) & ~_allowed(F.col("from_status"), F.col("to_status"))
     )

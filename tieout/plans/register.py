@@ -21,8 +21,8 @@ from tieout.sources.tables import conform
 REGISTER_COLS = [f.name for f in schemas.RECON_BREAKS.fields]
 
 
-def assign_ids(staged: DataFrame, start) -> DataFrame:
-    """Number rows ``start + 1 .. start + n`` densely, in parallel.
+def assign_ids(staged: DataFrame, start, name: str = "break_id") -> DataFrame:
+    """Number rows ``start + 1 .. start + n`` densely, in parallel, into ``name``.
 
     Each partition's rows are counted (one small row per partition), the
     counts are turned into offsets, and every row gets its partition's offset
@@ -42,7 +42,7 @@ def assign_ids(staged: DataFrame, start) -> DataFrame:
     start_col = F.lit(int(start)) if isinstance(start, int) else start
     return (
         df.join(F.broadcast(offsets), "_p")
-        .withColumn("break_id", (start_col + F.col("_off") + pos + 1).cast("long"))
+        .withColumn(name, (start_col + F.col("_off") + pos + 1).cast("long"))
         .drop("_p", "_m", "_off")
     )
 
