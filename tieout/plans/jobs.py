@@ -339,6 +339,15 @@ def status_transition_violations(spark, root):
     return lifecycle.status_transition_violations(t.recon_breaks, t.break_status_events)
 
 
+def break_aging_trend(spark, root):
+    """Unresolved breaks per severity and age bucket on every day from the first
+    to the last detection in the register."""
+    from tieout.plans import trend
+    t = _t(spark, root)
+    reg = t.recon_breaks
+    return trend.break_aging_trend(reg, t.break_taxonomy, t.break_status_events, trend.detection_days(reg))
+
+
 def apply_waivers(spark, root):
     t = _t(spark, root)
     return lifecycle.apply_waivers(t.recon_breaks, t.break_waivers).select("break_id", "status")

@@ -65,26 +65,34 @@ def _allowed(frm: Column, to: Column) -> Column:
     return cond
 
 
-def previous_status(events: DataFrame) -> DataFrame:
-    """Each event with the status before it: the previous event's status of
-    the same break by (event time, event id), or OPEN for its first event.
-
-    The events are range-partitioned and sorted on (break, time, id) and cut
-    to a checkpoint, numbered densely in that order (per-partition offsets),
-    and joined to their predecessor on number minus one.  A break with a very
-    large share of all events is spread over many range partitions instead
-    of one window task, and the join is on unique numbers, so it cannot skew.
+def with_previous(df: DataFrame, key: str, order: list[str], value: str, default) -> DataFrame:
+    """``df`` plus ``previous_<value>``: the value of the row before it within
+    the same ``key`` by ``order``, or ``default`` for the first row of a key.
+
+    The rows are range-partitioned and sorted on (key, order) and cut to a
+    checkpoint, numbered densely in that order (per-partition offsets), and
+    joined to their predecessor on number minus one.  A key with a very large
+    share of all rows is spread over many range partitions instead of one
+    window task, and the join is on unique numbers, so it cannot skew.  The
+    order columns must make rows of a key distinct.
     """
-    order = ["break_id", "event_ts", "event_id"]
-    staged = events.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    cols = [key, *order]
+    staged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
     numbered = assign_ids(staged, 0, name="_seq")
     prev = numbered.select(
-        (F.col("_seq") + 1).alias("_seq"), F.col("break_id").alias("_prev_break"),
-        F.col("status").alias("_prev_status"),
+        (F.col("_seq") + 1).alias("_seq"), F.col(key).alias("_prev_key"), F.col(value).alias("_prev_value"),
     )
-    from_status = F.when(F.col("_prev_break") == F.col("break_id"), F.col("_prev_status")).otherwise(F.lit("OPEN"))
-    return numbered.join(prev, "_seq", "left").select(
-        "break_id", "event_id", from_status.alias("from_status"), F.col("status").alias("to_status"),
+    previous = F.when(F.col("_prev_key") == F.col(key), F.col("_prev_value")).otherwise(F.lit(default))
+    return numbered.join(prev, "_seq", "left").withColumn("previous_" + value, previous) \
+        .drop("_seq", "_prev_key", "_prev_value")
+
+
+def previous_status(events: DataFrame) -> DataFrame:
+    """Each event with the status before it: the previous event's status of
+    the same break by (event time, event id), or OPEN for its first event."""
+    moves = with_previous(events, "break_id", ["event_ts", "event_id"], "status", "OPEN")
+    return moves.select(
+        "break_id", "event_id", F.col("previous_status").alias("from_status"), F.col("status").alias("to_status"),
     )
 
 
