@@ -385,6 +385,14 @@ def orphan_target_trades(spark, root):
     return analytics.orphan_target_trades(t.source_trades, t.target_trades)
 
 
+def settlement_cycle_check(spark, root):
+    """Trades of either extract whose settle date is off the standard cycle of
+    their currency, the cycle being the source extract's most common lag."""
+    from tieout.plans import settlement
+    _, s, t, _, _ = _core(spark, root)
+    return settlement.settlement_cycle_check(s, t)
+
+
 def position_tieout(spark, root):
     _, s, t, a, m = _core(spark, root)
     return tieouts.position_tieout(s, t, a, m)
