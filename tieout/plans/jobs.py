@@ -393,6 +393,27 @@ def settlement_cycle_check(spark, root):
     return settlement.settlement_cycle_check(s, t)
 
 
+def mapping_suggestions(spark, root):
+    """For each unmapped in-window source account and security, the target id
+    its legacy-id matched targets carry most often."""
+    from tieout.plans import mapping_change as M
+    _, s, t, a, m = _core(spark, root)
+    acc = M.suggest_mappings(s, t, a, m, "account").select(
+        F.lit("account").alias("map_name"), F.col("source_account_id").alias("source_id"),
+        F.col("target_account_id").alias("suggested_target_id"), "supporting_pairs")
+    sec = M.suggest_mappings(s, t, a, m, "security").select(
+        F.lit("security").alias("map_name"), F.col("source_security_id").alias("source_id"),
+        F.col("target_security_id").alias("suggested_target_id"), "supporting_pairs")
+    return acc.unionByName(sec)
+
+
+def mapping_change_impact(spark, root):
+    """Breaks that applying the suggested mappings would clear or create."""
+    from tieout.plans import mapping_change as M
+    _, s, t, a, m = _core(spark, root)
+    return M.suggested_mapping_impact(s, t, a, m)
+
+
 def position_tieout(spark, root):
     _, s, t, a, m = _core(spark, root)
     return tieouts.position_tieout(s, t, a, m)
