@@ -97,6 +97,58 @@ def raw_field_flags(spark, root):
     return R.raw_field_flags(R.looked_up_sources(s, a, m), R.targets_in_window(t))
 
 
+def _rule_pairs(spark, root, pred):
+    """Legacy-id pairs on which one field rule fires, taken on its own (no
+    precedence), one row per pair of rows."""
+    from tieout.operators import rules
+    _, s, t, a, m = _core(spark, root)
+    pairs = legacy_pairs(R.looked_up_sources(s, a, m), R.targets_in_window(t))
+    return pairs.where(rules.flag(pred)).select(
+        F.col("s_source_trade_id").alias("source_trade_id"), F.col("t_target_trade_id").alias("target_trade_id"))
+
+
+def account_mismatch(spark, root):
+    """Pairs whose target account differs from the mapped source account."""
+    from tieout.operators import rules
+    return _rule_pairs(spark, root, rules.account_diff())
+
+
+def security_mismatch(spark, root):
+    """Pairs whose target security differs from the mapped source security."""
+    from tieout.operators import rules
+    return _rule_pairs(spark, root, rules.security_diff())
+
+
+def side_mismatch(spark, root):
+    """Pairs whose sides differ, compared exactly."""
+    from tieout.operators import rules
+    return _rule_pairs(spark, root, rules.side_diff())
+
+
+def quantity_mismatch(spark, root):
+    """Pairs whose quantities differ at all."""
+    from tieout.operators import rules
+    return _rule_pairs(spark, root, rules.quantity_diff())
+
+
+def price_mismatch(spark, root):
+    """Pairs with both prices present and differing by more than the price tolerance."""
+    from tieout.operators import rules
+    return _rule_pairs(spark, root, rules.price_diff(STANDARD))
+
+
+def gross_mismatch(spark, root):
+    """Pairs with both gross amounts present and differing by more than the gross tolerance."""
+    from tieout.operators import rules
+    return _rule_pairs(spark, root, rules.gross_diff(STANDARD))
+
+
+def date_mismatch(spark, root):
+    """Pairs whose trade dates or settle dates differ."""
+    from tieout.operators import rules
+    return _rule_pairs(spark, root, rules.date_diff())
+
+
 def normalize_ids(spark, root):
     _, s, _, a, m = _core(spark, root)
     return R.looked_up_sources(s, a, m).select(
