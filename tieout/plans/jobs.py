@@ -207,6 +207,20 @@ def open_breaks_aging(spark, root):
     return reports.open_breaks_aging(t.recon_breaks, t.break_taxonomy, AGING_DATE)
 
 
+def enrich_breaks(spark, root):
+    """Every register break with the severity and owner of its code, looked up
+    at read time; breaks with a code missing from the taxonomy drop out."""
+    t = _t(spark, root)
+    return reports.enrich_breaks(t.recon_breaks, t.break_taxonomy).select(*reports.REPORT_COLS, "object_type")
+
+
+def daily_summary(spark, root):
+    """Today's snapshot of break counts per code over the whole register,
+    labelled with the summary date, before it is merged into the stored history."""
+    t = _t(spark, root)
+    return reports.daily_summary(t.recon_breaks, t.break_taxonomy, SUMMARY_DATE)
+
+
 def break_summary_ranked(spark, root):
     t = _t(spark, root)
     return reports.break_summary_ranked(t.recon_breaks, t.break_taxonomy)
