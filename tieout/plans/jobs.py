@@ -547,6 +547,12 @@ def learned_fallback_matcher(spark, root):
     return learned.learned_fallback_matcher(*_fp_inputs(spark, root))
 
 
+def price_tieout(spark, root):
+    """Price range per trade date and target security on both systems."""
+    _, s, t, _, m = _core(spark, root)
+    return tieouts.price_tieout(s, t, m)
+
+
 def daily_activity_tieout(spark, root):
     """Generic control on the two extracts: trade count, net quantity and gross
     per (trade date, target account) after mapping, as a roll-up tie-out."""

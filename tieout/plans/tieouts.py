@@ -128,6 +128,41 @@ def reconcile_tables(left: DataFrame, right: DataFrame, spec: TieSpec) -> DataFr
     return j.withColumn("status", status).drop("_l", "_r")
 
 
+def price_tieout(src: DataFrame, tgt: DataFrame, security_map: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:
+    """Pricing validation: each system's price range per (trade date, target
+    security), through the generic control.
+
+    Priced in-window trades are rolled up per key on each side (trade count,
+    total quantity, lowest and highest price; replays and target copies count
+    once), the source security is mapped, and the keys are matched.  A key
+    fails with PRICE_RANGE_DIFF when either end of the range differs by more
+    than the price tolerance, else COUNT_DIFF when the trade counts differ.
+    """
+    roll = {"trades": F.count(F.lit(1)), "quantity": F.sum("quantity"),
+            "low_price": F.min("price"), "high_price": F.max("price")}
+    tol = F.lit(cfg.price_tol)
+
+    def beyond(c):
+        return F.abs(F.col("l_" + c) - F.col("r_" + c)) > tol
+
+    spec = TieSpec(
+        left_key=["trade_date", "security_id"], right_key=["trade_date", "security_id"],
+        left_rollup=roll, right_rollup=roll,
+        left_map={"security_id": (security_map, "source_security_id", "target_security_id")},
+        rules=[
+            ("PRICE_RANGE_DIFF", lambda: beyond("low_price") | beyond("high_price")),
+            ("COUNT_DIFF", lambda: F.col("l_trades") != F.col("r_trades")),
+        ],
+        left_only_status="NO_TARGET_PRICES", right_only_status="NO_SOURCE_PRICES",
+    )
+    left = window_filter(dedupe_replays(src), cfg).where(F.col("price").isNotNull())
+    right = window_filter(tgt.dropDuplicates(["target_trade_id"]), cfg).where(F.col("price").isNotNull())
+    out = reconcile_tables(left, right, spec)
+    sides = [F.col(f"{p}_{c}").alias(f"{n}_{c}") for p, n in (("l", "source"), ("r", "target"))
+             for c in ("trades", "quantity", "low_price", "high_price")]
+    return out.select("trade_date", "security_id", *sides, "status")
+
+
 def line_amount() -> Column:
     return F.col("l_extendedprice") * (1 - F.col("l_discount")) * (1 + F.col("l_tax"))
 
