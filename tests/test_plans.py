@@ -11,7 +11,9 @@ from .conftest import data_dir
 
 CORE = ["reconcile_breaks", "field_breaks", "reconcile_summary", "top_break_accounts", "position_tieout",
         "accuracy_metrics", "completeness_metrics", "break_lifecycle", "current_break_register",
-        "reconcile_with_options", "parallel_run", "fingerprint_match"]
+        "reconcile_with_options", "parallel_run", "fingerprint_match", "break_aging_trend",
+        "status_transition_violations", "settlement_cycle_check", "mapping_change_impact", "price_tieout",
+        "evidence_gaps", "learned_fallback_matcher"]
 
 
 def plan_text(df) -> str:
