@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tieout import schemas
 from tieout.config import COMPACT, STANDARD
-from tieout.functions.text import is_blank_id
 from tieout.operators import checks
 from tieout.operators.matching import legacy_pairs
 from tieout.operators.population import dedupe_replays as _dedupe, eligible_population as _eligible

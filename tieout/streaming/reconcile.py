@@ -25,7 +25,7 @@ from tieout import schemas
 from tieout.config import ReconConfig, STANDARD
 from tieout.functions.text import is_blank_id
 from tieout.plans import reconcile as R
-from tieout.streaming.sink import latest_per_key, read_batches, run_to_end, write_batch
+from tieout.streaming.sink import read_batches, run_to_end, write_batch
 
 KEYED_BREAKS = T.StructType([T.StructField("match_key", T.StringType())] + list(schemas.BREAKS.fields))
 KEYS = T.StructType([T.StructField("match_key", T.StringType())])
