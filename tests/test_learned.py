@@ -1,4 +1,4 @@
-"""The learned fallback matcher, judged by held-out accuracy on legacy-id pairs."""
+"""The learned fallback matcher, measured by held-out accuracy on legacy-id pairs."""
 
 from pyspark.sql import functions as F
 
