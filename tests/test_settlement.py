@@ -1,4 +1,4 @@
-"""Business-day lags and the settlement-cycle check against direct recounts."""
+"""Business-day lags, the settlement-cycle check and the price tie-out against direct recounts."""
 
 import datetime as dt
 from collections import Counter
@@ -73,3 +73,66 @@ def test_cycle_check_equals_brute_force(spark):
     assert got == Counter(want)
     assert ("TARGET", "T1", "USD", fri, D(2026, 1, 19), 1, 2) in got
     assert ("SOURCE", "S4", "EUR", mon, D(2026, 1, 13), 1, 1) not in got
+
+
+def test_price_tieout_equals_brute_force(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tieout.plans import tieouts
+
+    from .builders import maps
+
+    d1, d2 = D(2026, 1, 12), D(2026, 1, 13)
+    src_rows = [
+        dict(source_trade_id="S1", trade_date=d1, price="50", quantity="10"),
+        dict(source_trade_id="S2", trade_date=d1, price="50.00005", quantity="5"),
+        dict(source_trade_id="S3", trade_date=d1, price="49", created_ts=dt.datetime(2026, 1, 12, 9)),
+        dict(source_trade_id="S3", trade_date=d1, price="51", created_ts=dt.datetime(2026, 1, 12, 10)),  # replay wins
+        dict(source_trade_id="S4", trade_date=d2, price=None),                                           # unpriced
+        dict(source_trade_id="S5", trade_date=d2, security_id="SEC_9", price="7"),                       # unmapped
+        dict(source_trade_id="S6", trade_date=d2, security_id="SEC_2", price="20"),
+    ]
+    tgt_rows = [
+        dict(target_trade_id="T1", legacy_trade_id="S1", trade_date=d1, price="50", quantity="10"),
+        dict(target_trade_id="T2", legacy_trade_id="S2", trade_date=d1, price="50", quantity="5"),
+        dict(target_trade_id="T3", legacy_trade_id="S3", trade_date=d1, price="51.0002"),
+        dict(target_trade_id="T3", legacy_trade_id="S3", trade_date=d1, price="51.0002"),               # copy
+        dict(target_trade_id="T6", legacy_trade_id="S6", trade_date=d2, security_id="TGT_SEC_002", price="20"),
+        dict(target_trade_id="T7", legacy_trade_id=None, trade_date=d2, security_id="TGT_SEC_002", price="20"),
+        dict(target_trade_id="T8", legacy_trade_id=None, trade_date=d2, security_id="TGT_SEC_777", price="3"),
+    ]
+    src, tgt = source_df(spark, src_rows), target_df(spark, tgt_rows)
+    _, sm = maps(spark)
+    got = {(r.trade_date, r.security_id): r.status for r in tieouts.price_tieout(src, tgt, sm).collect()}
+
+    secmap = {"SEC_1": "TGT_SEC_001", "SEC_2": "TGT_SEC_002"}
+    latest = {}
+    for r in src_rows:
+        r = {"security_id": "SEC_1", "created_ts": dt.datetime(2026, 1, 15, 10), **r}
+        if r["source_trade_id"] not in latest or r["created_ts"] > latest[r["source_trade_id"]]["created_ts"]:
+            latest[r["source_trade_id"]] = r
+    side = {"l": {}, "r": {}}
+    for r in latest.values():
+        if r["price"] is not None:
+            side["l"].setdefault((r["trade_date"], secmap.get(r["security_id"])), []).append(Decimal(r["price"]))
+    for r in {r["target_trade_id"]: r for r in tgt_rows}.values():
+        side["r"].setdefault((r["trade_date"], r.get("security_id", "TGT_SEC_001")), []).append(Decimal(r["price"]))
+    tol = Decimal("0.0001")
+    want = {}
+    for k in set(side["l"]) | set(side["r"]):
+        a, b = side["l"].get(k), side["r"].get(k)
+        if k[1] is None:
+            want[k] = "NO_TARGET_PRICES"
+        elif b is None:
+            want[k] = "NO_TARGET_PRICES"
+        elif a is None:
+            want[k] = "NO_SOURCE_PRICES"
+        elif abs(min(a) - min(b)) > tol or abs(max(a) - max(b)) > tol:
+            want[k] = "PRICE_RANGE_DIFF"
+        elif len(a) != len(b):
+            want[k] = "COUNT_DIFF"
+        else:
+            want[k] = "MATCHED"
+    assert got == want
+    assert got[(d1, "TGT_SEC_001")] == "PRICE_RANGE_DIFF" and got[(d2, "TGT_SEC_002")] == "COUNT_DIFF"
