@@ -48,6 +48,7 @@ def _run_ts() -> dt.datetime:
 # ---- the run and its checks -------------------------------------------------
 
 def reconcile_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The breaks of a standard run, without writing the register."""
     _, s, t, a, m = _core(spark, root)
     return R.reconcile(s, t, a, m, STANDARD)
 
