@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import exact_dedup, quality, sharding, simhash
+from tieout.llm import (decontaminate, exact_dedup, language_model, licenses, line_dedup, packing, quality, sharding,
+                        simhash, warc)
 from tieout.llm.common import fold_of
+from tieout.session import scratch_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,3 +41,40 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", (fold_of(F.col("doc_id")) == 0).alias("held_out"),
                          quality.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_FROM).cast("int"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of every document, learned from all but the held-out fold 1."""
+    return language_model.score_documents(spark, _table(spark, root, "documents"), fold_of(F.col("doc_id")) == 1)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that repeat benchmark items, with a fifth of the words replaced at most."""
+    return decontaminate.benchmark_overlaps(spark, _table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def page_archive(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write all pages to WARC files under ``folder`` and describe each page from what is read back."""
+    folder = folder or scratch_folder(spark, "warc")
+    index = warc.write_archives(spark, _table(spark, root, "pages"), folder)
+    return warc.read_records(index, folder).select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), F.col("kind").alias("record_type"),
+        "refers_to")
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents in sequences of 1024 tokens; ``tokenizer`` defaults to the rank file in TOKENIZER_DIR."""
+    pieces = packing.pack(_table(spark, root, "documents"), tokenizer or packing.default_tokenizer(), capacity=1024)
+    return pieces.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The licence that each document is, and those named by its lines."""
+    return licenses.find_licenses(spark, _table(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document after lines that 3 or more documents share have gone from all but one."""
+    cut = line_dedup.drop_repeated_lines(spark, _table(spark, root, "documents"), least=20, min_docs=3)
+    return cut.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
