@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +35,8 @@ def words_of(text: str | None) -> list[bytes]:
 def fold_of(doc_id: Column, folds: int = 5) -> Column:
     """A document's fold for held-out tests: CRC-32 of its id as text, modulo ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
+
+
+def strings(values) -> pd.Series:
+    """Texts as plain Python objects, which Arrow converts in one piece whatever their size."""
+    return pd.Series(values, dtype=object)

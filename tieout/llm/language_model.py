@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.common import stage, words_of
+from tieout.llm.common import stage, strings, words_of
 from tieout.llm.recurrent import GROUP, RecurrentModel
 
 FLUSH = 500_000
@@ -42,7 +42,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter = Counter()
-        table = lambda: pd.DataFrame({"word": [w.decode("utf-8", "replace") for w in found], "n": list(found.values())})
+        table = lambda: pd.DataFrame({"word": strings([w.decode("utf-8", "replace") for w in found]), "n": list(found.values())})
         for b in batches:
             for text in b.text:
                 found.update(words_of(text))
@@ -128,6 +128,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, head
                 out.append((doc_id, apart, len(at), int((number[seen] > 0).sum()), logs[seen].sum() - len(at) * whole,
                             within[seen].sum() - kind[rare].sum(), b" ".join(words.rare).decode("utf-8", "replace")))
             table = pd.DataFrame(out, columns=["doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"])
+            table["rare"] = strings(table["rare"].tolist())
             table["score"] += model.score(tokens) / np.log(10)
             yield table.astype({"doc_id": "Int64"})
 

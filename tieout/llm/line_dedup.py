@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.common import stage
+from tieout.llm.common import stage, strings
 
 SPACE = " \t\n\r\x0b\x0c"
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
@@ -110,7 +110,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least: int = 20, m
                 kept = [x for x, k in zip(lines, line_keys(t, least), strict=True)
                         if k is None or sha256(k).digest() not in gone]
             out.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
-        return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
+        texts, counts, dropped = zip(*out, strict=True) if out else ((), (), ())
+        return pd.DataFrame({"text": strings(texts), "n_lines": pd.Series(counts, dtype="int64"),
+                             "n_dropped": pd.Series(dropped, dtype="int64")})
 
     found = docs.select("doc_id", "text").mapInPandas(suspects, "doc_id long, key binary").distinct()
     found = stage(spark, found, "suspected-lines")
