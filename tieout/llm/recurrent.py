@@ -96,8 +96,8 @@ class RecurrentModel:
                 back[at] += scores @ words.T
         return logs, back
 
-    def fit(self, docs: list[np.ndarray], passes: int = 3, window: int = 32, streams: int = 64,
-            rate: float = 0.004) -> None:
+    def fit(self, docs: list[np.ndarray], passes: int = 2, window: int = 32, streams: int = 128,
+            rate: float = 0.008) -> None:
         """Adam steps on truncated backpropagation: state runs on from window to window, gradients don't."""
         tokens = np.concatenate([*docs, np.empty(0, dtype=np.int64)])
         length = len(tokens) // streams
