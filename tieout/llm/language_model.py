@@ -55,6 +55,18 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent words, at most ``most``: all above a count read off a small histogram of counts."""
+    size = F.floor(F.log2("n") * 64)
+    total, least = 0, None
+    for r in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        total += r["count"]
+        if total > most:
+            break
+        least = r["size"]
+    return counts.filter(size >= least if least is not None else F.lit(False))
+
+
 def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, heads: int = 32,
                     known: int = 1 << 18, sample: int = 2000) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
@@ -76,7 +88,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, head
     learn = rows.filter(~F.col("held_out"))
     counts = stage(spark, count_words(learn), "word-counts")
     n_all, v_all = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(known).toPandas()
+    top = _frequent(counts, known).toPandas().sort_values(["n", "word"], ascending=[False, True])
     listed = [w.encode() for w in top.word] or [b""]
     number = np.array(top.n.tolist() or [0], dtype=float)
     head = min(len(listed), heads * GROUP)
