@@ -56,7 +56,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The most frequent words, at most ``most``: all above a count read off a small histogram of counts."""
+    """The end and the most frequent words, about ``most``: all above a count read off a small histogram."""
     size = F.floor(F.log2("n") * 64)
     total, least = 0, None
     for r in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
@@ -64,7 +64,7 @@ def _frequent(counts: DataFrame, most: int) -> DataFrame:
         if total > most:
             break
         least = r["size"]
-    return counts.filter(size >= least if least is not None else F.lit(False))
+    return counts.filter((F.col("word") == "") | (size >= least if least is not None else F.lit(False)))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, heads: int = 32,

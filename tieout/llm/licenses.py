@@ -14,7 +14,7 @@ def _canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
     for other, usual in SPELLINGS:
         plain = F.replace(plain, F.lit(other), F.lit(usual))
-    lines = F.transform(F.split(plain, "\n"), F.trim)
+    lines = F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
     return F.filter(lines, lambda x: (x != "") & ~x.rlike(r"^(c )?copyright( c)? (\d|by )|^c \d{4}\b|^all rights reserved$"))
 
 
