@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import functions as F
 
 from tieout import schemas
-from tieout.plans import register, reports, signoff
+from tieout.plans import jobs, register, reports, signoff
 from tieout.plans.lifecycle import apply_waivers
+from tieout.sources.tables import Tables
 
 from .builders import taxonomy
+from .conftest import data_dir
 
 T = dt.datetime
 REG = [
@@ -94,6 +96,32 @@ def test_dense_ids_across_partitions(spark):
     assert ids == list(range(11, 5011))
 
 
+def test_ids_do_not_depend_on_file_splits(spark):
+    root = tempfile.mkdtemp(prefix="tieout-split-")
+    spark.range(0, 40_000, numPartitions=3).select(F.sha2(F.col("id").cast("string"), 256).alias("source_trade_id")) \
+        .write.option("parquet.block.size", 65536).parquet(f"{root}/staged")
+    found = []
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("128m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append({r.source_trade_id: r.break_id
+                      for r in register.assign_ids(spark.read.parquet(f"{root}/staged"), 0).collect()})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert found[0] == found[1] and sorted(found[0].values()) == list(range(1, 40_001))
+
+
+def test_merge_keeps_rows_appended_after_an_earlier_merge(spark):
+    """Merge, append and merge again with one run time, on the real tables."""
+    data, store = data_dir("sf0.001"), tempfile.mkdtemp(prefix="tieout-remerge-")
+    Tables(spark, data).recon_breaks.write.parquet(f"{store}/recon_breaks")
+    first = jobs.register_merge(spark, data, store).count()
+    extra = spark.createDataFrame([("MISMATCH_SIDE", "made-up-1", "made-up-2", "x")], schemas.BREAKS)
+    register.append_register(spark, extra, f"{store}/recon_breaks", T(2026, 2, 17), f"{store}/work")
+    merged = jobs.register_merge(spark, data, store)
+    assert merged.count() == first + 1
+    assert merged.select("break_id").distinct().count() == first + 1
+
+
 def test_retest_and_merge(spark):
     reg = _reg(spark)
     fresh = spark.createDataFrame([("MISMATCH_QTY", "s2", "t2", "again"), ("MISMATCH_SIDE", "s9", "t9", "new")],
@@ -103,7 +131,7 @@ def test_retest_and_merge(spark):
     root = tempfile.mkdtemp(prefix="tieout-merge-")
     joined.write.parquet(f"{root}/j")
     merged = {(r.break_code, r.source_trade_id): r for r in
-              register.finish_merge(spark.read.parquet(f"{root}/j"), run, 6).collect()}
+              register.finish_merge(spark.read.parquet(f"{root}/j"), run, 6, root).collect()}
     assert len(merged) == 7
     assert merged[("MISMATCH_QTY", "s2")].status == "OPEN" and merged[("MISMATCH_QTY", "s2")].break_id == 2
     assert merged[("MISMATCH_SIDE", "s9")].break_id == 7 and merged[("MISMATCH_SIDE", "s9")].detected_at == run

@@ -57,3 +57,15 @@ def test_status_stream_ignores_repeats_and_late_older_events(spark):
         (4, 11, T(2026, 2, 2), None, "ops")]).coalesce(1).write.parquet(f"{land}/b")
     got = {r.break_id: tuple(r)[1:] for r in run_break_status(spark, land, state).collect()}
     assert got == {10: ("REMEDIATION", T(2026, 2, 3), 3)}
+
+
+def test_status_stream_reads_a_table_of_several_files(spark):
+    rows = [(i, i % 7, dt.datetime(2026, 1, 5, 8, i), "OPEN" if i < 10 else "CLOSED", "ops") for i in range(20)]
+    events = spark.createDataFrame(rows, schemas.BREAK_STATUS_EVENTS)
+    found = []
+    for files in (1, 3):
+        root = tempfile.mkdtemp(prefix="tieout-status-")
+        events.repartition(files).write.parquet(f"{root}/break_status_events.parquet")
+        found.append(sorted(map(tuple, run_break_status(
+            spark, f"{root}/break_status_events.parquet", f"{root}/state").collect())))
+    assert len(found[0]) == 7 and found[0] == found[1]

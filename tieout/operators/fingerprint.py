@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.components import connected_components
 from tieout.config import ReconConfig, STANDARD
 from tieout.functions.text import is_blank_id
 
@@ -93,7 +94,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def greedy_assignment(cands: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def greedy_assignment(cands: DataFrame) -> DataFrame:
     """One-to-one matches taken greedily by (price_diff, source id, target id).
 
     Runs in rounds: a candidate that is the smallest remaining edge at both its
@@ -104,9 +105,7 @@ def greedy_assignment(cands: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     order = F.struct("price_diff", "source_trade_id", "target_trade_id")
     edges = _cut(cands.select("source_trade_id", "target_trade_id", "price_diff"))
     accepted = []
-    for _ in range(max_rounds):
-        if edges.isEmpty():
-            break
+    while not edges.isEmpty():
         bs = edges.groupBy("source_trade_id").agg(F.min(order).alias("e")).select("e")
         bt = edges.groupBy("target_trade_id").agg(F.min(order).alias("e")).select("e")
         dom = _cut(bs.join(bt, "e").select("e.source_trade_id", "e.target_trade_id", "e.price_diff"))
@@ -115,8 +114,6 @@ def greedy_assignment(cands: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             edges.join(dom.select("source_trade_id"), "source_trade_id", "left_anti")
             .join(dom.select("target_trade_id"), "target_trade_id", "left_anti")
         )
-    else:
-        raise RuntimeError("assignment did not converge")
     if not accepted:
         return cands.select("source_trade_id", "target_trade_id", "price_diff").limit(0)
     out = accepted[0]
@@ -132,29 +129,16 @@ def fingerprint_assignment(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: R
     return greedy_assignment(cands)
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Connected components by minimum-label propagation.
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node_id, group_id, group_size)``: connected components, named by their smallest node.
 
-    ``nodes`` has ``node_id``; ``edges`` has ``a`` and ``b``.  Every round each
-    node takes the smallest label among itself and its neighbours; rounds stop
-    when no label changes.  Lineage is cut every round.
+    Only linked nodes take part in the rounds; the others are groups of one.
     """
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = _cut(und.where(F.col("a") != F.col("b")).distinct())
-    labels = _cut(nodes.select("node_id", F.col("node_id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        pushed = und.join(labels, und["a"] == labels["node_id"]).select(F.col("b").alias("node_id"), "label")
-        new = labels.unionByName(pushed).groupBy("node_id").agg(F.min("label").alias("label"))
-        new = _cut(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node_id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("grouping did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("node_id", F.col("label").alias("group_id"), "group_size")
+    linked = connected_components(nodes.sparkSession, edges)
+    named = nodes.select("node_id").distinct().join(linked, F.col("node_id") == F.col("node"), "left").select(
+        "node_id", F.coalesce("component", "node_id").alias("group_id"))
+    sizes = named.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return named.join(sizes, "group_id").select("node_id", "group_id", "group_size")
 
 
 def match_groups(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:

@@ -174,13 +174,16 @@ def reconcile_trades_compact(spark: SparkSession, root: str, store: str,
 def register_merge(spark: SparkSession, root: str, store: str, run_ts: dt.datetime = MERGE_RUN_TS) -> DataFrame:
     """Merge a fresh standard run into ``store/recon_breaks`` and write it back.
 
-    The merged table is staged under the store, keyed by the run time, and
-    only then copied over the register; a restart finds the committed stage
-    and finishes the copy, so it converges to the same register.
+    The merged table is staged under the store and only then copied over the
+    register.  A restart finds the stage that was not applied yet and finishes
+    the copy; once applied, a stage is never used again.
     """
     from tieout.sources import store as fs
     reg_path = f"{store}/recon_breaks"
-    stage = f"{store}/_merge-{run_ts:%Y%m%dT%H%M%S}"
+    turn = 0
+    while fs.exists(spark, f"{store}/_merge-{run_ts:%Y%m%dT%H%M%S}-{turn}/applied"):
+        turn += 1
+    stage = f"{store}/_merge-{run_ts:%Y%m%dT%H%M%S}-{turn}"
     if not fs.committed(spark, f"{stage}/merged"):
         _, s, t, a, m = _core(spark, root)
         stored = register.read_register(spark, reg_path)
@@ -189,9 +192,10 @@ def register_merge(spark: SparkSession, root: str, store: str, run_ts: dt.dateti
         start = register.max_break_id(stored)
         joined = register.merge_register(stored, spark.read.parquet(f"{stage}/fresh"), run_ts, start)
         joined.write.mode("overwrite").parquet(f"{stage}/joined")
-        merged = register.finish_merge(spark.read.parquet(f"{stage}/joined"), run_ts, start)
+        merged = register.finish_merge(spark.read.parquet(f"{stage}/joined"), run_ts, start, stage)
         merged.write.mode("overwrite").parquet(f"{stage}/merged")
     spark.read.parquet(f"{stage}/merged").write.mode("overwrite").parquet(reg_path)
+    fs.write_marker(spark, f"{stage}/applied")
     return register.read_register(spark, reg_path)
 
 
@@ -411,7 +415,7 @@ def break_aging_trend(spark, root):
     from tieout.plans import trend
     t = _t(spark, root)
     reg = t.recon_breaks
-    return trend.break_aging_trend(reg, t.break_taxonomy, t.break_status_events, trend.detection_days(reg))
+    return trend.break_aging_trend(reg, t.break_taxonomy, t.break_status_events)
 
 
 def apply_waivers(spark, root):
@@ -559,7 +563,7 @@ def daily_activity_tieout(spark, root):
     t = _t(spark, root)
     cfg = STANDARD
     src = R.sources_in_window(_dedupe(t.source_trades), cfg)
-    tgt = R.targets_in_window(t.target_trades.dropDuplicates(["target_trade_id"]), cfg)
+    tgt = R.targets_in_window(t.target_trades, cfg).dropDuplicates(["target_trade_id"])
     signed = F.when(F.col("side") == "BUY", F.col("quantity")).when(F.col("side") == "SELL", -F.col("quantity"))
     roll = {"trades": F.count(F.lit(1)), "net_qty": F.sum(signed), "gross": F.sum("gross_amount")}
     spec = tieouts.TieSpec(

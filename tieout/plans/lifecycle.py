@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import has_text, norm_status
-from tieout.operators.sizing import broadcast_if_small
-from tieout.plans.register import assign_ids
+from tieout.plans.register import number_partitions
 
 # The lifecycle path, and the moves it allows (including a failed retest
 # going back to remediation).
@@ -78,7 +77,7 @@ def with_previous(df: DataFrame, key: str, order: list[str], value: str, default
     """
     cols = [key, *order]
     staged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
-    numbered = assign_ids(staged, 0, name="_seq")
+    numbered = number_partitions(staged, "_seq")
     prev = numbered.select(
         (F.col("_seq") + 1).alias("_seq"), F.col(key).alias("_prev_key"), F.col(value).alias("_prev_value"),
     )
@@ -167,7 +166,7 @@ def evidence_gaps(register: DataFrame, taxonomy: DataFrame, evidence: DataFrame)
     are gathered into one value, so a break with many records stays cheap.
     """
     spark = register.sparkSession
-    tax = broadcast_if_small(taxonomy.select("break_code", "severity"))
+    tax = taxonomy.select("break_code", "severity")
     resolved = register.where(norm_status(F.col("status")).isin("CLOSED", "WAIVED")).join(tax, "break_code")
     have = (
         evidence.where(has_text(F.col("note")))

@@ -16,6 +16,7 @@ from tieout.config import ReconConfig, STANDARD
 from tieout.operators.population import dedupe_replays, eligible_population
 from tieout.operators.matching import legacy_pairs
 from tieout.operators.rules import currency_diff, quantity_tolerances
+from tieout.operators.window import window_filter
 from tieout.plans import reconcile as R
 
 
@@ -25,7 +26,7 @@ def reconcile_with_options(src, tgt, account_map, security_map, exclusions, quan
     current = dedupe_replays(src)
     in_scope = eligible_population(current, exclusions, cfg).where(F.col("exclusion_reason").isNull()) \
         .drop("exclusion_reason")
-    targets = tgt.dropDuplicates(["target_trade_id"])
+    targets = window_filter(tgt, cfg).dropDuplicates(["target_trade_id"])
     return R.reconcile(in_scope, targets, account_map, security_map, cfg, quantity_rules=quantity_rules)
 
 

@@ -77,7 +77,7 @@ def mapping_gap_breaks(norm: DataFrame, sep: str = "; ") -> DataFrame:
 
 
 def missing_in_target(norm: DataFrame, tgt_w: DataFrame) -> DataFrame:
-    keys = tgt_w.where(~text.is_blank_id(F.col("legacy_trade_id"))).select("legacy_trade_id")
+    keys = tgt_w.where(~text.is_blank_id(F.col("legacy_trade_id"))).select("legacy_trade_id").distinct()
     missing = norm.join(keys, norm["source_trade_id"] == keys["legacy_trade_id"], "left_anti")
     return _breaks(missing, "MISSING_IN_TARGET", F.col("source_trade_id"), F.lit(None), F.lit(text.MISSING_TEXT))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout import schemas
@@ -21,30 +21,30 @@ from tieout.sources.tables import conform
 REGISTER_COLS = [f.name for f in schemas.RECON_BREAKS.fields]
 
 
-def assign_ids(staged: DataFrame, start, name: str = "break_id") -> DataFrame:
-    """Number rows ``start + 1 .. start + n`` densely, in parallel, into ``name``.
+def _numbered(rows: DataFrame, block: str, at: Column, start: int, name: str) -> DataFrame:
+    """``start`` + 1 and on over blocks in order; ``at`` is a row's place, from 0, in its block."""
+    before = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(block).agg(F.count(F.lit(1)).alias("_n")).select(
+        block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return rows.join(offsets, block).withColumn(name, (F.lit(start) + F.col("_off") + at + 1).cast("long"))
 
-    Each partition's rows are counted (one small row per partition), the
-    counts are turned into offsets, and every row gets its partition's offset
-    plus its position inside the partition.  Nothing is moved to one task;
-    ``staged`` must be a stable, re-readable input such as a written table.
-    ``start`` is an int or a one-value Column.
+
+def assign_ids(staged: DataFrame, start: int, name: str = "break_id") -> DataFrame:
+    """Number the rows of a written Parquet table ``start + 1 .. start + n`` densely into ``name``.
+
+    A row's number follows from its file and its place in that file, so it does
+    not depend on how Spark splits the files or on how many cores it has.
+    ``staged`` must be the whole table as read, without filters.
     """
-    df = staged.withColumn("_p", F.spark_partition_id()).withColumn("_m", F.monotonically_increasing_id())
-    counts = df.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_p",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
-    pos = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
-    start_col = F.lit(int(start)) if isinstance(start, int) else start
-    return (
-        df.join(F.broadcast(offsets), "_p")
-        .withColumn(name, (start_col + F.col("_off") + pos + 1).cast("long"))
-        .drop("_p", "_m", "_off")
-    )
+    rows = staged.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return _numbered(rows, "_file", F.col("_row"), start, name).drop("_file", "_row", "_off")
+
+
+def number_partitions(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a checkpointed table from 1, partition by partition."""
+    rows = rows.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
+    at = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return _numbered(rows, "_part", at, 0, name).drop("_part", "_id", "_off")
 
 
 def stamp(breaks: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -163,10 +163,13 @@ def merge_register(register: DataFrame, fresh: DataFrame, run_ts: dt.datetime, s
     return j
 
 
-def finish_merge(joined: DataFrame, run_ts: dt.datetime, start: int) -> DataFrame:
-    """Second half of the merge: ids for new identities, final columns."""
+def finish_merge(joined: DataFrame, run_ts: dt.datetime, start: int, work: str) -> DataFrame:
+    """Second half of the merge: ids for new identities, final columns.
+
+    New identities are written to a folder of their own under ``work`` first.
+    """
     old = joined.where(F.col("_r").isNotNull())
-    new = joined.where(F.col("_r").isNull())
+    new = _stage(joined.sparkSession, joined.where(F.col("_r").isNull()), work, "new")
     old_rows = old.select(
         F.col("_r.break_id").alias("break_id"), "break_code", F.col("_r.object_type").alias("object_type"),
         "source_trade_id", "target_trade_id", F.col("_first").alias("detected_at"),

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tieout.config import ReconConfig, STANDARD
 from tieout.functions.calendar import business_days_between
-from tieout.operators.sizing import broadcast_if_small
 from tieout.operators.window import window_filter
 
 
@@ -47,7 +46,7 @@ def settlement_cycle_check(src: DataFrame, tgt: DataFrame, cfg: ReconConfig = ST
     """
     s = _lags(window_filter(src, cfg), "SOURCE", "source_trade_id")
     t = _lags(window_filter(tgt, cfg), "TARGET", "target_trade_id")
-    cycles = broadcast_if_small(standard_cycles(s).withColumnRenamed("currency", "_cur"))
+    cycles = standard_cycles(s).withColumnRenamed("currency", "_cur")
     both = s.unionByName(t)
     j = both.join(cycles, F.col("currency").eqNullSafe(F.col("_cur")), "left").drop("_cur")
     off = j.where(~F.col("settle_lag_days").eqNullSafe(F.col("standard_lag_days")))

@@ -16,7 +16,6 @@ from tieout.config import ReconConfig, STANDARD
 from tieout.functions.text import is_blank_id, norm_status
 from tieout.operators.matching import legacy_pairs
 from tieout.operators.rules import raw_flag_columns, RAW_FLAGS
-from tieout.operators.sizing import broadcast_if_small
 from tieout.operators.window import window_filter
 from tieout.plans import reconcile as R
 from tieout.plans.register import current_break_register
@@ -124,7 +123,7 @@ def accuracy_metrics(src, tgt, account_map, security_map, taxonomy, cfg: ReconCo
         *raw_flag_columns(cfg),
         F.coalesce(*[F.when(p, F.lit(c)) for c, p in R.field_rules(cfg)]).alias("_code"),
     )
-    tax = broadcast_if_small(taxonomy.select(F.col("break_code").alias("_code"), "severity"))
+    tax = taxonomy.select(F.col("break_code").alias("_code"), "severity")
     j = pairs.join(tax, "_code", "left")
     any_flag = F.lit(False)
     for f in RAW_FLAGS:
@@ -147,7 +146,7 @@ def accuracy_metrics(src, tgt, account_map, security_map, taxonomy, cfg: ReconCo
 
 def exception_status(register: DataFrame, taxonomy: DataFrame) -> DataFrame:
     cur = current_break_register(register)
-    tax = broadcast_if_small(taxonomy.select("break_code", "severity"))
+    tax = taxonomy.select("break_code", "severity")
     j = cur.join(tax, "break_code")
     op = F.col("status") == "OPEN"
     return j.agg(
@@ -179,7 +178,7 @@ def signoff_gate(src, tgt, account_map, security_map, taxonomy, register, waiver
     accuracy = F.when(F.col("economic_match_rate") >= float(accuracy_target), "PASS").otherwise("FAIL")
 
     cur = apply_waivers(current_break_register(register), waivers)
-    tax = broadcast_if_small(taxonomy.select("break_code", "severity"))
+    tax = taxonomy.select("break_code", "severity")
     high = cur.join(tax, "break_code").where(F.col("severity") == "HIGH").select(norm_status(F.col("status")).alias("st"))
     gov = high.agg(
         F.count_if(~F.col("st").isin("CLOSED", "WAIVED") | F.col("st").isNull()).alias("_unres"),

@@ -31,7 +31,7 @@ def position_tieout(src, tgt, account_map, security_map, cfg: ReconConfig = STAN
     s = s.join(_mapped(security_map, "source_security_id", "target_security_id", "security_id", "_ts"), "security_id")
     sq = s.groupBy(F.col("_ta").alias("account_id"), F.col("_ts").alias("security_id")).agg(
         F.sum(signed()).alias("source_qty"))
-    t = window_filter(tgt.dropDuplicates(["target_trade_id"]), cfg).where(F.col("side").isin("BUY", "SELL"))
+    t = window_filter(tgt, cfg).dropDuplicates(["target_trade_id"]).where(F.col("side").isin("BUY", "SELL"))
     tq = t.groupBy("account_id", "security_id").agg(F.sum(signed()).alias("target_qty"))
     j = sq.join(tq, ["account_id", "security_id"], "full")
     zero = F.lit(0).cast("decimal(38,6)")
@@ -52,7 +52,7 @@ def settlement_cash_tieout(src, tgt, account_map, cfg: ReconConfig = STANDARD,
     s = window_filter(dedupe_replays(src), cfg).where(keep)
     s = s.join(_mapped(account_map, "source_account_id", "target_account_id", "account_id", "_ta"), "account_id")
     sc = s.groupBy(F.col("_ta").alias("account_id"), "currency", "settle_date").agg(F.sum(cash()).alias("source_cash"))
-    t = window_filter(tgt.dropDuplicates(["target_trade_id"]), cfg).where(keep)
+    t = window_filter(tgt, cfg).dropDuplicates(["target_trade_id"]).where(keep)
     tc = t.groupBy("account_id", "currency", "settle_date").agg(F.sum(cash()).alias("target_cash"))
     k = ["account_id", "currency", "settle_date"]
     j = sc.alias("a").join(
@@ -156,7 +156,7 @@ def price_tieout(src: DataFrame, tgt: DataFrame, security_map: DataFrame, cfg: R
         left_only_status="NO_TARGET_PRICES", right_only_status="NO_SOURCE_PRICES",
     )
     left = window_filter(dedupe_replays(src), cfg).where(F.col("price").isNotNull())
-    right = window_filter(tgt.dropDuplicates(["target_trade_id"]), cfg).where(F.col("price").isNotNull())
+    right = window_filter(tgt, cfg).dropDuplicates(["target_trade_id"]).where(F.col("price").isNotNull())
     out = reconcile_tables(left, right, spec)
     sides = [F.col(f"{p}_{c}").alias(f"{n}_{c}") for p, n in (("l", "source"), ("r", "target"))
              for c in ("trades", "quantity", "low_price", "high_price")]

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import norm_status
-from tieout.operators.sizing import broadcast_if_small
 from tieout.plans.lifecycle import clean_events, with_previous
 from tieout.plans.reports import AGE_BUCKETS
 
@@ -39,7 +38,7 @@ def _unresolved(status) -> F.Column:
 def day_states(register: DataFrame, taxonomy: DataFrame, events: DataFrame) -> DataFrame:
     """``(break_id, severity, det, day, rank, unresolved)``: each break's state
     from its detection day, and at the end of every day with status events."""
-    tax = broadcast_if_small(taxonomy.select("break_code", "severity"))
+    tax = taxonomy.select("break_code", "severity")
     reg = register.join(tax, "break_code").select(
         "break_id", "severity", F.to_date("detected_at").alias("det"), norm_status(F.col("status")).alias("_reg"),
     )
@@ -79,22 +78,21 @@ def aging_events(states: DataFrame, buckets=TREND_BUCKETS) -> DataFrame:
 
 
 def break_aging_trend(register: DataFrame, taxonomy: DataFrame, events: DataFrame,
-                      run_dates: Sequence[dt.date]) -> DataFrame:
-    """``(run_date, severity, age_bucket, unresolved_breaks)`` for counts above zero."""
-    dates = F.array(*[F.lit(d) for d in sorted(set(run_dates))]).cast("array<date>")
+                      run_dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """``(run_date, severity, age_bucket, unresolved_breaks)`` for counts above zero.
+
+    Without ``run_dates`` every day from the first to the last detection counts.
+    """
+    if run_dates is None:
+        found = F.to_date("detected_at")
+        dates = register.agg(F.sequence(F.min(found), F.max(found))).scalar()
+    else:
+        dates = F.array(*[F.lit(d) for d in sorted(set(run_dates))]).cast("array<date>")
     per_day = aging_events(day_states(register, taxonomy, events)).groupBy("severity", "age_bucket", "day").agg(
         F.sum("delta").alias("delta"))
     return (
-        per_day.withColumn("run_date", F.explode(F.filter(dates, lambda d: d >= F.col("day"))))
+        per_day.withColumn("run_date", F.explode(dates)).where(F.col("run_date") >= F.col("day"))
         .groupBy("run_date", "severity", "age_bucket").agg(F.sum("delta").cast("bigint").alias("unresolved_breaks"))
         .where(F.col("unresolved_breaks") > 0)
         .select("run_date", "severity", "age_bucket", "unresolved_breaks")
     )
-
-
-def detection_days(register: DataFrame) -> list[dt.date]:
-    """Every calendar day from the first to the last detection date."""
-    row = register.agg(F.min(F.to_date("detected_at")).alias("lo"), F.max(F.to_date("detected_at")).alias("hi")).first()
-    if row.lo is None:
-        return []
-    return [row.lo + dt.timedelta(days=i) for i in range((row.hi - row.lo).days + 1)]

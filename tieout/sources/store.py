@@ -32,7 +32,7 @@ def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
     out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    if not exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+def split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """``(folder, file name)`` of a single file; a folder comes back as it is, without a name."""
+    fs, p = _fs_path(spark, path)
+    return (str(p.getParent().toString()), str(p.getName())) if fs.getFileStatus(p).isFile() else (path, None)
