@@ -88,13 +88,12 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, head
     learn = rows.filter(~F.col("held_out"))
     counts = stage(spark, count_words(learn), "word-counts")
     n_all, v_all = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = _frequent(counts, known).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    top = _frequent(counts, known).toPandas()
+    top = top.assign(other=top.word != "").sort_values(["other", "n", "word"], ascending=[True, False, True])
     listed = [w.encode() for w in top.word] or [b""]
     number = np.array(top.n.tolist() or [0], dtype=float)
     head = min(len(listed), heads * GROUP)
-    end = listed.index(b"") if b"" in listed else 0
-
-    # Tokens of the model: frequent words, then one per kind of other words.
+    # The end comes first.  Tokens of the model: frequent words, then one per kind of other words.
     token = np.array([i if i < head else heads * GROUP + ENDINGS[w[-1]] for i, w in enumerate(listed)])
     last = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).cast("int")
     sums, sizes = np.zeros(KINDS), np.zeros(KINDS)
@@ -115,7 +114,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, head
         at = np.fromiter(map(words.__getitem__, [*words_of(text), b""]), dtype=np.int64)
         return at, np.where(at >= 0, token[at], heads * GROUP + ENDINGS[(-1 - at) & 255])
 
-    model = RecurrentModel(heads, KINDS, end)
+    model = RecurrentModel(heads, KINDS, end=0)
     shares = np.zeros(heads * GROUP + KINDS)
     shares[:head], shares[heads * GROUP:] = number[:head], sums
     model.start_from(shares)
