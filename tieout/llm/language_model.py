@@ -112,7 +112,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, head
     def tokens_of(text: str | None, words: _Known) -> tuple[np.ndarray, np.ndarray]:
         """Known-word numbers (negative if rare) and model tokens, with the end."""
         at = np.fromiter(map(words.__getitem__, [*words_of(text), b""]), dtype=np.int64)
-        return at, np.where(at >= 0, token[at], heads * GROUP + ENDINGS[(-1 - at) & 255])
+        return at, np.where(at >= 0, token[np.maximum(at, 0)], heads * GROUP + ENDINGS[(-1 - at) & 255])
 
     model = RecurrentModel(heads, KINDS, end=0)
     shares = np.zeros(heads * GROUP + KINDS)
