@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout import schemas
@@ -15,6 +15,12 @@ from tieout.operators.window import window_filter
 REPLAY_ORDER = ["created_ts", "extract_date", "status", "price", "gross_amount"]
 
 
+def replay_order(columns: list[str], key: str, prefix: str = "") -> Column:
+    """Orders the versions of one trade; the greatest is current."""
+    rest = [c for c in columns if c not in REPLAY_ORDER and c != key]
+    return F.struct(*[F.col(prefix + c).alias(c) for c in [*REPLAY_ORDER, *rest]])
+
+
 def dedupe_replays(raw: DataFrame, key: str = "source_trade_id") -> DataFrame:
     """One current row per trade id out of replays and re-sends.
 
@@ -24,9 +30,7 @@ def dedupe_replays(raw: DataFrame, key: str = "source_trade_id") -> DataFrame:
     many times never becomes one large group.
     """
     cols = [f.name for f in schemas.SOURCE_TRADES.fields] if key == "source_trade_id" else raw.columns
-    rest = [c for c in cols if c not in REPLAY_ORDER and c != key]
-    order = F.struct(*REPLAY_ORDER, *rest)
-    return raw.groupBy(key).agg(F.max(order).alias("_r")).select(
+    return raw.groupBy(key).agg(F.max(replay_order(cols, key)).alias("_r")).select(
         *[(F.col(key) if c == key else F.col("_r." + c)).alias(c) for c in cols]
     )
 

@@ -19,7 +19,7 @@ from tieout.config import COMPACT, STANDARD
 from tieout.operators import checks
 from tieout.operators.matching import legacy_pairs
 from tieout.operators.population import dedupe_replays as _dedupe, eligible_population as _eligible
-from tieout.plans import analytics, lifecycle, options, parallel, register, reports, signoff, tieouts
+from tieout.plans import analytics, conversions, lifecycle, options, parallel, register, reports, signoff, tieouts
 from tieout.plans import reconcile as R
 from tieout.session import scratch_folder
 from tieout.sources.tables import Tables
@@ -577,3 +577,15 @@ def daily_activity_tieout(spark, root):
         ],
     )
     return tieouts.reconcile_tables(src, tgt, spec)
+
+
+def allocation_tieout(spark, root):
+    """Allocations of each block trade against the block's quantity and gross amount."""
+    t = _t(spark, root)
+    return tieouts.allocation_tieout(t.get("allocations"), t.source_trades)
+
+
+def stale_conversions(spark, root):
+    """Target trades converted from an outdated version of their source trade."""
+    t = _t(spark, root)
+    return conversions.stale_conversions(t.source_trades, t.target_trades)

@@ -181,3 +181,32 @@ def orders_lineitem_tieout(orders: DataFrame, lineitem: DataFrame, tol: float =
                            lineitem.select("l_orderkey", "l_extendedprice", "l_discount", "l_tax"), spec)
     return out.select("order_key", F.col("l_header_total").alias("header_total"),
                       F.col("r_lines_total").alias("lines_total"), "status")
+
+
+def allocation_tieout(allocations: DataFrame, src: DataFrame, tol: Decimal = Decimal("1.00")) -> DataFrame:
+    """Each block trade's allocations against its quantity and gross amount.
+
+    One row per block id with allocations, and per block marked ALLOCATED
+    without any.  Repeated deliveries of an allocation count once, and
+    allocations without a block id are left out.
+    """
+    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+    given = allocations.dropDuplicates(["allocation_id"]).where(F.col("block_trade_id") != "").groupBy(
+        "block_trade_id").agg(
+        F.count(F.lit(1)).alias("n"), total("quantity", "decimal(38,6)").alias("quantity_sum"),
+        total("gross_amount", "decimal(38,2)").alias("gross_sum"), F.count("gross_amount").alias("with_gross"))
+    blocks = dedupe_replays(src).select("source_trade_id", "status", F.col("quantity").alias("block_quantity"),
+                                        F.col("gross_amount").alias("block_gross")).withColumnRenamed("status", "stage")
+    both = given.join(blocks, F.col("block_trade_id") == F.col("source_trade_id"), "full").where(
+        F.col("n").isNotNull() | (F.col("stage") == "ALLOCATED"))
+    status = (F.when(F.col("source_trade_id").isNull(), "NO_BLOCK").when(F.col("n").isNull(), "NO_ALLOCATIONS")
+              .when(F.col("quantity_sum") != F.col("block_quantity"), "MISMATCH_QTY")
+              .when((F.col("with_gross") == F.col("n")) & (F.abs(F.col("gross_sum") - F.col("block_gross")) > F.lit(tol)),
+                    "MISMATCH_GROSS").otherwise("TIED"))
+    zero = F.lit(0)
+    return both.select(
+        F.coalesce("block_trade_id", "source_trade_id").alias("block_trade_id"),
+        F.coalesce("n", zero).cast("long").alias("allocation_count"),
+        F.coalesce("quantity_sum", zero).cast("decimal(38,6)").alias("allocated_quantity"), "block_quantity",
+        F.coalesce("gross_sum", zero).cast("decimal(38,2)").alias("allocated_gross"), "block_gross",
+        status.alias("status"))
