@@ -2,13 +2,14 @@
 
 import datetime as dt
 import tempfile
-import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tieout import schemas
 from tieout.plans import jobs, register, reports, signoff
 from tieout.plans.lifecycle import apply_waivers
+from tieout.sources import store
 from tieout.sources.tables import Tables
 
 from .builders import taxonomy
@@ -80,7 +81,7 @@ def test_replace_and_append_register(spark):
     assert [(r.break_id, r.status, r.object_type, r.detected_at) for r in reg] == [(1, "OPEN", "TRADE", run)]
     empty = spark.createDataFrame([], schemas.BREAKS)
     assert register.replace_register(spark, empty, path, run, f"{root}/w2").count() == 0
-    _reg(spark).write.mode("overwrite").parquet(path)
+    store.publish(spark, _reg(spark), path)
     new = register.append_register(spark, breaks, path, run, f"{root}/w3").collect()
     assert [r.break_id for r in new] == [7]
     assert register.read_register(spark, path).count() == 7
@@ -112,12 +113,13 @@ def test_ids_do_not_depend_on_file_splits(spark):
 
 def test_merge_keeps_rows_appended_after_an_earlier_merge(spark):
     """Merge, append and merge again with one run time, on the real tables."""
-    data, store = data_dir("sf0.001"), tempfile.mkdtemp(prefix="tieout-remerge-")
-    Tables(spark, data).recon_breaks.write.parquet(f"{store}/recon_breaks")
-    first = jobs.register_merge(spark, data, store).count()
+    data, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="tieout-remerge-")
+    path = f"{folder}/recon_breaks.parquet"
+    store.publish(spark, Tables(spark, data).recon_breaks, path)
+    first = jobs.register_merge(spark, data, folder).count()
     extra = spark.createDataFrame([("MISMATCH_SIDE", "made-up-1", "made-up-2", "x")], schemas.BREAKS)
-    register.append_register(spark, extra, f"{store}/recon_breaks", T(2026, 2, 17), f"{store}/work")
-    merged = jobs.register_merge(spark, data, store)
+    register.append_register(spark, extra, path, T(2026, 2, 17), f"{folder}/work")
+    merged = jobs.register_merge(spark, data, folder)
     assert merged.count() == first + 1
     assert merged.select("break_id").distinct().count() == first + 1
 
@@ -151,3 +153,31 @@ def test_publish_views_read_stored_tables(spark):
     assert got == {"open_breaks": 4, "break_summary": 5}
     spark.createDataFrame([REG[0]], schemas.RECON_BREAKS).write.mode("overwrite").parquet(f"{root}/recon_breaks")
     assert spark.table("break_summary").count() == 1
+
+
+def test_views_follow_a_published_register(spark):
+    root = tempfile.mkdtemp(prefix="tieout-follow-")
+    taxonomy(spark).write.parquet(f"{root}/break_taxonomy")
+    path = f"{root}/recon_breaks"
+    store.publish(spark, _reg(spark), path)
+    reports.publish_views(spark, path, f"{root}/break_taxonomy")
+    assert spark.table("break_summary").count() == 5
+    store.publish(spark, spark.createDataFrame(REG[:1], schemas.RECON_BREAKS), path)
+    assert spark.table("break_summary").count() == 1
+    assert len(store.superseded(spark, path)) == 1
+    store.publish(spark, spark.createDataFrame(REG[2:3], schemas.RECON_BREAKS), path, append=True)
+    assert spark.table("break_summary").count() == 2
+
+
+def test_failed_write_leaves_the_register_as_it_was(spark):
+    path = tempfile.mkdtemp(prefix="tieout-fail-") + "/recon_breaks"
+    failing = _reg(spark).withColumn("details", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.publish(spark, failing, path)
+    with pytest.raises(RuntimeError, match="no complete write"):
+        register.read_register(spark, path)
+    store.publish(spark, _reg(spark), path)
+    for append in (False, True):
+        with pytest.raises(Exception, match="made-up failure"):
+            store.publish(spark, failing, path, append)
+        assert register.read_register(spark, path).count() == len(REG)

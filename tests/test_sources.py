@@ -7,6 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from tieout import schemas
 from tieout.operators import checks
 from tieout.sources.conform import conform_rejects, conform_types
@@ -26,7 +28,7 @@ def test_csv_round_trip_keeps_blanks_nulls_and_unicode(spark):
     df = source_df(spark, rows)
     path = tempfile.mkdtemp(prefix="tieout-csv-") + "/extract"
     write_csv_extract(df, path)
-    good, bad = csv_extract_load(spark, path, schemas.SOURCE_TRADES)
+    good, bad = csv_extract_load(spark, path, schemas.SOURCE_TRADES, multi_line=True)
     assert bad.count() == 0
     assert Counter(tuple(r) for r in good.collect()) == Counter(tuple(r) for r in df.collect())
     assert good.schema == schemas.SOURCE_TRADES
@@ -36,11 +38,35 @@ def test_csv_round_trip_on_real_extract(spark):
     df = Tables(spark, data_dir("odd")).source_trades
     path = tempfile.mkdtemp(prefix="tieout-csv-") + "/extract"
     write_csv_extract(df, path)
-    good, bad = csv_extract_load(spark, path, schemas.SOURCE_TRADES)
+    good, bad = csv_extract_load(spark, path, schemas.SOURCE_TRADES, multi_line=True)
     assert bad.count() == 0
     assert Counter(tuple(r) for r in good.collect()) == Counter(tuple(r) for r in df.collect())
 
 
+def test_csv_lines_that_do_not_fit_are_reported_with_their_text(spark):
+    folder = tempfile.mkdtemp(prefix="tieout-lines-")
+    schema = schemas._struct(("code", schemas.S), ("day", schemas.D), ("amount", schemas.GROSS))
+    # Made-up lines: a good one, one too short, one too long, one with a bad date.
+    lines = ["code,day,amount", "A,2026-01-05,1.50", "B,2026-01-05", "C,2026-01-05,2.00,9", "D,5 Jan,3.00"]
+    with open(f"{folder}/lines.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    for multi_line in (False, True):
+        good, bad = csv_extract_load(spark, f"{folder}/lines.csv", schema, multi_line)
+        assert [tuple(r) for r in good.collect()] == [("A", dt.date(2026, 1, 5), Decimal("1.50"))]
+        found = {r.raw_text.strip(): r.conform_errors for r in bad.collect()}
+        assert found == {lines[2]: [], lines[3]: [], lines[4]: ["day"]}
+        assert good.count() == 1 and bad.count() == 3
+
+
+def test_csv_header_in_another_order_fails(spark):
+    folder = tempfile.mkdtemp(prefix="tieout-header-")
+    with open(f"{folder}/map.csv", "w") as f:
+        f.write("target_account_id,source_account_id\nX,A\n")
+    good, _ = csv_extract_load(spark, f"{folder}/map.csv", schemas.ACCOUNT_MAP)
+    with pytest.raises(Exception, match="(?i)header"):
+        good.collect()
+
+
 def test_conform_rounds_and_flags(spark):
     raw = spark.createDataFrame(
         [("A", "2026-01-05", "2.345", "10000000000", "1.5"), ("B", "not a date", "1.00", "1", "x")],

@@ -2,14 +2,16 @@
 
 ``root`` holds one Parquet dataset per table (``source_trades.parquet`` ...).
 Jobs that write (the register, the daily summary, reloaded inputs) write to
-a store folder; when none is given they take a fresh folder under the
-session's shared checkpoint root.  Fixed run parameters follow the
+a store folder in the same layout, so a store can be the ``root`` of any job;
+when none is given they take a fresh folder under the session's shared
+checkpoint root.  Fixed run parameters follow the
 conversion plan: window January 2026, reporting dates in February 2026.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,9 @@ from tieout.operators.population import dedupe_replays as _dedupe, eligible_popu
 from tieout.plans import analytics, conversions, lifecycle, options, parallel, register, reports, signoff, tieouts
 from tieout.plans import reconcile as R
 from tieout.session import scratch_folder
-from tieout.sources.tables import Tables
+from tieout.sources import store as tables
+from tieout.sources.csv_extract import csv_extract_load
+from tieout.sources.tables import Tables, conform
 
 AGING_DATE = dt.date(2026, 2, 16)
 SUMMARY_DATE = dt.date(2026, 2, 13)
@@ -55,10 +59,10 @@ def reconcile_breaks(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_trades(spark: SparkSession, root: str, store: str | None = None,
                      run_ts: dt.datetime | None = None) -> DataFrame:
-    """Standard run; replaces ``store/recon_breaks`` and returns it as stored."""
+    """Standard run; replaces ``store/recon_breaks.parquet`` and returns it as stored."""
     store = store or scratch_folder(spark, "store")
     work = scratch_folder(spark, "run")
-    return register.replace_register(spark, reconcile_breaks(spark, root), f"{store}/recon_breaks",
+    return register.replace_register(spark, reconcile_breaks(spark, root), f"{store}/recon_breaks.parquet",
                                      run_ts or _run_ts(), work)
 
 
@@ -164,39 +168,27 @@ def match_by_key(spark, root):
 
 def reconcile_trades_compact(spark: SparkSession, root: str, store: str,
                              run_ts: dt.datetime | None = None) -> DataFrame:
-    """Compact-profile run appended to ``store/recon_breaks``; returns the new rows."""
+    """Compact-profile run appended to ``store/recon_breaks.parquet``; returns the new rows."""
     _, s, t, a, m = _core(spark, root)
     breaks = R.reconcile(s, t, a, m, COMPACT)
-    return register.append_register(spark, breaks, f"{store}/recon_breaks", run_ts or _run_ts(),
+    return register.append_register(spark, breaks, f"{store}/recon_breaks.parquet", run_ts or _run_ts(),
                                     scratch_folder(spark, "compact"))
 
 
 def register_merge(spark: SparkSession, root: str, store: str, run_ts: dt.datetime = MERGE_RUN_TS) -> DataFrame:
-    """Merge a fresh standard run into ``store/recon_breaks`` and write it back.
+    """Merge a fresh standard run into ``store/recon_breaks.parquet`` and store the result.
 
-    The merged table is staged under the store and only then copied over the
-    register.  A restart finds the stage that was not applied yet and finishes
-    the copy; once applied, a stage is never used again.
+    The merged register is published as a whole.  A run that stops earlier
+    leaves the register as it was, and running it again gives the same result,
+    as does merging the same breaks twice.
     """
-    from tieout.sources import store as fs
-    reg_path = f"{store}/recon_breaks"
-    turn = 0
-    while fs.exists(spark, f"{store}/_merge-{run_ts:%Y%m%dT%H%M%S}-{turn}/applied"):
-        turn += 1
-    stage = f"{store}/_merge-{run_ts:%Y%m%dT%H%M%S}-{turn}"
-    if not fs.committed(spark, f"{stage}/merged"):
-        _, s, t, a, m = _core(spark, root)
-        stored = register.read_register(spark, reg_path)
-        fresh = R.reconcile(s, t, a, m, STANDARD)
-        fresh.write.mode("overwrite").parquet(f"{stage}/fresh")
-        start = register.max_break_id(stored)
-        joined = register.merge_register(stored, spark.read.parquet(f"{stage}/fresh"), run_ts, start)
-        joined.write.mode("overwrite").parquet(f"{stage}/joined")
-        merged = register.finish_merge(spark.read.parquet(f"{stage}/joined"), run_ts, start, stage)
-        merged.write.mode("overwrite").parquet(f"{stage}/merged")
-    spark.read.parquet(f"{stage}/merged").write.mode("overwrite").parquet(reg_path)
-    fs.write_marker(spark, f"{stage}/applied")
-    return register.read_register(spark, reg_path)
+    path, work = f"{store}/recon_breaks.parquet", scratch_folder(spark, "merge")
+    stored = register.read_register(spark, path)
+    start = register.max_break_id(stored)
+    joined = register.merge_register(stored, reconcile_breaks(spark, root), run_ts, start)
+    joined = register.write_and_read(spark, joined, work, "joined")
+    tables.publish(spark, register.finish_merge(joined, run_ts, start, work), path)
+    return register.read_register(spark, path)
 
 
 # ---- register reports ---------------------------------------------------------
@@ -230,16 +222,21 @@ def break_summary_ranked(spark, root):
     return reports.break_summary_ranked(t.recon_breaks, t.break_taxonomy)
 
 
-def daily_summary_upsert(spark: SparkSession, root: str, store: str, as_of: dt.date = SUMMARY_DATE) -> DataFrame:
-    """Upsert today's counts into ``store/recon_daily_summary``; returns the table."""
+def daily_summary_upsert(spark: SparkSession, root: str, store: str, as_of: dt.date = SUMMARY_DATE,
+                         replace_day: bool = False) -> DataFrame:
+    """Upsert today's counts into ``store/recon_daily_summary.parquet``; returns the table.
+
+    Rows of the day whose code has no breaks any more stay as they are, or go
+    with ``replace_day``.  The first run creates the table.
+    """
     t = _t(spark, root)
-    path = f"{store}/recon_daily_summary"
-    existing = spark.read.parquet(path)
+    path = f"{store}/recon_daily_summary.parquet"
+    found = tables.exists(spark, path)
+    existing = spark.read.parquet(path) if found else spark.createDataFrame([], schemas.RECON_DAILY_SUMMARY)
     fresh = reports.daily_summary(t.recon_breaks, t.break_taxonomy, as_of)
     today = existing.where(F.col("as_of_date") == F.lit(as_of)).dropDuplicates(["as_of_date", "break_code"])
-    merged = reports.upsert_daily_summary(today, fresh)
+    merged = reports.upsert_daily_summary(today, fresh, replace_day)
     reports.write_daily_summary(spark, merged, path, [as_of], scratch_folder(spark, "summary"))
-    from tieout.sources.tables import conform
     return conform(spark.read.parquet(path), schemas.RECON_DAILY_SUMMARY)
 
 
@@ -308,33 +305,64 @@ RELOAD_REQUIRED = {
 }
 
 
-def reload_inputs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def _violations(name: str, rows: DataFrame) -> DataFrame:
+    """One row: rows of the table, key values repeated or NULL, rows with a NULL in a required column."""
+    key = schemas.KEYS[name]
+    kv = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.count_if(F.col(key).isNull() | (F.col("n") > 1)).alias("key_violations"))
+    null_any = F.lit(False)
+    for c in RELOAD_REQUIRED[name]:
+        null_any = null_any | F.col(c).isNull()
+    counts = rows.agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if(null_any).alias("null_violations"))
+    return signoff.one_row_join(counts, kv).select(
+        F.lit(name).alias("table_name"), F.col("rows_loaded").cast("long"),
+        F.col("key_violations").cast("long"), F.col("null_violations").cast("long"))
+
+
+def _load(spark: SparkSession, inputs: dict[str, DataFrame], store: str, strict: bool) -> DataFrame:
+    if strict:
+        report = reduce(DataFrame.unionByName, [_violations(n, df) for n, df in inputs.items()])
+        bad = report.where("key_violations > 0 OR null_violations > 0").collect()
+        if bad:
+            raise ValueError("inputs refused, nothing replaced: " + "; ".join(
+                f"{r.table_name} has {r.key_violations} bad keys and {r.null_violations} rows with missing values"
+                for r in bad))
+    stored = {n: tables.publish(spark, df, f"{store}/{n}.parquet") for n, df in inputs.items()}
+    tables.publish(spark, spark.createDataFrame([], schemas.RECON_BREAKS), f"{store}/recon_breaks.parquet")
+    return reduce(DataFrame.unionByName, [_violations(n, df) for n, df in stored.items()])
+
+
+def reload_inputs(spark: SparkSession, root: str, store: str | None = None, strict: bool = False) -> DataFrame:
     """Replace the stored inputs with typed copies, empty the register, report.
 
     One row per table: rows loaded, key values repeated or NULL, and rows
     with a NULL in a required column.  Reloading the same inputs gives the
-    same stored tables.
+    same stored tables.  With ``strict``, inputs with any violation are
+    refused before a stored table is replaced.
     """
-    store = store or scratch_folder(spark, "store")
-    t = _t(spark, root)
-    out = None
+    return _load(spark, _loaded(spark, root), store or scratch_folder(spark, "store"), strict)
+
+
+def reload_extracts(spark: SparkSession, root: str, store: str, strict: bool = True,
+                    multi_line: bool = False) -> DataFrame:
+    """``reload_inputs`` from delimited text: ``root/source_trades.csv`` and so on.
+
+    Adds ``rows_rejected``: lines that do not fit the declared columns and
+    types.  They go to ``store/<table>_rejected.parquet`` with their text; with
+    ``strict`` any such line refuses the load before a stored table is replaced.
+    """
+    inputs, rejected = {}, []
     for name in LOADED:
-        df = t.get(name)
-        df.write.mode("overwrite").parquet(f"{store}/{name}")
-        stored = spark.read.parquet(f"{store}/{name}")
-        key = schemas.KEYS[name]
-        kv = stored.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.count_if(F.col(key).isNull() | (F.col("n") > 1)).alias("key_violations"))
-        null_any = F.lit(False)
-        for c in RELOAD_REQUIRED[name]:
-            null_any = null_any | F.col(c).isNull()
-        rows = stored.agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if(null_any).alias("null_violations"))
-        row = signoff.one_row_join(rows, kv).select(
-            F.lit(name).alias("table_name"), F.col("rows_loaded").cast("long"),
-            F.col("key_violations").cast("long"), F.col("null_violations").cast("long"))
-        out = row if out is None else out.unionByName(row)
-    spark.createDataFrame([], schemas.RECON_BREAKS).write.mode("overwrite").parquet(f"{store}/recon_breaks")
-    return out
+        inputs[name], bad = csv_extract_load(spark, f"{root}/{name}.csv", schemas.DECLARED[name], multi_line)
+        bad = tables.publish(spark, bad, f"{store}/{name}_rejected.parquet")
+        rejected.append(bad.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_rejected")))
+    rejected = reduce(DataFrame.unionByName, rejected)
+    if strict:
+        bad = rejected.where("rows_rejected > 0").collect()
+        if bad:
+            raise ValueError("inputs refused, nothing replaced: " + "; ".join(
+                f"{r.rows_rejected} lines of {r.table_name} do not fit its columns" for r in bad))
+    return _load(spark, inputs, store, strict).join(rejected, "table_name")
 
 
 # ---- options ----------------------------------------------------------------

@@ -1,9 +1,8 @@
 """The exception register: ids, stamping, replace/append sinks, merges.
 
-Writes go through a staging folder first.  Ids are then assigned from the
-staged files, whose partitioning is fixed, so a lost executor recomputes the
-same ids; and the register itself is only ever replaced by a complete table.
-Readers refuse a register whose last write did not commit.
+Breaks are written to a work folder first and numbered by their place in those
+files, so a lost executor recomputes the same ids.  The register is published
+as a whole: until a write is complete, readers see the register before it.
 """
 
 from __future__ import annotations
@@ -56,23 +55,20 @@ def stamp(breaks: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def read_register(spark: SparkSession, path: str) -> DataFrame:
-    if not store.committed(spark, path):
-        raise RuntimeError(f"register at {path} has no committed write; the last run did not finish")
-    return conform(spark.read.parquet(path), schemas.RECON_BREAKS)
+    return conform(store.read(spark, path), schemas.RECON_BREAKS)
 
 
-def _stage(spark: SparkSession, df: DataFrame, work: str, name: str) -> DataFrame:
+def write_and_read(spark: SparkSession, df: DataFrame, work: str, name: str) -> DataFrame:
     path = f"{work}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def replace_register(spark: SparkSession, breaks: DataFrame, register_path: str,
                      run_ts: dt.datetime, work: str) -> DataFrame:
     """Replace the register with this run's breaks, ids from 1, also when empty."""
-    staged = _stage(spark, breaks, work, "breaks")
-    reg = stamp(assign_ids(staged, 0), run_ts)
-    reg.write.mode("overwrite").parquet(register_path)
+    staged = write_and_read(spark, breaks, work, "breaks")
+    store.publish(spark, stamp(assign_ids(staged, 0), run_ts), register_path)
     return read_register(spark, register_path)
 
 
@@ -89,10 +85,8 @@ def append_register(spark: SparkSession, breaks: DataFrame, register_path: str,
     Earlier rows are never rewritten and nothing is de-duplicated against them.
     """
     start = max_break_id(read_register(spark, register_path))
-    staged = _stage(spark, breaks, work, "breaks")
-    new = _stage(spark, stamp(assign_ids(staged, start), run_ts), work, "appended")
-    new.write.mode("append").parquet(register_path)
-    return new
+    staged = write_and_read(spark, breaks, work, "breaks")
+    return store.publish(spark, stamp(assign_ids(staged, start), run_ts), register_path, append=True)
 
 
 def latest_rows(register: DataFrame) -> DataFrame:
@@ -169,7 +163,7 @@ def finish_merge(joined: DataFrame, run_ts: dt.datetime, start: int, work: str)
     New identities are written to a folder of their own under ``work`` first.
     """
     old = joined.where(F.col("_r").isNotNull())
-    new = _stage(joined.sparkSession, joined.where(F.col("_r").isNull()), work, "new")
+    new = write_and_read(joined.sparkSession, joined.where(F.col("_r").isNull()), work, "new")
     old_rows = old.select(
         F.col("_r.break_id").alias("break_id"), "break_code", F.col("_r.object_type").alias("object_type"),
         "source_trade_id", "target_trade_id", F.col("_first").alias("detected_at"),

@@ -26,8 +26,8 @@ def _conform_col(name: str, dtype: T.DataType):
     return typed.alias(name), F.when(bad, F.lit(name))
 
 
-def conform_types(raw: DataFrame, schema: T.StructType) -> DataFrame:
-    """Typed columns of ``schema`` plus ``conform_errors``: columns that failed.
+def conform_types(raw: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
+    """Typed columns of ``schema``, those to ``keep`` as they are, and ``conform_errors``: columns that failed.
 
     Text columns pass through unchanged; only non-NULL inputs that do not
     convert are errors, so a NULL stays a NULL.
@@ -41,7 +41,7 @@ def conform_types(raw: DataFrame, schema: T.StructType) -> DataFrame:
         typed.append(c)
         errs.append(e)
     errors = F.filter(F.array(*errs), lambda x: x.isNotNull()) if errs else F.array().cast("array<string>")
-    return raw.select(*typed, errors.alias("conform_errors"))
+    return raw.select(*typed, *(keep or []), errors.alias("conform_errors"))
 
 
 def conform_rejects(conformed: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Conventions: a header row, NULL written as ``\\N``, the empty string as a
 quoted empty field, decimals at their declared scale, dates yyyy-MM-dd and
-timestamps to the microsecond.  Loading never infers types; rows that fail
-to convert are returned apart with the failing column names.
+timestamps to the microsecond.  Loading never infers types; lines that do not
+fit the declared columns and types are returned apart with their text.
 """
 
 from __future__ import annotations
@@ -23,25 +23,39 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "encoding": "UTF-8",
 }
+CSV_TEXT = {k: CSV_OPTIONS[k] for k in ("nullValue", "quote", "escape")}
+MALFORMED = "_malformed"
 
 
-def csv_extract_load(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Load an extract with ``schema``; returns (typed rows, rows that failed).
+def csv_extract_load(spark: SparkSession, path: str, schema: T.StructType,
+                     multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Load an extract with ``schema``; returns (typed rows, lines that failed).
 
-    Fields are read as text under the declared column names (no inference)
-    and then conformed to the declared types; a row with any value that does
-    not convert goes to the second frame with its raw text and the failing
-    column names, instead of being dropped or silently nulled.
+    Fields are read as text under the declared column names (no inference) and
+    then conformed to the declared types.  A line with too few or too many
+    fields, or with a value that does not convert, goes to the second frame:
+    ``raw_text`` is the line, ``conform_errors`` the failing columns (none when
+    the number of fields is wrong).  A header that names other columns, or the
+    same in another order, fails the load when the file is read.
+
+    ``multi_line`` accepts line breaks inside quoted fields; each file is then
+    read by one task, so use it only for extracts that have them.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").schema(text_schema).csv(path)
-    typed = conform_types(raw, schema)
-    good = typed.where(F.size("conform_errors") == 0).drop("conform_errors")
-    bad = typed.where(F.size("conform_errors") > 0)
-    return good, bad
+    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    # Without pruning, Spark parses all fields of a line and notices a wrong number of them in every query.
+    raw = (
+        spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("enforceSchema", "false")
+        .option("columnPruning", "false")
+        .option("multiLine", str(multi_line).lower()).option("columnNameOfCorruptRecord", MALFORMED)
+        .schema(text.add(MALFORMED, T.StringType())).csv(path)
+    )
+    line = F.coalesce(MALFORMED, F.to_csv(F.struct(*schema.names), CSV_TEXT))
+    typed = conform_types(raw.withColumn("raw_text", line), schema, keep=[MALFORMED, "raw_text"])
+    failed = F.col(MALFORMED).isNotNull() | (F.size("conform_errors") > 0)
+    errors = F.when(F.col(MALFORMED).isNull(), F.col("conform_errors")).otherwise(F.array().cast("array<string>"))
+    return typed.where(~failed).select(schema.names), typed.where(failed).select("raw_text", errors.alias("conform_errors"))
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout import schemas
+from tieout.sources import store
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -26,7 +27,8 @@ def conform(df: DataFrame, schema) -> DataFrame:
 class Tables:
     """The input tables under one root folder, read with declared types.
 
-    ``Tables(spark, root).get("source_trades")`` reads ``root/source_trades.parquet``.
+    ``Tables(spark, root).get("source_trades")`` reads ``root/source_trades.parquet``,
+    which may be a plain Parquet table or one that a job published there.
     Tables without a declared schema (shared tables such as ``orders``) are
     read as stored.
     """
@@ -40,7 +42,7 @@ class Tables:
         return f"{self.root}/{name}{self.suffix}"
 
     def get(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        df = store.read(self.spark, self.path(name))
         schema = schemas.DECLARED.get(name)
         return conform(df, schema) if schema is not None else df
 
