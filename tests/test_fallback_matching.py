@@ -1,14 +1,17 @@
 """Fallback matching checked against brute-force versions on real tables."""
 
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tieout.plans import jobs
 from tieout.operators import fingerprint
+from tieout.plans import jobs
 from tieout.plans import reconcile as R
 from tieout.sources.tables import Tables
 
+from .builders import maps, source_df, target_df
 from .conftest import data_dir
 
 
@@ -32,12 +35,9 @@ def python_greedy(cands):
 def test_assignment_equals_sequential_greedy(spark, scale):
     norm, sw, tw = _inputs(spark, data_dir(scale))
     c = fingerprint.candidate_pairs(norm, sw, tw)
-    from pyspark.sql import functions as F
     cands = c.groupBy("source_trade_id", "target_trade_id").agg(
         F.min(F.abs(F.col("t_price") - F.col("s_price")).cast("decimal(21,10)")).alias("price_diff")).collect()
-    got = sorted(tuple(r) for r in fingerprint.greedy_assignment(
-        spark.createDataFrame(cands, "source_trade_id string, target_trade_id string, price_diff decimal(21,10)")
-    ).select("source_trade_id", "target_trade_id", "price_diff").collect())
+    got = sorted(tuple(r) for r in fingerprint.fingerprint_assignment(norm, sw, tw).collect())
     assert got == python_greedy([r.asDict() for r in cands])
     assert len({s for s, _, _ in got}) == len(got) and len({t for _, t, _ in got}) == len(got)
 
@@ -46,7 +46,6 @@ def test_greedy_prefers_closest_price_on_a_made_up_chain(spark):
     # Made-up candidates: a chain where the greedy order matters.
     rows = [("S1", "T1", "0.0001"), ("S1", "T2", "0.0000"), ("S2", "T2", "0.00005"), ("S2", "T3", "0.0001"),
             ("S3", "T3", "0.00002"), ("S3", "T1", "0.0000")]
-    from decimal import Decimal
     df = spark.createDataFrame([(a, b, Decimal(c)) for a, b, c in rows],
                                "source_trade_id string, target_trade_id string, price_diff decimal(21,10)")
     got = sorted((r[0], r[1]) for r in fingerprint.greedy_assignment(df).collect())
@@ -55,6 +54,21 @@ def test_greedy_prefers_closest_price_on_a_made_up_chain(spark):
     assert got == sorted(want)
 
 
+def test_identical_trades_pair_by_rank_without_rounds(spark, monkeypatch):
+    """1000 equal made-up trades a side, next to a small group with two target prices."""
+    left = []
+    greedy = fingerprint.greedy_assignment
+    monkeypatch.setattr(fingerprint, "greedy_assignment", lambda c: left.append(c.count()) or greedy(c))
+    s = source_df(spark, [dict(source_trade_id=f"S{i:04}") for i in range(1000)]
+                  + [dict(source_trade_id=f"X{i}", quantity="7") for i in range(2)])
+    t = target_df(spark, [dict(target_trade_id=f"T{i:04}") for i in range(990)]
+                  + [dict(target_trade_id=f"Y{i}", quantity="7", price=p) for i, p in enumerate(["50.0001", "50"])])
+    norm = R.looked_up_sources(s, *maps(spark))
+    got = sorted(tuple(r)[:2] for r in fingerprint.fingerprint_assignment(norm, s, t).collect())
+    assert got == [(f"S{i:04}", f"T{i:04}") for i in range(990)] + [("X0", "Y1"), ("X1", "Y0")]
+    assert left == [4]
+
+
 def union_find_groups(nodes, edges):
     parent = {n: n for n in nodes}
 

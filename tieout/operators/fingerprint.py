@@ -15,15 +15,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.components import connected_components
 from tieout.config import ReconConfig, STANDARD
 from tieout.functions.text import is_blank_id
+from tieout.operators.components import connected_components
+from tieout.operators.numbering import ranked
 
 FP_KEYS = ["trade_date", "side", "quantity", "account_id", "security_id"]
 
 
 def _bucket(price, tol: Decimal):
-    return F.floor(price / F.lit(tol)).cast("long")
+    """Any width from the tolerance up finds all pairs, so a tolerance of 0 takes a small one."""
+    return F.floor(price / F.lit(tol or STANDARD.price_tol)).cast("long")
 
 
 def _content_key(cols):
@@ -122,11 +124,57 @@ def greedy_assignment(cands: DataFrame) -> DataFrame:
     return out
 
 
+def _priced(rows: DataFrame, trade_id: str, price: str, account: str, security: str) -> DataFrame:
+    """Distinct ``(trade_id, fingerprint, price)`` of the rows that have all of them."""
+    return _cut(rows.select(
+        trade_id, "trade_date", "side", "quantity", F.col(account).alias("account_id"),
+        F.col(security).alias("security_id"), F.col("price").alias(price)).dropna().distinct())
+
+
+def _price_pairs(s: DataFrame, t: DataFrame, tol: Decimal) -> DataFrame:
+    """``(fingerprint, s_price, t_price)`` within tolerance, once however many trades share them."""
+    b = _bucket(F.col("t_price"), tol)
+    left = s.select(*FP_KEYS, "s_price").distinct().withColumn("_b", _bucket(F.col("s_price"), tol))
+    right = t.select(*FP_KEYS, "t_price").distinct().withColumn("_b", F.explode(F.array(b - 1, b, b + 1)))
+    return left.join(right, [*FP_KEYS, "_b"]).drop("_b").where(F.abs(F.col("t_price") - F.col("s_price")) <= F.lit(tol))
+
+
+def _standing_alone(pairs: DataFrame, s: DataFrame, t: DataFrame) -> DataFrame:
+    """Price pairs whose trades have no candidate outside the pair."""
+    alone = pairs
+    for rows, trade_id, price in ((s, "source_trade_id", "s_price"), (t, "target_trade_id", "t_price")):
+        key = [*FP_KEYS, price]
+        several = pairs.groupBy(*key).count().where("count > 1").select(*key)
+        repeated = rows.groupBy(trade_id).count().where("count > 1").select(trade_id)
+        shared = rows.join(repeated, trade_id, "left_semi").select(*key)
+        alone = alone.join(several.unionByName(shared).distinct(), key, "left_anti")
+    return alone
+
+
 def fingerprint_assignment(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:
-    c = candidate_pairs(norm, sw, tw, cfg)
-    d = F.abs(F.col("t_price") - F.col("s_price")).cast("decimal(21,10)")
-    cands = c.groupBy("source_trade_id", "target_trade_id").agg(F.min(d).alias("price_diff"))
-    return greedy_assignment(cands)
+    """One-to-one matches of unmatched trades, closest price first, then smaller ids.
+
+    Trades that agree in everything form blocks.  In a block whose trades have
+    no other candidates all prices are equally far apart, so taking the smallest
+    ids first means pairing both sides by rank: no list of pairs is built and no
+    round is needed, however many equal trades there are.  The other candidates
+    go through ``greedy_assignment``.
+    """
+    s = _priced(unmatched_sources(norm, tw), "source_trade_id", "s_price", "exp_account_id", "exp_security_id")
+    t = _priced(unmatched_targets(sw, tw), "target_trade_id", "t_price", "account_id", "security_id")
+    pairs = _cut(_price_pairs(s, t, cfg.price_tol))
+    alone = _cut(_standing_alone(pairs, s, t))
+    block = [*FP_KEYS, "s_price", "t_price"]
+    diff = F.abs(F.col("t_price") - F.col("s_price")).cast("decimal(21,10)")
+
+    def side(rows, price):
+        return ranked(rows.join(alone, [*FP_KEYS, price]), block, rows.columns[0], "_rank")
+
+    by_rank = side(s, "s_price").join(side(t, "t_price"), [*block, "_rank"]).select(
+        "source_trade_id", "target_trade_id", diff.alias("price_diff"))
+    others = pairs.join(alone, block, "left_anti").join(s, [*FP_KEYS, "s_price"]).join(t, [*FP_KEYS, "t_price"])
+    cands = others.groupBy("source_trade_id", "target_trade_id").agg(F.min(diff).alias("price_diff"))
+    return by_rank.unionByName(greedy_assignment(cands))
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import has_text, norm_status
-from tieout.plans.register import number_partitions
+from tieout.operators.numbering import number_partitions
 
 # The lifecycle path, and the moves it allows (including a failed retest
 # going back to remediation).
