@@ -1,4 +1,4 @@
-"""The learned fallback matcher, measured by held-out accuracy on legacy-id pairs."""
+"""The learned fallback matcher, measured on legacy-id pairs of source trades it has not seen."""
 
 from pyspark.sql import functions as F
 
@@ -14,13 +14,15 @@ def test_held_out_accuracy(spark):
     norm = R.looked_up_sources(t.source_trades, t.account_map, t.security_map)
     tw = R.targets_in_window(t.target_trades)
     labelled = learned.training_pairs(norm, tw)
-    train, test = labelled.randomSplit([0.75, 0.25], seed=7)
+    held_out = F.crc32("s_source_trade_id") % 4 == 0
+    train, test = labelled.where(~held_out), labelled.where(held_out)
     model = learned.train_matcher(train)
     scored = model.transform(test).withColumn("p", learned.vector_to_array(F.col("probability"))[1])
-    row = scored.agg(F.avg(((F.col("p") >= 0.5).cast("double") == F.col("label")).cast("double")).alias("acc"),
-                     F.count(F.lit(1)).alias("n")).first()
-    assert row.n > 100
-    assert row.acc >= 0.9
+    right = {r.label: (r.share, r.n) for r in scored.groupBy("label").agg(
+        F.avg(((F.col("p") >= 0.5).cast("double") == F.col("label")).cast("double")).alias("share"),
+        F.count(F.lit(1)).alias("n")).collect()}
+    assert min(n for _, n in right.values()) > 100
+    assert (right[0.0][0] + right[1.0][0]) / 2 >= 0.9
 
 
 def test_scores_only_blocked_unmatched_pairs(spark):
@@ -62,9 +64,9 @@ def test_candidates_equal_brute_force_band(spark):
     norm = R.looked_up_sources(src, am, sm)
     sw, tw = R.sources_in_window(src), R.targets_in_window(tgt)
     got = sorted((r.s_source_trade_id, r.t_target_trade_id)
-                 for r in learned.candidate_pairs(norm, sw, tw).collect())
+                 for r in learned.candidate_pairs(norm, sw, tw, {"quantity": 0.05}).collect())
 
-    band = Decimal(str(learned.QTY_BAND))
+    band = Decimal("0.05")
     keyed = {r.legacy_trade_id for r in tw.collect()}
     src_ids = {r.source_trade_id for r in sw.collect()}
     srcs = {(r.source_trade_id, r.side, r.quantity) for r in norm.collect() if r.source_trade_id not in keyed}
@@ -76,3 +78,7 @@ def test_candidates_equal_brute_force_band(spark):
     )
     assert got == want
     assert ("S1", "T1") in got and ("S1", "T2") not in got and ("S2", "T4") in got and ("S3", "T5") in got
+
+    # Any one measure is enough: all prices here are equal, and a pair comes once.
+    every = [(r.s_source_trade_id, r.t_target_trade_id) for r in learned.candidate_pairs(norm, sw, tw).collect()]
+    assert sorted(every) == sorted((s, t) for s, ss, _ in srcs for t, ts, _ in tgts if ss == ts)

@@ -1,24 +1,19 @@
 """Learned fallback matcher for trades without a usable legacy id.
 
 Trades that the legacy id matched are labelled examples: each matched pair
-is a positive, and the pair of the same source with another target of its
-block (same trade date, account, security and side) is a negative.  A
-logistic regression (Spark ML, trained on the cluster) learns how much each
-economic difference weighs.  Unmatched sources are then scored against the
-blank-id and orphan targets that could be the same trade.
-
-Candidates are pairs of the same block whose quantities lie within
-``QTY_BAND`` of each other (relative to the source quantity).  The band is an
-equi-join: each quantity falls in a bucket on a logarithmic scale of step
-``1 + QTY_BAND`` and a target is offered to its own and both neighbouring
-buckets, so only pairs that can be within the band meet, and the exact band
-test runs on those.  Pairs outside the band are not candidates; their
-quantity gap alone rules them out as the same trade.  Target copies (rows
-equal in target id) and repeated source rows are joined once.
-
-Negatives come from a window over the block split by a hash of the target
-id into ``NEGATIVE_SALTS`` sub-blocks, so a hot block is numbered by many
-tasks rather than one.
+is a positive, and the same source with the target next in quantity, of the
+same security and side, is a negative.  A logistic regression (Spark ML,
+trained on the cluster) learns how much each economic difference weighs.
+Unmatched sources are then scored against the blank-id and orphan targets
+that could be the same trade.
+
+Candidates agree in trade date, account, security and side, and are close in
+at least one of quantity, gross amount and price (``BANDS``), so a trade whose
+quantity was converted wrongly is still found by its price.  Each band is an
+equi-join: a value falls in a bucket on a logarithmic scale and a target is
+offered to its own and both neighbouring buckets, so only pairs that can be
+close meet, and the exact test runs on those.  Target copies (rows equal in
+target id) and repeated source rows are joined once.
 """
 
 from __future__ import annotations
@@ -29,22 +24,21 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.config import ReconConfig, STANDARD
 from tieout.functions.text import is_blank_id
 from tieout.operators.fingerprint import unmatched_sources, unmatched_targets
 from tieout.operators.matching import prefixed
+from tieout.operators.numbering import number_partitions
 
 BLOCK = ["trade_date", "account_id", "security_id", "side"]
 FEATURES = ["qty_gap", "price_gap", "gross_gap", "settle_same", "currency_same", "trader_same", "status_same"]
 
-# Relative quantity gap up to which a pair is a candidate.
-QTY_BAND = 0.05
-# Sub-blocks per block when pairing training sources with negative targets.
-NEGATIVE_SALTS = 64
-# Bucket of a zero quantity; far from any logarithmic bucket of a decimal.
+# Relative gaps; a pair within any of them is a candidate.
+BANDS = {"quantity": 0.05, "gross_amount": 0.05, "price": 0.0001}
+# Bucket of a zero; far from any logarithmic bucket of a decimal.
 _ZERO_BUCKET = -(10 ** 9)
 
 
@@ -87,25 +81,30 @@ def _target_block(tgt: DataFrame) -> DataFrame:
     return t
 
 
-def training_pairs(norm: DataFrame, tw: DataFrame, salts: int = NEGATIVE_SALTS) -> DataFrame:
-    """Labelled pairs: legacy-id matches (1) and same-block non-matches (0).
+def training_pairs(norm: DataFrame, tw: DataFrame) -> DataFrame:
+    """Labelled pairs: legacy-id matches (1) and close non-matches (0).
 
     Targets are first reduced to one row per target id (copies are equal), so
     a copy never becomes the negative partner of its own trade.  The negative
-    of a matched target is the next target, by id, of its block and salt.
+    of a matched target is the next one by security, side and quantity.  It is
+    found by sorting and numbering, so a much traded security spreads over many
+    tasks.
     """
     keyed = tw.where(~is_blank_id(F.col("legacy_trade_id"))).dropDuplicates(["target_trade_id"])
-    t = _target_block(keyed).withColumn("_salt", F.pmod(F.xxhash64("t_target_trade_id"), F.lit(salts)))
-    blk = [F.col("b_" + c) for c in BLOCK]
-    nxt = Window.partitionBy(*blk, "_salt").orderBy("t_target_trade_id")
-    t = t.withColumn("_next", F.lead(F.struct(*[c for c in t.columns if c.startswith("t_")]), 1).over(nxt))
+    t = _target_block(keyed)
+    t_cols = [c for c in t.columns if c.startswith("t_")]
+    in_order = t.orderBy("t_security_id", "t_side", "t_quantity", "t_target_trade_id").checkpoint()
+    t = number_partitions(in_order, "_n")
+    t = t.join(t.select((F.col("_n") - 1).alias("_n"), F.struct(*t_cols).alias("_next")), "_n", "left")
     s = _blocked(norm.where(F.col("exp_account_id").isNotNull() & F.col("exp_security_id").isNotNull()))
     j = s.join(t, (F.col("s_source_trade_id") == F.col("t_legacy_trade_id"))
                & (s["b_trade_date"] == t["b_trade_date"]) & (s["b_account_id"] == t["b_account_id"])
                & (s["b_security_id"] == t["b_security_id"]) & (s["b_side"] == t["b_side"]))
     s_cols = [c for c in s.columns if c.startswith("s_") or c.startswith("exp_")]
-    pos = j.select(*s_cols, *[c for c in t.columns if c.startswith("t_")], F.lit(1.0).alias("label"))
-    neg = j.where(F.col("_next").isNotNull()).select(*s_cols, "_next.*", F.lit(0.0).alias("label"))
+    pos = j.select(*s_cols, *t_cols, F.lit(1.0).alias("label"))
+    other = ((F.col("_next.t_security_id") == F.col("t_security_id")) & (F.col("_next.t_side") == F.col("t_side"))
+             & (F.col("_next.t_legacy_trade_id") != F.col("t_legacy_trade_id")))
+    neg = j.where(other).select(*s_cols, "_next.*", F.lit(0.0).alias("label"))
     return pair_features(pos.unionByName(neg))
 
 
@@ -115,27 +114,39 @@ def train_matcher(labelled: DataFrame, max_iter: int = 50) -> PipelineModel:
     return Pipeline(stages=stages).fit(labelled)
 
 
-def quantity_bucket(q: Column, band: float = QTY_BAND) -> Column:
-    """Signed logarithmic bucket of ``q``; quantities within ``band`` of each
+def log_bucket(v: Column, band: float) -> Column:
+    """Logarithmic bucket of the size of ``v``; values within ``band`` of each
     other fall in the same or neighbouring buckets."""
-    mag = F.floor(F.log(F.abs(q.cast("double"))) / F.lit(math.log1p(band))).cast("long")
-    return F.when(q == 0, F.lit(_ZERO_BUCKET)).otherwise(F.signum(q.cast("double")).cast("long") * mag)
+    mag = F.floor(F.log(F.abs(v.cast("double"))) / F.lit(math.log1p(band))).cast("long")
+    return F.when(v == 0, F.lit(_ZERO_BUCKET)).otherwise(mag)
 
 
-def candidate_pairs(norm: DataFrame, sw: DataFrame, tw: DataFrame, band: float = QTY_BAND) -> DataFrame:
+def _close(measure: str, band: float) -> Column:
+    """Same sign and within ``band`` relative to the source; false when either value is missing."""
+    s, t = F.col("s_" + measure), F.col("t_" + measure)
+    same_sign = F.signum(s.cast("double")) == F.signum(t.cast("double"))
+    return F.coalesce((_rel_gap(s, t) <= F.lit(band)) & same_sign, F.lit(False))
+
+
+def candidate_pairs(norm: DataFrame, sw: DataFrame, tw: DataFrame, bands: dict[str, float] | None = None) -> DataFrame:
     """Unmatched mapped sources against blank-id or orphan targets of their
-    block whose quantity is within ``band`` of the source quantity."""
+    block that are close in at least one of the measures in ``bands``."""
+    bands = bands or BANDS
     s = _blocked(unmatched_sources(norm, tw).distinct())
-    s = s.withColumn("b_qty", quantity_bucket(F.col("s_quantity"), band))
     t = _target_block(unmatched_targets(sw, tw).dropDuplicates(["target_trade_id"]))
-    b = quantity_bucket(F.col("t_quantity"), band)
-    offers = F.when(F.col("t_quantity") == 0, F.array(b)).otherwise(F.array(b - 1, b, b + 1))
-    t = t.withColumn("b_qty", F.explode(offers))
-    keys = ["b_" + c for c in BLOCK] + ["b_qty"]
-    j = s.join(t, keys).drop(*keys)
-    near = _rel_gap(F.col("s_quantity"), F.col("t_quantity")) <= F.lit(band)
-    same_sign = F.signum(F.col("s_quantity").cast("double")) == F.signum(F.col("t_quantity").cast("double"))
-    return pair_features(j.where(near & same_sign))
+
+    def places(side: str, reach: int) -> Column:
+        return F.explode(F.flatten(F.array(*[
+            F.array(*[F.struct(F.lit(m).alias("measure"), (log_bucket(F.col(side + m), band) + d).alias("bucket"))
+                      for d in range(-reach, reach + 1)]) for m, band in bands.items()])))
+
+    s = s.select("*", places("s_", 0).alias("_at")).select("*", "_at.*").drop("_at")
+    t = t.select("*", places("t_", 1).alias("_at")).select("*", "_at.*").drop("_at")
+    keys = ["b_" + c for c in BLOCK] + ["measure", "bucket"]
+    # A pair that is close in several measures meets once for each; the first one keeps it.
+    first = F.coalesce(*[F.when(_close(m, band), F.lit(m)) for m, band in bands.items()])
+    j = s.join(t, keys).where(F.col("measure") == first).drop(*keys)
+    return pair_features(j)
 
 
 def score(model: PipelineModel, pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
