@@ -165,12 +165,13 @@ def signoff_gate(src, tgt, account_map, security_map, taxonomy, register, waiver
     Thresholds are parameters.  PASS_WITH_EXCEPTIONS means a test passes only
     through approved exclusions or waivers.
     """
-    comp = completeness_metrics(src, tgt, cfg).select("source_missing")
-    missing = R.missing_in_target(
-        R.looked_up_sources(src, account_map, security_map, cfg), R.targets_in_window(tgt, cfg)
-    ).select("source_trade_id").distinct()
-    approved = exclusions.where(F.col("approved_by").isNotNull()).select("source_trade_id").distinct()
-    unexplained = missing.join(approved, "source_trade_id", "left_anti").agg(F.count(F.lit(1)).alias("_unexpl"))
+    carried = window_filter(tgt, cfg).where(~is_blank_id(F.col("legacy_trade_id"))).select(
+        F.col("legacy_trade_id").alias("source_trade_id")).distinct()
+    missing = window_filter(src, cfg).select("source_trade_id").distinct().join(carried, "source_trade_id", "left_anti")
+    approved = exclusions.where(F.col("approved_by").isNotNull()).select(
+        "source_trade_id", F.lit(True).alias("_approved")).distinct()
+    comp = missing.join(approved, "source_trade_id", "left").agg(
+        F.count(F.lit(1)).alias("source_missing"), F.count_if(F.col("_approved").isNull()).alias("_unexpl"))
     completeness = F.when(F.col("source_missing") == 0, "PASS").when(F.col("_unexpl") == 0, "PASS_WITH_EXCEPTIONS") \
         .otherwise("FAIL")
 
@@ -190,7 +191,7 @@ def signoff_gate(src, tgt, account_map, security_map, taxonomy, register, waiver
     ties = summary_register_tieout(register, taxonomy, summary, as_of).agg(
         F.coalesce(F.min(F.col("tied").cast("int")), F.lit(1)).alias("_ties")
     )
-    one = one_row_join(comp, unexplained, acc, gov, ties)
+    one = one_row_join(comp, acc, gov, ties)
     g = one.select(
         completeness.alias("completeness"), accuracy.alias("accuracy"), governance.alias("governance"),
         (F.col("_ties") == 1).alias("summary_ties"),
