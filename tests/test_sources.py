@@ -5,7 +5,6 @@ import tempfile
 from collections import Counter
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 import pytest
 
