@@ -5,7 +5,6 @@ import tempfile
 from collections import Counter
 from decimal import Decimal
 
-
 import pytest
 
 from tieout import schemas
