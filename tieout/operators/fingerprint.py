@@ -23,7 +23,7 @@ from tieout.operators.numbering import ranked
 FP_KEYS = ["trade_date", "side", "quantity", "account_id", "security_id"]
 
 
-def _bucket(price, tol: Decimal):
+def price_bucket(price, tol: Decimal):
     """Any width from the tolerance up finds all pairs, so a tolerance of 0 takes a small one."""
     return F.floor(price / F.lit(tol or STANDARD.price_tol)).cast("long")
 
@@ -57,12 +57,12 @@ def candidate_pairs(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: ReconCon
         "sk", "ms", "source_trade_id", F.col("price").alias("s_price"),
         *[F.col(c).alias("fp_" + c) for c in ("trade_date", "side", "quantity")],
         F.col("exp_account_id").alias("fp_account_id"), F.col("exp_security_id").alias("fp_security_id"),
-        _bucket(F.col("price"), cfg.price_tol).alias("fp_bucket"),
+        price_bucket(F.col("price"), cfg.price_tol).alias("fp_bucket"),
     )
     t = unmatched_targets(sw, tw).where(F.col("price").isNotNull())
     t_cols = [F.col(c) for c in t.columns]
     t = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("mt")).withColumn("tk", _content_key(t_cols))
-    b = _bucket(F.col("price"), cfg.price_tol)
+    b = price_bucket(F.col("price"), cfg.price_tol)
     t = t.select(
         "tk", "mt", "target_trade_id", F.col("price").alias("t_price"),
         *[F.col(c).alias("fp_" + c) for c in FP_KEYS],
@@ -133,8 +133,8 @@ def _priced(rows: DataFrame, trade_id: str, price: str, account: str, security:
 
 def _price_pairs(s: DataFrame, t: DataFrame, tol: Decimal) -> DataFrame:
     """``(fingerprint, s_price, t_price)`` within tolerance, once however many trades share them."""
-    b = _bucket(F.col("t_price"), tol)
-    left = s.select(*FP_KEYS, "s_price").distinct().withColumn("_b", _bucket(F.col("s_price"), tol))
+    b = price_bucket(F.col("t_price"), tol)
+    left = s.select(*FP_KEYS, "s_price").distinct().withColumn("_b", price_bucket(F.col("s_price"), tol))
     right = t.select(*FP_KEYS, "t_price").distinct().withColumn("_b", F.explode(F.array(b - 1, b, b + 1)))
     return left.join(right, [*FP_KEYS, "_b"]).drop("_b").where(F.abs(F.col("t_price") - F.col("s_price")) <= F.lit(tol))
 

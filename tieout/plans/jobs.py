@@ -21,7 +21,8 @@ from tieout.config import COMPACT, STANDARD
 from tieout.operators import checks
 from tieout.operators.matching import legacy_pairs
 from tieout.operators.population import dedupe_replays as _dedupe, eligible_population as _eligible
-from tieout.plans import analytics, conversions, lifecycle, options, parallel, register, reports, signoff, tieouts
+from tieout.plans import (analytics, conversions, episodes, exposure, lifecycle, options, parallel, register, reports,
+                          signoff, tieouts)
 from tieout.plans import reconcile as R
 from tieout.session import scratch_folder
 from tieout.sources import store as tables
@@ -617,3 +618,27 @@ def stale_conversions(spark, root):
     """Target trades converted from an outdated version of their source trade."""
     t = _t(spark, root)
     return conversions.stale_conversions(t.source_trades, t.target_trades)
+
+
+def allocation_breaks(spark, root):
+    """Allocations with a blank or unknown block, an unmapped or repeated account, or another price than their block."""
+    t = _t(spark, root)
+    return tieouts.allocation_breaks(t.get("allocations"), t.source_trades, t.account_map)
+
+
+def conversion_ledger(spark, root):
+    """What became of every source trade in the window, as evidence of completeness."""
+    t, s, tg, a, m = _core(spark, root)
+    return conversions.conversion_ledger(s, tg, a, m, t.trade_exclusions)
+
+
+def open_break_exposure(spark, root):
+    """Trade value behind unresolved breaks per severity, owner team and currency."""
+    t = _t(spark, root)
+    return exposure.open_break_exposure(t.recon_breaks, t.break_taxonomy, t.break_status_events, t.break_waivers,
+                                        t.source_trades, t.target_trades)
+
+
+def break_episodes(spark, root):
+    """How long each break lasted, and whether it came back."""
+    return episodes.break_episodes(_t(spark, root).recon_breaks)

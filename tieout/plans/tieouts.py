@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.config import ReconConfig, STANDARD
+from tieout.functions.text import is_blank_id
 from tieout.operators.population import dedupe_replays
 from tieout.operators.window import window_filter
 
@@ -210,3 +211,34 @@ def allocation_tieout(allocations: DataFrame, src: DataFrame, tol: Decimal = Dec
         F.coalesce("quantity_sum", zero).cast("decimal(38,6)").alias("allocated_quantity"), "block_quantity",
         F.coalesce("gross_sum", zero).cast("decimal(38,2)").alias("allocated_gross"), "block_gross",
         status.alias("status"))
+
+
+def allocation_breaks(allocations: DataFrame, src: DataFrame, account_map: DataFrame,
+                      cfg: ReconConfig = STANDARD) -> DataFrame:
+    """One row per allocation and rule that it breaks; ``block_trade_id`` as stored.
+
+    NO_BLOCK_ID, MISSING_BLOCK (no such source trade), MAP_MISSING_ACCT,
+    DUP_ALLOCATION (its account is allocated again within the block) and
+    MISMATCH_PRICE against the block's current version.  Repeated deliveries
+    of an allocation count once.
+    """
+    given = allocations.select("allocation_id", "block_trade_id", "account_id", "price").dropDuplicates(["allocation_id"])
+    named = given.where(F.col("block_trade_id") != "")
+    asked = named.select(F.col("block_trade_id").alias("source_trade_id")).distinct()
+    blocks = dedupe_replays(src.join(asked, "source_trade_id", "left_semi")).select(
+        F.col("source_trade_id").alias("block"), F.col("price").alias("block_price"))
+    mapped = account_map.where(F.col("target_account_id").isNotNull()).select(
+        F.col("source_account_id").alias("mapped")).distinct()
+    again = named.where(F.col("account_id").isNotNull()).groupBy(
+        F.col("block_trade_id").alias("again_block"), F.col("account_id").alias("again_account")).agg(
+        F.count("*").alias("times")).where("times > 1")
+    rows = (given.join(blocks, F.col("block_trade_id") == F.col("block"), "left")
+            .join(mapped, F.col("account_id") == F.col("mapped"), "left")
+            .join(again, (F.col("block_trade_id") == F.col("again_block"))
+                  & (F.col("account_id") == F.col("again_account")), "left"))
+    blank = is_blank_id(F.col("block_trade_id"))
+    codes = F.array(
+        F.when(blank, "NO_BLOCK_ID"), F.when(~blank & F.col("block").isNull(), "MISSING_BLOCK"),
+        F.when(F.col("mapped").isNull(), "MAP_MISSING_ACCT"), F.when(F.col("times").isNotNull(), "DUP_ALLOCATION"),
+        F.when(F.abs(F.col("price") - F.col("block_price")) > F.lit(cfg.price_tol), "MISMATCH_PRICE"))
+    return rows.select("allocation_id", F.explode(F.array_compact(codes)).alias("break_code"), "block_trade_id")
