@@ -56,13 +56,15 @@ def test_csv_lines_that_do_not_fit_are_reported_with_their_text(spark):
         assert good.count() == 1 and bad.count() == 3
 
 
-def test_csv_header_in_another_order_fails(spark):
+def test_csv_fields_follow_the_header(spark):
     folder = tempfile.mkdtemp(prefix="tieout-header-")
-    with open(f"{folder}/map.csv", "w") as f:
-        f.write("target_account_id,source_account_id\nX,A\n")
+    for name, header in (("map", "target_account_id,source_account_id"), ("other", "target,source_account_id")):
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(header + "\nX,A\n")
     good, _ = csv_extract_load(spark, f"{folder}/map.csv", schemas.ACCOUNT_MAP)
-    with pytest.raises(Exception, match="(?i)header"):
-        good.collect()
+    assert [r.asDict() for r in good.collect()] == [{"source_account_id": "A", "target_account_id": "X"}]
+    with pytest.raises(ValueError, match="header"):
+        csv_extract_load(spark, f"{folder}/other.csv", schemas.ACCOUNT_MAP)
 
 
 def test_conform_rounds_and_flags(spark):

@@ -1,6 +1,7 @@
 """One store through a whole working day: load, reconcile, report, summarise, sign off."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tieout import schemas
 from tieout.plans import jobs
 from tieout.sources.csv_extract import write_csv_extract
+from tieout.sources.store import publish, read as store_read
 from tieout.sources.tables import Tables
 
 from .builders import maps, source_df, target_df, taxonomy
@@ -64,3 +66,42 @@ def test_strict_load_refuses_bad_inputs_and_keeps_the_stored_ones(spark):
     assert {r.source_account_id for r in Tables(spark, store).account_map.collect()} == {"ACCT_A", "ACCT_B"}
     report = jobs.reload_extracts(spark, twice, store, strict=False)
     assert report.where("table_name = 'account_map'").first().key_violations == 1
+
+
+def test_only_sound_rows_are_stored(spark):
+    root, store = _extracts(spark), tempfile.mkdtemp(prefix="tieout-sound-")
+    # Made-up deliveries: a re-sent trade, a conflicting and an equal repeat of a mapping, and lines that do not fit.
+    src = source_df(spark, [dict(source_trade_id="T1"), dict(source_trade_id="T1"), dict(source_trade_id="T2", price=None),
+                            dict(source_trade_id="T1", created_ts=dt.datetime(2026, 1, 20), price="7"),
+                            dict(source_trade_id="T3", side=None)])
+    write_csv_extract(src, f"{root}/source_trades.csv")
+    with open(f"{root}/map.csv", "w") as f:
+        f.write("target_account_id,source_account_id\nX,A\nX,A\nX,B\nY,B\nX\nX,C,9\n\\N,D\n")
+    os.rename(f"{root}/account_map.csv", f"{root}/unused")
+    os.rename(f"{root}/map.csv", f"{root}/account_map.csv")
+    jobs.load_sound_rows(spark, _extracts(spark), store, strict=True)
+    with pytest.raises(ValueError, match="nothing replaced"):
+        jobs.load_sound_rows(spark, root, store, strict=True)
+    assert Tables(spark, store).source_trades.count() == 3
+    found = {(r.table_name, r.outcome): r.row_count for r in jobs.load_sound_rows(spark, root, store).collect()}
+    assert found == {
+        ("source_trades", "STORED"): 2, ("source_trades", "REPEATED_KEY"): 2, ("source_trades", "NULL_REQUIRED"): 1,
+        ("target_trades", "STORED"): 3, ("security_map", "STORED"): 2, ("account_map", "STORED"): 1,
+        ("account_map", "REPEATED_KEY"): 3, ("account_map", "FIELD_COUNT"): 2, ("account_map", "NULL_REQUIRED"): 1}
+    assert {(r.source_trade_id, r.price) for r in Tables(spark, store).source_trades.collect()} == {("T1", 7), ("T2", None)}
+    rejected = store_read(spark, f"{store}/account_map_rejected.parquet").collect()
+    assert {r.raw_text.strip() for r in rejected if r.outcome == "FIELD_COUNT"} == {"X", "X,C,9"}
+
+
+def test_a_whole_run_can_be_repeated(spark):
+    root, store = tempfile.mkdtemp(prefix="tieout-root-"), tempfile.mkdtemp(prefix="tieout-run-")
+    jobs.reload_extracts(spark, _extracts(spark), root)
+    for _ in range(2):
+        day = jobs.migration_run(spark, root, store, run_ts=RUN).collect()
+        assert [(r.as_of_date, r.break_code, r.break_count) for r in day] == [(jobs.SUMMARY_DATE, "MISMATCH_QTY", 1)]
+        assert [r.break_id for r in Tables(spark, store).recon_breaks.collect()] == [1]
+    publish(spark, target_df(spark, [dict(target_trade_id=f"A{i}", legacy_trade_id=f"T{i}") for i in (1, 2, 3)]),
+            f"{root}/target_trades.parquet")
+    assert jobs.migration_run(spark, root, store, run_ts=RUN).count() == 0
+    assert spark.table("open_breaks").count() == 0
+    assert store_read(spark, f"{store}/completeness_metrics.parquet").count() > 0

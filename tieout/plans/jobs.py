@@ -20,13 +20,14 @@ from tieout import schemas
 from tieout.config import COMPACT, STANDARD
 from tieout.operators import checks
 from tieout.operators.matching import legacy_pairs
-from tieout.operators.population import dedupe_replays as _dedupe, eligible_population as _eligible
+from tieout.operators.population import dedupe_replays as _dedupe, eligible_population as _eligible, replay_order
 from tieout.plans import (analytics, conversions, episodes, exposure, lifecycle, options, parallel, register, reports,
                           signoff, tieouts)
 from tieout.plans import reconcile as R
 from tieout.session import scratch_folder
 from tieout.sources import store as tables
-from tieout.sources.csv_extract import csv_extract_load
+from tieout.sources.csv_extract import csv_extract_load, read_lines
+from tieout.sources.sorting import sort_lines
 from tieout.sources.tables import Tables, conform
 
 AGING_DATE = dt.date(2026, 2, 16)
@@ -236,7 +237,7 @@ def daily_summary_upsert(spark: SparkSession, root: str, store: str, as_of: dt.d
     existing = spark.read.parquet(path) if found else spark.createDataFrame([], schemas.RECON_DAILY_SUMMARY)
     fresh = reports.daily_summary(t.recon_breaks, t.break_taxonomy, as_of)
     today = existing.where(F.col("as_of_date") == F.lit(as_of)).dropDuplicates(["as_of_date", "break_code"])
-    merged = reports.upsert_daily_summary(today, fresh, replace_day)
+    merged = fresh if replace_day else reports.upsert_daily_summary(today, fresh)
     reports.write_daily_summary(spark, merged, path, [as_of], scratch_folder(spark, "summary"))
     return conform(spark.read.parquet(path), schemas.RECON_DAILY_SUMMARY)
 
@@ -320,7 +321,8 @@ def _violations(name: str, rows: DataFrame) -> DataFrame:
         F.col("key_violations").cast("long"), F.col("null_violations").cast("long"))
 
 
-def _load(spark: SparkSession, inputs: dict[str, DataFrame], store: str, strict: bool) -> DataFrame:
+def _load(spark: SparkSession, inputs: dict[str, DataFrame], store: str, strict: bool,
+          keep_register: bool = False) -> DataFrame:
     if strict:
         report = reduce(DataFrame.unionByName, [_violations(n, df) for n, df in inputs.items()])
         bad = report.where("key_violations > 0 OR null_violations > 0").collect()
@@ -329,7 +331,8 @@ def _load(spark: SparkSession, inputs: dict[str, DataFrame], store: str, strict:
                 f"{r.table_name} has {r.key_violations} bad keys and {r.null_violations} rows with missing values"
                 for r in bad))
     stored = {n: tables.publish(spark, df, f"{store}/{n}.parquet") for n, df in inputs.items()}
-    tables.publish(spark, spark.createDataFrame([], schemas.RECON_BREAKS), f"{store}/recon_breaks.parquet")
+    if not keep_register:
+        tables.publish(spark, spark.createDataFrame([], schemas.RECON_BREAKS), f"{store}/recon_breaks.parquet")
     return reduce(DataFrame.unionByName, [_violations(n, df) for n, df in stored.items()])
 
 
@@ -366,6 +369,59 @@ def reload_extracts(spark: SparkSession, root: str, store: str, strict: bool = T
     return _load(spark, inputs, store, strict).join(rejected, "table_name")
 
 
+def load_sound_rows(spark: SparkSession, root: str, store: str, strict: bool = False,
+                    multi_line: bool = False) -> DataFrame:
+    """Store the sound rows of delimited trade extracts and crosswalks; count every delivered row.
+
+    Each stored table is replaced by exactly the rows counted as STORED.  The
+    others go to ``store/<table>_rejected.parquet`` with text and reason.  With
+    ``strict``, any rejected row refuses the load before a table is replaced.
+    Returns ``(table_name, outcome, row_count)``.
+    """
+    work, sorted_rows, counts = scratch_folder(spark, "load"), {}, []
+    for name in LOADED[:4]:
+        schema, key = schemas.DECLARED[name], schemas.KEYS[name]
+        lines = register.write_and_read(
+            spark, read_lines(spark, f"{root}/{name}.csv", schema, multi_line), work, name)
+        version = replay_order(schema.names, key) if name == "source_trades" else None
+        stored, rejected = sort_lines(lines, schema.names, key, RELOAD_REQUIRED[name], version)
+        rejected = tables.publish(spark, rejected, f"{store}/{name}_rejected.parquet")
+        sorted_rows[name] = stored
+        counts.append(rejected.groupBy("outcome").agg(F.sum("row_count").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "outcome", "row_count"))
+    if strict:
+        bad = reduce(DataFrame.unionByName, counts).collect()
+        if bad:
+            raise ValueError("extracts refused, nothing replaced: " + "; ".join(
+                f"{r.table_name} has {r.row_count} rows with {r.outcome}" for r in bad))
+    for name, rows in sorted_rows.items():
+        kept = tables.publish(spark, rows, f"{store}/{name}.parquet").agg(F.count("*").alias("row_count"))
+        counts.append(kept.where("row_count > 0").select(
+            F.lit(name).alias("table_name"), F.lit("STORED").alias("outcome"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def migration_run(spark: SparkSession, root: str, store: str, as_of: dt.date = SUMMARY_DATE,
+                  run_ts: dt.datetime | None = None) -> DataFrame:
+    """Load, reconcile, summarise and report on one store; returns the stored daily summary.
+
+    The register and the day's summary are replaced, so running it again on the
+    same inputs gives the same breaks and figures.  The register before it
+    stays readable until the new one is complete.  The views ``open_breaks``
+    and ``break_summary`` then show the new register, and the sign-off figures
+    are stored as ``store/<figure>.parquet``.
+    """
+    _load(spark, _loaded(spark, root), store, strict=False, keep_register=True)
+    reconcile_trades(spark, store, store, run_ts)
+    summary = daily_summary_upsert(spark, store, store, as_of, replace_day=True)
+    publish_views(spark, store)
+    figures = {"mapping_coverage": mapping_coverage, "completeness_metrics": completeness_metrics,
+               "accuracy_metrics": accuracy_metrics, "exception_status": exception_status}
+    for name, job in figures.items():
+        tables.publish(spark, job(spark, store), f"{store}/{name}.parquet")
+    return summary
+
+
 # ---- options ----------------------------------------------------------------
 
 def reconcile_with_options(spark, root):

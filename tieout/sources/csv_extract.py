@@ -29,33 +29,46 @@ CSV_TEXT = {k: CSV_OPTIONS[k] for k in ("nullValue", "quote", "escape")}
 MALFORMED = "_malformed"
 
 
-def csv_extract_load(spark: SparkSession, path: str, schema: T.StructType,
-                     multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Load an extract with ``schema``; returns (typed rows, lines that failed).
+def read_lines(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """Every line of an extract: typed columns of ``schema``, then ``raw_text``, ``wrong_fields``, ``conform_errors``.
 
-    Fields are read as text under the declared column names (no inference) and
-    then conformed to the declared types.  A line with too few or too many
-    fields, or with a value that does not convert, goes to the second frame:
-    ``raw_text`` is the line, ``conform_errors`` the failing columns (none when
-    the number of fields is wrong).  A header that names other columns, or the
-    same in another order, fails the load when the file is read.
+    Fields are read as text under the header's names, in whatever order it has
+    them, and then conformed to the declared types (no inference).
+    ``wrong_fields`` marks a line with too few or too many fields, and
+    ``conform_errors`` lists columns whose value does not convert.  A header
+    that lacks a column or names another one fails the load.
 
     ``multi_line`` accepts line breaks inside quoted fields; each file is then
     read by one task, so use it only for extracts that have them.
     """
-    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    header = reader.csv(path).columns
+    if sorted(header) != sorted(schema.names):
+        raise ValueError(f"header of {path} has the columns {header}, not {schema.names}")
+    text = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
     # Without pruning, Spark parses all fields of a line and notices a wrong number of them in every query.
     raw = (
-        spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("enforceSchema", "false")
-        .option("columnPruning", "false")
-        .option("multiLine", str(multi_line).lower()).option("columnNameOfCorruptRecord", MALFORMED)
-        .schema(text.add(MALFORMED, T.StringType())).csv(path)
+        reader.option("mode", "PERMISSIVE").option("enforceSchema", "false").option("columnPruning", "false")
+        .option("columnNameOfCorruptRecord", MALFORMED).schema(text.add(MALFORMED, T.StringType())).csv(path)
     )
-    line = F.coalesce(MALFORMED, F.to_csv(F.struct(*schema.names), CSV_TEXT))
-    typed = conform_types(raw.withColumn("raw_text", line), schema, keep=[MALFORMED, "raw_text"])
-    failed = F.col(MALFORMED).isNotNull() | (F.size("conform_errors") > 0)
-    errors = F.when(F.col(MALFORMED).isNull(), F.col("conform_errors")).otherwise(F.array().cast("array<string>"))
-    return typed.where(~failed).select(schema.names), typed.where(failed).select("raw_text", errors.alias("conform_errors"))
+    line = F.coalesce(MALFORMED, F.to_csv(F.struct(*header), CSV_TEXT))
+    return conform_types(raw.withColumn("raw_text", line).withColumn("wrong_fields", F.col(MALFORMED).isNotNull()),
+                         schema, keep=["raw_text", "wrong_fields"])
+
+
+def csv_extract_load(spark: SparkSession, path: str, schema: T.StructType,
+                     multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Load an extract with ``schema``; returns (typed rows, lines that failed).
+
+    A line with too few or too many fields, or with a value that does not
+    convert, goes to the second frame: ``raw_text`` is the line,
+    ``conform_errors`` the failing columns (none when the number of fields is
+    wrong).
+    """
+    lines = read_lines(spark, path, schema, multi_line)
+    failed = F.col("wrong_fields") | (F.size("conform_errors") > 0)
+    errors = F.when(F.col("wrong_fields"), F.array().cast("array<string>")).otherwise(F.col("conform_errors"))
+    return lines.where(~failed).select(schema.names), lines.where(failed).select("raw_text", errors.alias("conform_errors"))
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
