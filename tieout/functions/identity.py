@@ -1,29 +1,3 @@
-"""Identity of a break across runs: its code and both trade ids."""
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Identity of a break across runs: its code and both trade ids, two NULLs being equal."""
 
 IDENTITY = ["break_code", "source_trade_id", "target_trade_id"]
-
-
-def break_key(code: Column = None, src: Column = None, tgt: Column = None) -> Column:
-    """Stable hash of (code, source id, target id), NULL-position aware.
-
-    A JSON array keeps the position of a NULL, unlike hashing the columns
-    directly, so (X, NULL) and (NULL, X) get different keys.
-    """
-    code = F.col("break_code") if code is None else code
-    src = F.col("source_trade_id") if src is None else src
-    tgt = F.col("target_trade_id") if tgt is None else tgt
-    return F.sha2(F.to_json(F.array(code, src, tgt)), 256)
-
-
-def same_identity(left: str, right: str) -> Column:
-    """Join condition on the break identity with two NULLs equal."""
-    return (
-        (F.col(f"{left}.break_code") == F.col(f"{right}.break_code"))
-        & F.col(f"{left}.source_trade_id").eqNullSafe(F.col(f"{right}.source_trade_id"))
-        & F.col(f"{left}.target_trade_id").eqNullSafe(F.col(f"{right}.target_trade_id"))
-    )

@@ -162,10 +162,12 @@ def normalize_ids(spark, root):
 
 
 def match_by_key(spark, root):
+    """In-window pairs whose legacy id is exactly the source id; '' is compared like any other text."""
     t = _t(spark, root)
-    pairs = legacy_pairs(R.sources_in_window(t.source_trades), R.targets_in_window(t.target_trades))
-    return pairs.select(F.col("s_source_trade_id").alias("source_trade_id"),
-                        F.col("t_target_trade_id").alias("target_trade_id"))
+    targets = R.targets_in_window(t.target_trades).select("target_trade_id", "legacy_trade_id")
+    return (R.sources_in_window(t.source_trades).select("source_trade_id")
+            .join(targets, F.col("source_trade_id") == F.col("legacy_trade_id"))
+            .select("source_trade_id", "target_trade_id"))
 
 
 def reconcile_trades_compact(spark: SparkSession, root: str, store: str,

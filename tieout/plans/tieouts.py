@@ -80,11 +80,12 @@ class TieSpec:
 
     ``left_key``/``right_key`` name the matching key columns.  ``left_rollup``
     and ``right_rollup`` map output measure names to aggregate expressions,
-    applied per key before matching (rows without a roll-up are compared
-    one-to-one).  ``rules`` is an ordered list of (code, predicate) over the
-    matched row, whose measures are prefixed ``l_`` and ``r_``; the first true
-    rule is the row's status.  ``left_map`` translates left keys through a
-    crosswalk (left key column -> (map frame, source col, target col)).
+    applied per key before matching; without a roll-up the other columns are
+    the measures, and a key must be on one row.  ``rules`` is an ordered list
+    of (code, predicate) over the matched row, whose measures are prefixed
+    ``l_`` and ``r_``; the first true rule is the row's status.  ``left_map``
+    translates left keys through a crosswalk (left key column -> (map frame,
+    source col, target col)).
     """
 
     left_key: Sequence[str]
@@ -99,34 +100,51 @@ class TieSpec:
     right_only_status: str = "MISSING_LEFT"
 
 
+def _blank(df: DataFrame, keys: Sequence[str]) -> Column:
+    """True when a key column is NULL, or '' in a text column."""
+    found = F.lit(False)
+    for k in keys:
+        found = found | (is_blank_id(F.col(k)) if df.schema[k].dataType.typeName() == "string" else F.col(k).isNull())
+    return found
+
+
+def _per_key(df: DataFrame, keys: Sequence[str], names: Sequence[str], rollup: dict[str, Column],
+             prefix: str) -> DataFrame:
+    """One row per key and ``_gap`` with its measures; ``_<prefix>`` counts its rows, 1 after a roll-up."""
+    n = F.count(F.lit(1))
+    single = {c: F.when(n == 1, F.first(c)) for c in df.columns if c not in keys and c != "_gap"}
+    measures = [e.alias(prefix + name) for name, e in (rollup or single).items()]
+    rows = F.max(F.lit(1)) if rollup else n
+    return df.groupBy(*[F.col(k).alias(name) for k, name in zip(keys, names, strict=True)], "_gap").agg(
+        *measures, rows.alias("_" + prefix))
+
+
 def reconcile_tables(left: DataFrame, right: DataFrame, spec: TieSpec) -> DataFrame:
     """Roll up, map, match on keys (full outer) and classify each key.
 
     Output: the key columns, every measure as ``l_*`` and ``r_*``, and
-    ``status``: the side a key is missing from, the first failed rule, or the
-    matched status.
+    ``status``, the first that holds: BLANK_LEFT_KEY or BLANK_RIGHT_KEY;
+    UNMAPPED, a left key without a target in its crosswalk, given as it was;
+    the side a key is missing from; DUPLICATE_KEY, several rows on a side
+    without a roll-up, whose measures are NULL; the first failed rule; or the
+    matched status.  Keys with a gap match nothing.
     """
     names = list(spec.key_names or spec.left_key)
+    left = left.withColumn("_gap", F.when(_blank(left, spec.left_key), "BLANK_LEFT_KEY").otherwise(""))
+    right = right.withColumn("_gap", F.when(_blank(right, spec.right_key), "BLANK_RIGHT_KEY").otherwise(""))
     for col, (m, src, tgt) in spec.left_map.items():
         mm = m.where(F.col(tgt).isNotNull()).select(F.col(src).alias("_mk"), F.col(tgt).alias("_mt"))
-        left = left.join(mm, left[col] == mm["_mk"], "left").withColumn(col, F.col("_mt")).drop("_mk", "_mt")
-    lk = [F.col(k).alias(n) for k, n in zip(spec.left_key, names)]
-    rk = [F.col(k).alias(n) for k, n in zip(spec.right_key, names)]
-    lg = left.groupBy(*lk).agg(*[e.alias("l_" + n) for n, e in spec.left_rollup.items()],
-                               F.lit(True).alias("_l")) if spec.left_rollup else \
-        left.select(*lk, *[F.col(c).alias("l_" + c) for c in left.columns if c not in spec.left_key],
-                    F.lit(True).alias("_l"))
-    rg = right.groupBy(*rk).agg(*[e.alias("r_" + n) for n, e in spec.right_rollup.items()],
-                                F.lit(True).alias("_r")) if spec.right_rollup else \
-        right.select(*rk, *[F.col(c).alias("r_" + c) for c in right.columns if c not in spec.right_key],
-                     F.lit(True).alias("_r"))
-    j = lg.join(rg, names, "full")
-    status = F.when(F.col("_l").isNull(), F.lit(spec.right_only_status)).when(
-        F.col("_r").isNull(), F.lit(spec.left_only_status))
+        left = left.join(mm, left[col] == mm["_mk"], "left").withColumn(
+            "_gap", F.when((F.col("_gap") == "") & F.col("_mt").isNull(), "UNMAPPED").otherwise(F.col("_gap"))
+        ).withColumn(col, F.coalesce("_mt", col)).drop("_mk", "_mt")
+    j = _per_key(left, spec.left_key, names, spec.left_rollup, "l_").join(
+        _per_key(right, spec.right_key, names, spec.right_rollup, "r_"), [*names, "_gap"], "full")
+    status = (F.when(F.col("_gap") != "", F.col("_gap")).when(F.col("_l_").isNull(), spec.right_only_status)
+              .when(F.col("_r_").isNull(), spec.left_only_status)
+              .when((F.col("_l_") > 1) | (F.col("_r_") > 1), "DUPLICATE_KEY"))
     for code, pred in spec.rules:
         status = status.when(pred(), F.lit(code))
-    status = status.otherwise(F.lit(spec.matched_status))
-    return j.withColumn("status", status).drop("_l", "_r")
+    return j.withColumn("status", status.otherwise(spec.matched_status)).drop("_l_", "_r_", "_gap")
 
 
 def price_tieout(src: DataFrame, tgt: DataFrame, security_map: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:
@@ -138,6 +156,7 @@ def price_tieout(src: DataFrame, tgt: DataFrame, security_map: DataFrame, cfg: R
     once), the source security is mapped, and the keys are matched.  A key
     fails with PRICE_RANGE_DIFF when either end of the range differs by more
     than the price tolerance, else COUNT_DIFF when the trade counts differ.
+    Securities without a mapping keep their source id, with UNMAPPED.
     """
     roll = {"trades": F.count(F.lit(1)), "quantity": F.sum("quantity"),
             "low_price": F.min("price"), "high_price": F.max("price")}
