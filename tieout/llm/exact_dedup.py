@@ -71,8 +71,11 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         whole = whole.union(pairs.filter(F.col("blocks") <= width).select("row", "blocks", "name"))
         left = pairs.filter(F.col("blocks") > width).select("row", "blocks", "at", "name")
     known = rows.join(whole, "row")
-    groups = known.groupBy("blocks", "name").agg(
-        F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size"))
-    return known.join(groups, ["blocks", "name"]).select(
-        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
+    # Only groups of copies are joined back.  From a written table, Spark can split the rows of a large group.
+    groups = stage(spark, known.groupBy("blocks", "name").agg(
+        F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size")).filter("group_size > 1"),
+        "copies")
+    return known.join(groups, ["blocks", "name"], "left").select(
+        "doc_id", F.coalesce("best.doc_id", "doc_id").alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce(F.col("row") == F.col("best.row"), F.lit(True)).alias("kept"), "text_sha256")
