@@ -118,6 +118,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least: int = 20, m
     found = stage(spark, found, "suspected-lines")
     repeated = found.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keep")).filter(
         F.col("n") >= min_docs)
+    # From a written table, Spark can split the documents of a very common line.
+    repeated = stage(spark, repeated, "repeated-lines")
     drops = (found.join(repeated, "key").filter(~F.col("doc_id").eqNullSafe(F.col("keep")))
              .groupBy(F.col("doc_id").alias("drop_from")).agg(F.collect_list("key").alias("drop")))
     return (docs.select(F.struct("*").alias("row"))
