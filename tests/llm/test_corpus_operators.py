@@ -245,6 +245,13 @@ def test_recurrent_model_learns_order():
     assert model.score(docs[:1])[0] > before / 4
 
 
+def test_weights_learn_from_texts_outside_the_first_sample(spark):
+    text = " ".join(["a b c d e"] * 40)
+    texts = spark.createDataFrame([(i, text) for i in range(400)], "doc_id long, text string").repartition(2)
+    row = language_model.score_documents(spark, texts, F.lit(False), heads=1, sample=0).first()
+    assert row.score > 0.8 * row.base_score
+
+
 def test_base_scores_equal_a_recount(spark, docs, empty):
     held = F.coalesce(F.col("doc_id") % 2 == 1, F.lit(False))
     rows = language_model.score_documents(spark, docs, held, heads=2, known=150).collect()

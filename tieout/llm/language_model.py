@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import deepcopy
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,8 @@ from tieout.llm.common import stage, strings, words_of
 from tieout.llm.recurrent import GROUP, RecurrentModel
 
 FLUSH = 500_000
+FIT_TOKENS = 1 << 21
+PIECES = 64
 
 # Words outside the model's own vocabulary are told apart by their last byte: a
 # letter, a full stop, a comma, a digit, other ASCII, or part of a longer character.
@@ -67,6 +70,34 @@ def _frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.filter((F.col("word") == "") | (size >= least if least is not None else F.lit(False)))
 
 
+def _gathered(docs: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Lists of documents with about ``FIT_TOKENS`` tokens each."""
+    held, size = [], 0
+    for doc in docs:
+        held.append(doc)
+        size += len(doc)
+        if size >= FIT_TOKENS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _summed(vectors: DataFrame) -> np.ndarray | None:
+    """Sum of vectors given as ``(piece, part)`` rows; each piece is added up in one place."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict = {}
+        for b in batches:
+            for piece, part in zip(b.piece, b.part, strict=True):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(part)
+        if sums:
+            yield pd.DataFrame({"piece": list(sums), "part": [s.tobytes() for s in sums.values()]})
+
+    rows = sorted(vectors.repartition("piece").mapInPandas(add, vectors.schema).collect())
+    return np.concatenate([np.frombuffer(r["part"]) for r in rows]) if rows else None
+
+
 def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, heads: int = 32,
                     known: int = 1 << 18, sample: int = 2000) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
@@ -78,8 +109,11 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, head
     ``score`` is the recurrent model's log10 probability of the whole text.  It
     predicts the ``heads * GROUP`` most frequent words one by one, and for any
     other word its kind; within a kind words have their smoothed shares.  All
-    word counts come from all training texts.  The network's weights are fitted
-    on about ``sample`` whole training texts, chosen by a hash of their id.
+    word counts come from all training texts, and so do the network's weights:
+    every task goes on from the same first weights over all its training texts,
+    and the mean of the results counts, by the tokens that each weight learned
+    from.  The first weights come from about ``sample`` texts, chosen by a hash of
+    their id; from there the tasks' results stay close enough to be averaged.
 
     The ``known`` most frequent words travel to every task.  Rarer ones are
     looked up by a join, so memory does not grow with the vocabulary.
@@ -123,11 +157,26 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, head
     texts = chosen.select("doc_id", "text").toPandas().sort_values("doc_id")
     words = _Known(listed)
     model.fit([tokens_of(t, words)[1] for t in texts.text])
-    shared = spark.sparkContext.broadcast((listed, model))
+    sent, first = spark.sparkContext.broadcast(listed), spark.sparkContext.broadcast(model)
+
+    def learn_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, own, counts = _Known(sent.value), deepcopy(first.value), np.zeros(len(shares))
+        for docs in _gathered(tokens_of(t, words)[1] for b in batches for t in b.text):
+            own.fit(docs, passes=1, window=16, streams=512, rate=0.004)
+            counts += np.bincount(np.concatenate(docs), minlength=len(counts))
+            words.rare = []
+        if counts.any():
+            parts = np.array_split(own.weighed(counts), PIECES)
+            yield pd.DataFrame({"piece": range(PIECES), "part": [p.tobytes() for p in parts]})
+
+    total = _summed(learn.select("text").mapInPandas(learn_on, "piece int, part binary"))
+    if total is not None:
+        model.average(total)
+    fitted = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        listed, model = shared.value
-        words = _Known(listed)
+        model = fitted.value
+        words = _Known(sent.value)
         for b in batches:
             out, tokens = [], []
             for doc_id, text, apart in zip(b.doc_id, b.text, b.held_out, strict=True):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -98,13 +99,20 @@ class RecurrentModel:
 
     def fit(self, docs: list[np.ndarray], passes: int = 2, window: int = 32, streams: int = 128,
             rate: float = 0.008) -> None:
-        """Adam steps on truncated backpropagation: state runs on from window to window, gradients don't."""
-        tokens = np.concatenate([*docs, np.empty(0, dtype=np.int64)])
-        length = len(tokens) // streams
-        if not length:
+        """Adam steps on truncated backpropagation: state runs on from window to window, gradients don't.
+
+        The streams are stretches of the joined documents, fewer for a short text so
+        that there are steps enough.  They overlap by a token where needed, so that
+        every token is learned from.
+        """
+        tokens = np.concatenate([[self.end], *docs]).astype(np.int64)
+        size = len(tokens) - 1
+        if not size:
             return
-        tokens = tokens[:length * streams].reshape(streams, length).T
-        before = np.vstack([np.full((1, streams), self.end), tokens[:-1]])
+        streams = min(streams, math.ceil(math.sqrt(size / window)))
+        length = -(-size // streams)
+        at = np.arange(length)[:, None] + np.arange(streams) * (size - length) // max(streams - 1, 1)
+        before, tokens = tokens[at], tokens[at + 1]
         fresh, h = before == self.end, self.hidden
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
@@ -118,26 +126,47 @@ class RecurrentModel:
                 _, back = self._predict(states.reshape(-1, h + 1), tokens[lo:lo + window].ravel(), grads)
                 back = back.reshape(*x.shape, h + 1)[..., :h]
                 entered, carry = np.empty((*x.shape, 3 * h), dtype=np.float32), np.zeros_like(state)
+                passed, recur = np.empty_like(entered), self.weights["recur"].T.copy()
                 for t in range(len(x) - 1, -1, -1):
                     old, z, r, n, u = parts[t]
                     d = back[t] + carry
-                    dn = d * (1 - z) * (1 - n * n)
-                    dz, dr = d * (old - n) * z * (1 - z), dn * u * r * (1 - r)
-                    entered[t] = np.hstack([dz, dr, dn])
-                    du = np.hstack([dz, dr, dn * r])
-                    grads["recur"] += old.T @ du
-                    carry = (d * z + du @ self.weights["recur"].T) * ~new[t][:, None]
-                order = np.argsort(x, axis=None, kind="stable")
-                seen, first = np.unique(x.ravel()[order], return_index=True)
-                grads["enter"][seen] = np.add.reduceat(entered.reshape(-1, 3 * h)[order], first, axis=0)
+                    rest = d * (1 - z)
+                    dn = rest * (1 - n * n)
+                    entered[t] = np.hstack([rest * (old - n) * z, dn * u * r * (1 - r), dn])
+                    passed[t] = entered[t]
+                    passed[t, :, 2 * h:] *= r
+                    carry = d * z + passed[t] @ recur
+                    if new[t].any():
+                        carry *= ~new[t][:, None]
+                grads["recur"] += np.concatenate([p[0] for p in parts]).T @ passed.reshape(-1, 3 * h)
+                cells = x.reshape(-1, 1) * (3 * h) + np.arange(3 * h)
+                grads["enter"] += np.bincount(cells.ravel(), entered.ravel(), grads["enter"].size).reshape(-1, 3 * h)
                 step += 1
-                pace = rate * (1 - turn / passes) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+                pace = rate * (1 - turn / passes) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                 for k, g in grads.items():
                     g /= x.size
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
                     self.weights[k] -= pace * mean[k] / (np.sqrt(square[k]) + 1e-6)
 
+    def _learned_from(self, counts: np.ndarray) -> dict[str, np.ndarray]:
+        """How many of the tokens in ``counts`` each of the weights has learned from."""
+        classes = counts[:self.heads * GROUP].reshape(self.heads, GROUP).sum(axis=1)
+        return {"enter": counts[:, None], "recur": counts.sum(), "classes": counts.sum(), "words": classes[:, None, None]}
+
+    def weighed(self, counts: np.ndarray) -> np.ndarray:
+        """``counts`` and the weights times the tokens they learned from, as one vector to be summed over models."""
+        sizes = self._learned_from(counts)
+        return np.concatenate([counts, *[(w * sizes[k]).ravel() for k, w in self.weights.items()]])
+
+    def average(self, total: np.ndarray) -> None:
+        """Take the mean of the models whose ``weighed`` vectors add up to ``total``; what none learned stays."""
+        at = len(self.weights["enter"])
+        sizes = self._learned_from(total[:at])
+        for k, w in self.weights.items():
+            sums, at = total[at:at + w.size].reshape(w.shape), at + w.size
+            self.weights[k] = np.where(sizes[k] > 0, sums / np.maximum(sizes[k], 1), w).astype(np.float32)
+
     def score(self, docs: list[np.ndarray]) -> np.ndarray:
         """Natural-log probability of each whole document; longer ones run on alone when the others have ended."""
         total = np.zeros(len(docs))
