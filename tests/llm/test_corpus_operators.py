@@ -223,6 +223,18 @@ def test_licenses_in_other_spelling(spark, empty):
     assert licenses.find_licenses(spark, empty).count() == 0
 
 
+def test_whole_license_texts_are_known(spark):
+    from importlib.resources import files
+    body = TEXTS[0][1].split("\n", 1)[1]
+    texts = [("MIT", body), ("MIT", "The MIT License (MIT)\n\n" + body)]
+    for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0",
+                 "Unlicense"):
+        texts.append((name, (files("tieout.llm") / "spdx" / f"{name}.txt").read_text("utf-8")))
+    rows = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.find_licenses(spark, rows).collect()}
+    assert [found[i] for i in range(len(texts))] == [name for name, _ in texts]
+
+
 def test_recurrent_model_gives_a_distribution():
     model = recurrent.RecurrentModel(2, 3, end=0, hidden=8)
     every = np.arange(2 * recurrent.GROUP + 3)

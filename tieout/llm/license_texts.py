@@ -1,4 +1,10 @@
-"""Licence texts and the usual one-line notices, by SPDX identifier."""
+"""Licence texts and the usual one-line notices, by SPDX identifier.
+
+Longer texts are in the folder ``spdx``, one file per identifier.
+"""
+
+import re
+from importlib.resources import files
 
 PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -41,9 +47,38 @@ appear in all copies.
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
+# Headings that stand above the same text.
+TITLES = {
+    "MIT": ["The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["The ISC License", "ISC License (ISC)"],
+    "0BSD": ["Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+HEADINGS = {"BSD-2-Clause": 1, "BSD-3-Clause": 1, "Unlicense": 0}
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _variants(name: str, text: str, heading: int) -> list[tuple[str, str]]:
+    """A text with its heading of up to ``heading`` lines, without, and under other titles; with and without the
+    appendix on how to apply it; with numbered and with plain list items."""
+    lines = [x for x in text.split("\n") if re.search(r"\w", x)]
+    found = ["\n".join(lines[n:]) for n in range(heading + 1)]
+    found += [f"{title}\n{found[1]}" for title in TITLES.get(name, [])]
+    found += [x[:x.index(TERMS_END) + len(TERMS_END)] for x in found if TERMS_END in x]
+    found += [re.sub(r"(?m)^\s*\d\. ", "", x) for x in found if name.startswith("BSD-")]
+    return [(name, x) for x in found]
+
+
+LONGER = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in (files(__package__) / "spdx").iterdir()
+          if f.name.endswith(".txt")]
+TEXTS += [v for name, text in TEXTS[:4] for v in _variants(name, text, heading=1)]
+TEXTS += [v for name, text in LONGER for v in _variants(name, text, heading=HEADINGS.get(name, 3))]
+
 # Spellings that count as the same word.
 SPELLINGS = [
     ("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
     ("organisation", "organization"), ("authoris", "authoriz"), ("favour", "favor"), ("honour", "honor"),
     ("copyright owner", "copyright holder"), ("per cent", "percent"), ("fulfilment", "fulfillment"),
+    ("https ", "http "),
 ]
