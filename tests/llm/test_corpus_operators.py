@@ -235,6 +235,15 @@ def test_whole_license_texts_are_known(spark):
     assert [found[i] for i in range(len(texts))] == [name for name, _ in texts]
 
 
+def test_copyright_lines_make_no_difference(spark):
+    # Made-up copyright lines.
+    holders = ["Copyright (c) Jane Doe", "Copyright (c) Made-Up Corporation.", "Copyright <YEAR> <COPYRIGHT HOLDER>",
+               "© 2020 Jane Doe", "Copyright © 2020 Jane Doe", "Copyright Jane Doe"]
+    title, body = TEXTS[0][1].split("\n", 1)
+    rows = spark.createDataFrame([(i, f"{title}\n\n{h}\n\n{body}") for i, h in enumerate(holders)], "doc_id long, text string")
+    assert [r.license for r in licenses.find_licenses(spark, rows).collect()] == ["MIT"] * len(holders)
+
+
 def test_recurrent_model_gives_a_distribution():
     model = recurrent.RecurrentModel(2, 3, end=0, hidden=8)
     every = np.arange(2 * recurrent.GROUP + 3)

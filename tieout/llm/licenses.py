@@ -9,13 +9,23 @@ from tieout.llm.common import stage
 from tieout.llm.license_texts import SPELLINGS, TEXTS
 
 
+# Lines that name who holds the copyright.  In licence sentences, which may be cut
+# anywhere, other words follow "copyright".
+HOLDER = (r"^c \d{4}\b|^(c )?(copyright )+(c\b|\d|by )|^all rights reserved$|^(c )?copyright (?!(notices?|holders?|laws?|"
+          r"licenses?|statements?|interests?|infringement|protection|permission|treaty|terms|doctrines|and|or|in|on|to|is|"
+          r"of|as|for|it|this|that|with|the (software|library|program|work)|disclaimers?|resulting|material|status|"
+          r"related|lines?|also|like|those|are|rights?|ownership|patent|trademark|if|under|may|can|does|a)\b)\S")
+LONGEST_HOLDER = 200
+
+
 def _canonical_lines(text: Column) -> Column:
     """Lines in lower case, one blank for other than letters and digits, one spelling; no copyright or empty lines."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
+    plain = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("©"), F.lit(" copyright c "))
+    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for other, usual in SPELLINGS:
         plain = F.replace(plain, F.lit(other), F.lit(usual))
     lines = F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
-    return F.filter(lines, lambda x: (x != "") & ~x.rlike(r"^(c )?copyright( c)? (\d|by )|^c \d{4}\b|^all rights reserved$"))
+    return F.filter(lines, lambda x: (x != "") & ~(x.rlike(HOLDER) & (F.length(x) <= LONGEST_HOLDER)))
 
 
 def _digests(lines: Column) -> Column:
