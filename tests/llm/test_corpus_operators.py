@@ -31,7 +31,7 @@ LONG = _prose(30_000)
 ROWS = [
     (1, "Hello World, hello WORLD"), (2, "hello world, hello world"), (3, None), (4, ""), (5, "É Hello"),
     (6, "é hello"), (7, LONG), (8, LONG.upper()), (9, LONG + "x"), (9, "same id, other text"), (10, "one"), (10, "one"),
-    (None, "no id at all here"), (11, " \n\t"), *[(100 + i, _prose(60)) for i in range(40)],
+    (None, "no id at all here"), (11, " \n\t"), (12, "one page <|endoftext|> and the next"), *[(100 + i, _prose(60)) for i in range(40)],
     *[(200 + i, f"a line that several documents share\n{_prose(8)}\n  A LINE that several documents share ") for i in range(5)],
 ]
 
@@ -175,6 +175,16 @@ def test_pieces_rebuild_every_document(spark, docs, empty):
     assert packing.pack(empty, packing.default_tokenizer()).count() == 0
 
 
+def test_the_added_token_is_one_id():
+    from tokenizers import Tokenizer
+    exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    bpe = packing.load_tokenizer(packing.default_tokenizer())
+    # Made-up texts around the marker.
+    for text in ("<|endoftext|>", "one <|endoftext|> two", "a<|endoftext|><|endoftext|>\n b", "<|endoftext| >", "x  <|endoftext|>  "):
+        ids = bpe.encode(text, allowed_special=set(packing.ADDED), disallowed_special=())
+        assert ids == exact.encode(text, add_special_tokens=False).ids
+
+
 def test_archives_give_back_what_was_written(spark):
     rows = [(3, "http://a.example/ü x", "<p>é</p>"), (1, None, None), (2, "", ""), (5, "http://a.example", "<p>é</p>"),
             (4, "http://b.example", LONG), (6, "http://c.example", "<p>é</p>")]

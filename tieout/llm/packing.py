@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 
 # How the vocabulary's tokenizer cuts text before merging bytes.
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# The vocabulary's one added token: where a text has it, it is a single id.
+ADDED = {"<|endoftext|>": 50256}
 YIELD_TOKENS = 1 << 20
 
 
@@ -28,7 +30,7 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     """Byte-level BPE from a rank file: a token in base64 and its id per line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=ADDED)
 
 
 class HarmonicPacker:
@@ -99,7 +101,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int = 0) ->
         rows, held = [], 0
         for b in batches:
             for doc_id, text in zip(b.doc_id, b.text, strict=True):
-                ids = np.array([*bpe.encode_ordinary(text or ""), end], dtype="<u4")
+                ids = np.array([*bpe.encode(text or "", allowed_special=set(ADDED), disallowed_special=()), end], dtype="<u4")
                 rows += packer.add((None if pd.isna(doc_id) else int(doc_id), len(ids)), ids)
                 held += len(ids)
                 if held >= YIELD_TOKENS:
