@@ -82,3 +82,9 @@ def test_candidates_equal_brute_force_band(spark):
     # Any one measure is enough: all prices here are equal, and a pair comes once.
     every = [(r.s_source_trade_id, r.t_target_trade_id) for r in learned.candidate_pairs(norm, sw, tw).collect()]
     assert sorted(every) == sorted((s, t) for s, ss, _ in srcs for t, ts, _ in tgts if ss == ts)
+
+
+def test_values_within_the_band_are_in_neighbouring_buckets(spark):
+    rows = spark.range(1, 2000).select(F.col("id").cast("double").alias("s"), (F.col("id") * 0.951).alias("t"))
+    apart = F.abs(learned.log_bucket(F.col("s"), 0.05) - learned.log_bucket(F.col("t"), 0.05))
+    assert rows.agg(F.max(apart)).first()[0] == 1

@@ -117,7 +117,7 @@ def train_matcher(labelled: DataFrame, max_iter: int = 50) -> PipelineModel:
 def log_bucket(v: Column, band: float) -> Column:
     """Logarithmic bucket of the size of ``v``; values within ``band`` of each
     other fall in the same or neighbouring buckets."""
-    mag = F.floor(F.log(F.abs(v.cast("double"))) / F.lit(math.log1p(band))).cast("long")
+    mag = F.floor(F.log(F.abs(v.cast("double"))) / F.lit(-math.log1p(-band))).cast("long")
     return F.when(v == 0, F.lit(_ZERO_BUCKET)).otherwise(mag)
 
 
