@@ -40,3 +40,19 @@ def fold_of(doc_id: Column, folds: int = 5) -> Column:
 def strings(values) -> pd.Series:
     """Texts as plain Python objects, which Arrow converts in one piece whatever their size."""
     return pd.Series(values, dtype=object)
+
+
+def is_frequent(counts: DataFrame, most: int) -> Column:
+    """Whether a row of ``counts (word, n)`` is one of about ``most`` with the largest ``n``.
+
+    These are all rows above a level that is read off a small histogram, so no
+    list of words is sorted in one place.
+    """
+    size = F.floor(F.log2("n") * 64)
+    total, least = 0, None
+    for r in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        total += r["count"]
+        if total > most:
+            break
+        least = r["size"]
+    return size >= least if least is not None else F.lit(False)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import (decontaminate, exact_dedup, language_model, licenses, line_dedup, packing, quality, sharding,
-                        simhash, warc)
+from tieout.llm import (decontaminate, exact_dedup, filter_audit, language_model, licenses, line_dedup, packing,
+                        periodic_runs, quality, sharding, simhash, token_counts, warc)
 from tieout.llm.common import fold_of
 from tieout.session import scratch_folder
 
@@ -78,3 +78,30 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Every document after lines that 3 or more documents share have gone from all but one."""
     cut = line_dedup.drop_repeated_lines(spark, _table(spark, root, "documents"), least=20, min_docs=3)
     return cut.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove, alone and together, in every order and for each language."""
+    failed = filter_audit.failed_filters(spark, _table(spark, root, "documents"))
+    return filter_audit.filter_interactions(failed, _table(spark, root, "labels"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text: their number, the longest one, and digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("back"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = -F.col("longest.back"), F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    docs = _table(spark, root, "documents")
+    counts = token_counts.token_count(spark, docs, tokenizer or token_counts.default_tokenizer())
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       counts.alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > limit)

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.common import stage, strings, words_of
+from tieout.llm.common import is_frequent, stage, strings, words_of
 from tieout.llm.recurrent import GROUP, RecurrentModel
 
 FLUSH = 500_000
@@ -58,18 +58,6 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The end and the most frequent words, about ``most``: all above a count read off a small histogram."""
-    size = F.floor(F.log2("n") * 64)
-    total, least = 0, None
-    for r in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
-        total += r["count"]
-        if total > most:
-            break
-        least = r["size"]
-    return counts.filter((F.col("word") == "") | (size >= least if least is not None else F.lit(False)))
-
-
 def _gathered(docs: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
     """Lists of documents with about ``FIT_TOKENS`` tokens each."""
     held, size = [], 0
@@ -122,7 +110,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, head
     learn = rows.filter(~F.col("held_out"))
     counts = stage(spark, count_words(learn), "word-counts")
     n_all, v_all = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = _frequent(counts, known).toPandas()
+    top = counts.filter((F.col("word") == "") | is_frequent(counts, known)).toPandas()
     top = top.assign(other=top.word != "").sort_values(["other", "n", "word"], ascending=[True, False, True])
     listed = [w.encode() for w in top.word] or [b""]
     number = np.array(top.n.tolist() or [0], dtype=float)
