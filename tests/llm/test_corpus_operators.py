@@ -185,6 +185,25 @@ def test_the_added_token_is_one_id():
         assert ids == exact.encode(text, add_special_tokens=False).ids
 
 
+def test_packing_takes_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+    exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 2_000_000 + "end", "start" + "\n" * 2_000_000]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), packing.default_tokenizer()).collect()
+    for i, text in enumerate(texts):
+        pieces = sorted((r.start, r.ids) for r in rows if r.doc_id == i)
+        want = np.array([*exact.encode(text, add_special_tokens=False).ids, 0], dtype="<u4").tobytes()
+        assert b"".join(ids for _, ids in pieces) == want
+
+
+def test_texts_that_share_an_id_stay_apart(spark):
+    rows = [(1, _prose(50)), (9, _prose(50)), (9, _prose(50)), (4, _prose(50)), (None, _prose(50))]
+    rows += [(5, rows[1][1]), (6, rows[2][1])]
+    found = simhash.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter(
+        [(1, 1), (9, 5), (9, 6), (4, 4), (None, None), (5, 5), (6, 6)])
+
+
 def test_archives_give_back_what_was_written(spark):
     rows = [(3, "http://a.example/ü x", "<p>é</p>"), (1, None, None), (2, "", ""), (5, "http://a.example", "<p>é</p>"),
             (4, "http://b.example", LONG), (6, "http://c.example", "<p>é</p>")]
@@ -224,6 +243,24 @@ def test_every_seed_set_survives_three_replaced_words_of_fifteen():
         assert any(not {i + d for d in seed} & set(bad) for seed in decontaminate.SEEDS for i in range(15 - seed[-1]))
 
 
+@pytest.mark.parametrize("size", range(5, 16))
+def test_items_of_any_length_are_found_whatever_words_are_replaced(size):
+    from itertools import combinations
+    seeds = decontaminate.SEEDS + (decontaminate.SHORT_SEEDS if size < decontaminate.SHORT else ())
+    for bad in combinations(range(size), size // 5):
+        assert any(not {i + d for d in seed} & set(bad) for seed in seeds for i in range(size - seed[-1]))
+
+
+def test_short_items_are_found(spark):
+    items = [(1, "what is up"), (2, "five words are this item"), (3, "Yes!"), (4, "one two three four five six seven eight nine ten")]
+    texts = [(1, "a line\nWhat is up?\nmore"), (2, "so what is up here"), (3, "see five words OTHER this item now"), (4, "yes"),
+             (5, "no\n\n yes \nyes"), (6, "one x three four five six x eight nine ten"), (7, "x two x four five six x eight nine ten"), (8, None)]
+    found = decontaminate.benchmark_overlaps(spark, spark.createDataFrame(texts, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start, r.words, r.matched) for r in found} == {
+        (1, 1, 2, 3, 3), (3, 2, 1, 5, 4), (4, 3, 0, 1, 1), (5, 3, 1, 1, 1), (6, 4, 0, 10, 8)}
+
+
 def test_licenses_in_other_spelling(spark, empty):
     whole = "MIT Licence\n\nCopyright (c) 2020 Somebody Made-Up\n" + TEXTS[0][1].split("\n", 1)[1].replace("\n", "  \n")
     rows = [(1, whole), (2, "text\nreleased under the MIT licence\nmore"), (3, None), (4, ""), (5, "MIT")]

@@ -10,6 +10,10 @@ from tieout.llm.common import stage
 # Word offsets that each seed compares; the word between them may differ.  However
 # 3 of 15 words are replaced, one of these two seeds still fits somewhere.
 SEEDS = ((0, 1, 2, 4), (0, 2, 3, 4))
+# In shorter items these may not fit, but one of the next two always does.
+SHORT, SHORT_SEEDS = 11, ((0, 1, 3), (0, 2, 3))
+# An item of fewer words is only looked for as a whole line.
+LEAST = 5
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -25,11 +29,21 @@ def _seed(hashes: str, number: int, offsets: tuple[int, ...]) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *[F.get(hashes, i + d) for d in offsets]))
 
 
-def _seeded(rows: DataFrame, key: str, at: str) -> DataFrame:
-    """``(key, at, seed)``: the hash of every seed at every word of ``rows (key, words)``."""
+def _seeded(rows: DataFrame, key: str, at: str, seeds: tuple) -> DataFrame:
+    """``(key, at, seed)``: the hash of every one of ``seeds`` at every word of ``rows (key, words)``."""
     hashed = rows.select(key, F.transform("words", lambda w: F.xxhash64(w)).alias("h"))
-    seeds = F.array(*[_seed("h", n, offsets) for n, offsets in enumerate(SEEDS)])
-    return hashed.select(key, F.explode(seeds).alias("seeds")).select(key, F.posexplode("seeds").alias(at, "seed"))
+    hashes = F.array(*[_seed("h", n, offsets) for n, offsets in enumerate(seeds)])
+    return hashed.select(key, F.explode(hashes).alias("seeds")).select(key, F.posexplode("seeds").alias(at, "seed"))
+
+
+def _whole_lines(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Lines of ``texts`` that consist of the words of one of ``items`` and no others."""
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    rows = texts.select("doc_id", lines.alias("lines")).select("doc_id", "lines", F.posexplode("lines").alias("line", "text"))
+    met = rows.withColumn("asked", _words(F.col("text"))).join(items.withColumnRenamed("words", "asked"), "asked")
+    start = F.size(_words(F.array_join(F.slice("lines", F.lit(1), F.col("line")), "\n")))
+    return met.select("doc_id", "item_id", start.alias("start"), F.size("asked").alias("n")).groupBy("doc_id", "item_id").agg(
+        F.min("start").alias("start"), F.first("n").alias("words"), F.first("n").alias("matched"))
 
 
 def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
@@ -42,15 +56,23 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     the best such window begins.  One row per document and item.
 
     Seeds compare four words and skip others, so a hit survives substitutions.
-    Only hits are compared word by word.  NULL and empty texts, and items with
-    fewer words than the shortest seed, give no rows.
+    Only hits are compared word by word.  Items of fewer than ``LEAST`` words
+    would turn up in any text, so they are found only where they are a whole
+    line.  NULL and empty texts and items give no rows.  ``doc_id`` may be of any
+    type that can be compared.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words"))
-    keys = stage(spark, _seeded(items, "item_id", "item_at").distinct(), "benchmark-seeds")
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).filter(F.size("words") > 0)
+    sizes = items.agg(*[F.coalesce(F.max(c), F.lit(False)) for c in (
+        F.size("words") < LEAST, F.size("words").between(LEAST, SHORT - 1))]).first()
+    seeds = SEEDS + (SHORT_SEEDS if sizes[1] else ())
+    keys = _seeded(items.filter(F.size("words") >= SHORT), "item_id", "item_at", SEEDS)
+    if sizes[1]:
+        keys = keys.union(_seeded(items.filter(F.size("words").between(LEAST, SHORT - 1)), "item_id", "item_at", seeds))
+    keys = stage(spark, keys.distinct(), "benchmark-seeds")
     if keys.count() <= BROADCAST_SEEDS:
         keys = F.broadcast(keys)
     texts = docs.select("doc_id", "text")
-    seen = _seeded(texts.select("doc_id", _words(F.col("text")).alias("words")), "doc_id", "doc_at")
+    seen = _seeded(texts.select("doc_id", _words(F.col("text")).alias("words")), "doc_id", "doc_at", seeds)
     hits = stage(spark, seen.join(keys, "seed").select(
         F.col("doc_id").alias("hit_doc"), "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(),
         "seed-hits")
@@ -67,4 +89,5 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     found = near.withColumn("same", same).select("doc_id", "item_id", "shift", width.alias("words"), best.alias("best"))
     found = found.filter(F.col("best.matched") >= share * F.col("words")).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("best.matched", (F.col("best.back") - F.col("shift")).alias("back"), "words")).alias("top"))
-    return found.select("doc_id", "item_id", (-F.col("top.back")).alias("start"), "top.words", "top.matched")
+    found = found.select("doc_id", "item_id", (-F.col("top.back")).alias("start"), "top.words", "top.matched")
+    return found.union(_whole_lines(texts, items.filter(F.size("words") < LEAST))) if sizes[0] else found

@@ -13,6 +13,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tieout.llm.token_counts import load_tokenizer as load_exact
+
 # How the vocabulary's tokenizer cuts text before merging bytes.
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 # The vocabulary's one added token: where a text has it, it is a single id.
@@ -33,6 +35,19 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=ADDED)
 
 
+def token_ids(text: str, path: str) -> list[int]:
+    """Token ids of a text.
+
+    The fast tokenizer gives up on about a million white-space characters in a
+    row.  The slower one with the same vocabulary, in the ``.json`` file beside
+    the rank file, then takes over.
+    """
+    try:
+        return load_tokenizer(path).encode(text, allowed_special=set(ADDED), disallowed_special=())
+    except ValueError:
+        return load_exact(path.removesuffix(".tiktoken") + ".json").encode(text, add_special_tokens=False).ids
+
+
 class HarmonicPacker:
     """Fills sequences of ``capacity`` tokens class by class.
 
@@ -94,14 +109,13 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int = 0) ->
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = load_tokenizer(tokenizer)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 40)
         names = ["doc_id", "doc_tokens", "start", "sequence_id", "offset", "ids"]
         table = lambda rows: pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
         rows, held = [], 0
         for b in batches:
             for doc_id, text in zip(b.doc_id, b.text, strict=True):
-                ids = np.array([*bpe.encode(text or "", allowed_special=set(ADDED), disallowed_special=()), end], dtype="<u4")
+                ids = np.array([*token_ids(text or "", tokenizer), end], dtype="<u4")
                 rows += packer.add((None if pd.isna(doc_id) else int(doc_id), len(ids)), ids)
                 held += len(ids)
                 if held >= YIELD_TOKENS:

@@ -84,14 +84,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, bits
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
 
     Documents link when their fingerprints differ in at most ``bits`` bits; a
-    component is everything reachable and is named by its smallest doc_id.
-    Equal fingerprints are one node, so a large group of copies costs one row.
-    NULL and empty texts have fingerprint 0.  A row without a doc_id takes the
-    component of its fingerprint, NULL if no row with an id shares it.
+    component is everything reachable and is named by its smallest doc_id, which
+    may be of any type that can be ordered.  Equal fingerprints are one node, so
+    a large group of copies costs one row, and rows that share a doc_id but not
+    their text stay apart.  NULL and empty texts have fingerprint 0.  The
+    component of rows that all lack a doc_id is NULL.
     """
     marked = stage(spark, docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("f")), "fingerprints")
     nodes = stage(spark, marked.groupBy("f").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    found = connected_components(spark, close_pairs(nodes.dropna(), bits))
-    named = nodes.join(found, nodes.id == found.node, "left").select(
-        "f", F.coalesce("component", "id").alias("component_id"))
+    found = connected_components(spark, close_pairs(nodes.select("f", F.col("f").alias("id")), bits))
+    grouped = nodes.join(found, nodes.f == found.node, "left").select("f", "id", F.coalesce("component", "f").alias("group"))
+    names = grouped.groupBy("group").agg(F.min("id").alias("component_id"))
+    named = grouped.join(names, "group").select("f", "component_id")
     return marked.join(named, "f").select("doc_id", F.col("f").alias("fingerprint"), "component_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.common import stage
 
-GAP, READ = 1 << 16, 1 << 25
+GAP, READ, TASK = 1 << 16, 1 << 25, 1 << 27
 WRITTEN_AT = "1970-01-01T00:00:00Z"
 INDEX = "page_id long, url string, digest string, kind string, file string, at long, length long"
 
@@ -102,7 +102,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     Index rows are sorted by file and offset; neighbouring records up to
     ``GAP`` bytes apart are fetched in one read of at most about ``READ`` bytes.
     A response's digest is worked out anew from its payload; a revisit has no
-    payload and gives the digest and length that it was written with.
+    payload and gives the digest and length that it was written with.  The
+    number of tasks follows from the records' bytes, about ``TASK`` for each.
     """
 
     def number(urn: str | None) -> int | None:
@@ -133,6 +134,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                                                   "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
                 start = i
 
-    ordered = index.select("file", "at", "length").repartitionByRange("file", "at").sortWithinPartitions("file", "at")
+    size = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK))
+    ordered = index.select("file", "at", "length").repartitionByRange(tasks, "file", "at").sortWithinPartitions("file", "at")
     return ordered.mapInPandas(read, "page_id long, url string, kind string, digest string, payload_bytes long, "
                                      "refers_to long, payload binary")
