@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
-it kept.  ``sf_dir`` holds the tables ``labels`` and ``benchmark``.  All stages
+it kept.  ``docs`` must be a table as read from files: a row is known by its place
+there, so ids that repeat or are missing do no harm.  ``sf_dir`` holds the tables ``labels`` and ``benchmark``.  All stages
 but the last return the columns of ``docs``.
 """
 
@@ -14,6 +15,16 @@ from tieout.llm import decontaminate, line_dedup, packing, quality, simhash
 from tieout.llm.common import fold_of, stage
 
 
+PLACE = "_metadata.file_path", "_metadata.row_index"
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` but for the rows whose places are in the structs of ``rows (row)``."""
+    gone = rows.select(F.col("row.file_path").alias("_file"), F.col("row.row_index").alias("_row")).distinct()
+    placed = docs.select("*", *[F.col(c).alias(name) for c, name in zip(PLACE, ("_file", "_row"), strict=True)])
+    return placed.join(gone, ["_file", "_row"], "left_anti").select(docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; fold 0 of the labels stays out of its training."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(fold_of(F.col("doc_id")) != 0)
@@ -29,16 +40,17 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each SimHash group; rows without an id stay."""
-    groups = simhash.near_duplicates(spark, docs, shingle=3, bits=2)
-    others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each SimHash group: that with the smallest id, where one without an id counts as smallest."""
+    rows = docs.select(F.struct("doc_id", *PLACE).alias("doc_id"), "text")
+    groups = simhash.near_duplicates(spark, rows, shingle=3, bits=2)
+    return _without(docs, groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("row")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    leaks = decontaminate.benchmark_overlaps(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct(*PLACE).alias("doc_id"), "text")
+    leaks = decontaminate.benchmark_overlaps(spark, rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(docs, leaks.select(F.col("doc_id").alias("row")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
