@@ -78,6 +78,6 @@ def test_matrix_holds_every_word_once(spark, docs, known):
         assert len(set(r.terms)) == len(r.terms) == len(r.counts)
         entries.update(r.counts)
     assert entries == Counter(n for _, t, _ in DOCS for n in Counter((t or "").encode().split()).values())
-    sums = term_matrix.word_counts((rows, others)).collect()
+    sums = term_matrix.word_counts(spark, docs, known).collect()
     want = Counter((i, len(w), len(set(w))) for i, w in ((i, (t or "").encode().split()) for i, t, _ in DOCS))
     assert Counter((r.doc_id, r.n_words, r.n_distinct) for r in sums) == want

@@ -7,8 +7,8 @@ from itertools import permutations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.common import UPPER, stage
-from tieout.llm.term_matrix import term_matrix, word_counts
+from tieout.llm.common import stage
+from tieout.llm.term_matrix import word_counts
 
 FILTERS = "ABCDE"
 
@@ -27,11 +27,11 @@ def failed_filters(spark: SparkSession, docs: DataFrame) -> DataFrame:
     neither fail it nor make others fail it.
     """
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, UPPER, ""))
+    capitals = F.regexp_count(text, F.lit("[A-Z]"))
     marked = docs.select(
         "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("same"),
         (100 * capitals > 10 * F.length(text)).alias("c"), text.rlike(r"[#$%&*|]").alias("d"), text.alias("text"))
-    rows = stage(spark, word_counts(term_matrix(spark, marked)), "filter-flags")
+    rows = stage(spark, word_counts(spark, marked), "filter-flags")
     first = rows.groupBy("same").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     rows = rows.join(first, ["same", "doc_id"], "left")
     failing = {
