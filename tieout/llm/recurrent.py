@@ -16,6 +16,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _within_exp(weights: np.ndarray) -> bool:
+    """Whether scores of states, which lie between -1 and 1, are small enough to be raised to e as they are."""
+    return float(np.abs(weights).sum(axis=-2).max()) < 60
+
+
 class RecurrentModel:
     """Predicts a token's class, and within the first ``heads`` classes the token itself.
 
@@ -66,7 +71,8 @@ class RecurrentModel:
         classes = self.classes_of(tokens)
         rows = np.arange(len(tokens))
         scores = states @ self.weights["classes"]
-        scores -= scores.max(axis=1, keepdims=True)
+        if not _within_exp(self.weights["classes"]):
+            scores -= scores.max(axis=1, keepdims=True)
         logs = scores[rows, classes]
         np.exp(scores, out=scores)
         total = scores.sum(axis=1)
@@ -77,7 +83,7 @@ class RecurrentModel:
             scores[rows, classes] -= 1
             grads["classes"] += states.T @ scores
             back = scores @ self.weights["classes"].T
-        order = np.argsort(classes, kind="stable")
+        order, small = np.argsort(classes.astype(np.int16), kind="stable"), _within_exp(self.weights["words"])
         bounds = np.searchsorted(classes[order], np.arange(self.heads + 1))
         for c in range(self.heads):
             at = order[bounds[c]:bounds[c + 1]]
@@ -85,7 +91,8 @@ class RecurrentModel:
                 continue
             own, within, words = states[at], tokens[at] - c * GROUP, self.weights["words"][c]
             scores = own @ words
-            scores -= scores.max(axis=1, keepdims=True)
+            if not small:
+                scores -= scores.max(axis=1, keepdims=True)
             picked = scores[np.arange(len(at)), within]
             np.exp(scores, out=scores)
             total = scores.sum(axis=1)
@@ -132,22 +139,35 @@ class RecurrentModel:
                     d = back[t] + carry
                     rest = d * (1 - z)
                     dn = rest * (1 - n * n)
-                    entered[t] = np.hstack([rest * (old - n) * z, dn * u * r * (1 - r), dn])
-                    passed[t] = entered[t]
-                    passed[t, :, 2 * h:] *= r
-                    carry = d * z + passed[t] @ recur
+                    into, through = entered[t], passed[t]
+                    np.multiply(rest * (old - n), z, out=into[:, :h])
+                    np.multiply(dn * u, r * (1 - r), out=into[:, h:2 * h])
+                    into[:, 2 * h:] = dn
+                    through[:, :2 * h] = into[:, :2 * h]
+                    np.multiply(dn, r, out=through[:, 2 * h:])
+                    carry = d * z + through @ recur
                     if new[t].any():
                         carry *= ~new[t][:, None]
                 grads["recur"] += np.concatenate([p[0] for p in parts]).T @ passed.reshape(-1, 3 * h)
-                cells = x.reshape(-1, 1) * (3 * h) + np.arange(3 * h)
-                grads["enter"] += np.bincount(cells.ravel(), entered.ravel(), grads["enter"].size).reshape(-1, 3 * h)
+                order = np.argsort(x, axis=None, kind="stable")
+                own = x.ravel()[order]
+                first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+                grads["enter"][own[first]] = np.add.reduceat(entered.reshape(-1, 3 * h)[order], first, axis=0)
                 step += 1
                 pace = rate * (1 - turn / passes) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                 for k, g in grads.items():
-                    g /= x.size
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    self.weights[k] -= pace * mean[k] / (np.sqrt(square[k]) + 1e-6)
+                    # In place, as these arrays are large next to a window's.
+                    g *= 0.1 / x.size
+                    mean[k] *= 0.9
+                    mean[k] += g
+                    g *= g
+                    square[k] *= 0.99
+                    square[k] += g
+                    np.sqrt(square[k], out=g)
+                    g += 1e-6
+                    np.divide(mean[k], g, out=g)
+                    g *= pace
+                    self.weights[k] -= g
 
     def _learned_from(self, counts: np.ndarray) -> dict[str, np.ndarray]:
         """How many of the tokens in ``counts`` each of the weights has learned from."""
