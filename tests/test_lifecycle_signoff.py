@@ -5,8 +5,10 @@ from decimal import Decimal
 
 from tieout import schemas
 from tieout.plans import lifecycle, signoff
+from tieout.sources.tables import Tables
 
 from .builders import D, maps, source_df, target_df, taxonomy
+from .conftest import data_dir
 
 T = dt.datetime
 
@@ -97,3 +99,15 @@ def test_previous_status_equals_per_break_lag_across_partitions(spark):
         want.append((brk, event_id, last.get(brk, "OPEN"), status))
         last[brk] = status
     assert got == sorted(want)
+
+
+def test_the_gate_uses_the_published_match_rate(spark):
+    root = data_dir("odd")
+    t = Tables(spark, root)
+    tables = [t.source_trades, t.target_trades, t.account_map, t.security_map, t.break_taxonomy]
+    rate = signoff.accuracy_metrics(*tables).first().economic_match_rate
+    rest = [t.recon_breaks, t.break_waivers, t.trade_exclusions, t.recon_daily_summary]
+    gates = [signoff.signoff_gate(*tables, *rest, accuracy_target=target) for target in (rate, rate + 1e-9)]
+    assert [g.first().accuracy for g in gates] == ["PASS", "FAIL"]
+    plan = gates[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 11

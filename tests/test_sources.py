@@ -80,6 +80,20 @@ def test_conform_rounds_and_flags(spark):
     assert conform_rejects(conform_types(raw, schema)).count() == 2
 
 
+def test_cut_off_dates_and_times_are_faults(spark):
+    schema = schemas._struct(("key", schemas.S), ("day", schemas.D), ("at", schemas.TS))
+    good = [("A", "2026-02-03", "2026-02-03 04:05:06"), ("B", None, "2026-02-03T04:05:06.123456")]
+    bad = [("C", "2026", "2026-02-03"), ("D", "2026-02", "2026-02-03 04"), ("E", "2026-02-03T99", "04:05:06"),
+           ("F", " 2026-02-03", "2026-02-03 04:05:99"), ("G", "2026-02-30", "")]
+    rows = conform_types(spark.createDataFrame(good + bad, "key string, day string, at string"), schema).collect()
+    assert {r.key: r.conform_errors for r in rows} == {k: [] if k in "AB" else ["day", "at"] for k, *_ in good + bad}
+    folder = tempfile.mkdtemp(prefix="tieout-dates-")
+    with open(f"{folder}/x.csv", "w") as out:
+        out.write("key,day,at\nA,2026-02-03,\\N\nB,2026,\\N\nC,2026-02,\\N\nD,2026-02-03T99,\\N\n")
+    loaded, failed = csv_extract_load(spark, f"{folder}/x.csv", schema)
+    assert [r.key for r in loaded.collect()] == ["A"] and [r.conform_errors for r in failed.collect()] == [["day"]] * 3
+
+
 def test_primary_key_and_not_null_checks(spark):
     m = spark.createDataFrame([("A", "X"), ("A", "Y"), ("B ", None), ("B", "Z"), (None, "Q")], schemas.ACCOUNT_MAP)
     pk = {(r.key_value, r.row_count) for r in checks.check_primary_key(m, "source_account_id", "account_map").collect()}

@@ -9,7 +9,7 @@ import pytest
 from tieout import schemas
 from tieout.plans import jobs
 from tieout.sources.csv_extract import write_csv_extract
-from tieout.sources.store import publish, read as store_read
+from tieout.sources.store import LOG_SCHEMA, publish, read as store_read
 from tieout.sources.tables import Tables
 
 from .builders import maps, source_df, target_df, taxonomy
@@ -105,3 +105,24 @@ def test_a_whole_run_can_be_repeated(spark):
     assert jobs.migration_run(spark, root, store, run_ts=RUN).count() == 0
     assert spark.table("open_breaks").count() == 0
     assert store_read(spark, f"{store}/completeness_metrics.parquet").count() > 0
+
+
+def test_a_summary_write_that_stops_leaves_the_old_day(spark, monkeypatch):
+    store = tempfile.mkdtemp(prefix="tieout-summary-")
+    jobs.reload_extracts(spark, _extracts(spark), store)
+    jobs.reconcile_trades(spark, store, store, run_ts=RUN)
+    before = jobs.daily_summary_upsert(spark, store, store).collect()
+    other = jobs.daily_summary_upsert(spark, store, store, as_of=jobs.SUMMARY_DATE - dt.timedelta(days=1)).collect()
+    assert len(before) == 1 and len(other) == 2
+    create = type(spark).createDataFrame
+
+    def fail(self, data, schema=None, *args, **kwargs):
+        if schema == LOG_SCHEMA:
+            raise OSError("stopped before the new version was named")
+        return create(self, data, schema, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "createDataFrame", fail)
+    with pytest.raises(OSError, match="stopped"):
+        jobs.daily_summary_upsert(spark, store, store, replace_day=True)
+    monkeypatch.undo()
+    assert sorted(Tables(spark, store).recon_daily_summary.collect()) == sorted(other)

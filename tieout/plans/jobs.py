@@ -21,8 +21,8 @@ from tieout.config import COMPACT, STANDARD
 from tieout.operators import checks
 from tieout.operators.matching import legacy_pairs
 from tieout.operators.population import dedupe_replays as _dedupe, eligible_population as _eligible, replay_order
-from tieout.plans import (analytics, conversions, episodes, exposure, lifecycle, options, parallel, register, reports,
-                          signoff, tieouts)
+from tieout.plans import (analytics, conversions, custody, dossier, episodes, exposure, lifecycle, options, parallel,
+                          register, reports, signoff, source_gaps, tieouts)
 from tieout.plans import reconcile as R
 from tieout.session import scratch_folder
 from tieout.sources import store as tables
@@ -231,17 +231,18 @@ def daily_summary_upsert(spark: SparkSession, root: str, store: str, as_of: dt.d
     """Upsert today's counts into ``store/recon_daily_summary.parquet``; returns the table.
 
     Rows of the day whose code has no breaks any more stay as they are, or go
-    with ``replace_day``.  The first run creates the table.
+    with ``replace_day``.  The first run creates the table.  The summary is
+    replaced as a whole, so a run that stops half-way leaves the old one.
     """
     t = _t(spark, root)
     path = f"{store}/recon_daily_summary.parquet"
-    found = tables.exists(spark, path)
-    existing = spark.read.parquet(path) if found else spark.createDataFrame([], schemas.RECON_DAILY_SUMMARY)
+    existing = tables.read(spark, path) if tables.exists(spark, path) else spark.createDataFrame([], schemas.RECON_DAILY_SUMMARY)
     fresh = reports.daily_summary(t.recon_breaks, t.break_taxonomy, as_of)
-    today = existing.where(F.col("as_of_date") == F.lit(as_of)).dropDuplicates(["as_of_date", "break_code"])
+    of_day = F.col("as_of_date") == F.lit(as_of)
+    today = existing.where(of_day).dropDuplicates(["as_of_date", "break_code"])
     merged = fresh if replace_day else reports.upsert_daily_summary(today, fresh)
-    reports.write_daily_summary(spark, merged, path, [as_of], scratch_folder(spark, "summary"))
-    return conform(spark.read.parquet(path), schemas.RECON_DAILY_SUMMARY)
+    rows = conform(existing.where(~of_day).unionByName(merged), schemas.RECON_DAILY_SUMMARY)
+    return tables.publish(spark, rows.coalesce(1), path)
 
 
 def publish_views(spark, root):
@@ -700,3 +701,21 @@ def open_break_exposure(spark, root):
 def break_episodes(spark, root):
     """How long each break lasted, and whether it came back."""
     return episodes.break_episodes(_t(spark, root).recon_breaks)
+
+
+def break_dossier(spark, root):
+    """Everything recorded about each break, over all runs, as one timeline."""
+    t = _t(spark, root)
+    return dossier.break_dossier(t.recon_breaks, t.break_taxonomy, t.break_status_events, t.break_evidence, t.break_waivers)
+
+
+def extract_gaps(spark, root):
+    """Trades that targets, allocations, breaks or exclusions name but the source extract lacks."""
+    t = _t(spark, root)
+    return source_gaps.extract_gaps(t.source_trades, t.target_trades, t.get("allocations"), t.recon_breaks, t.trade_exclusions)
+
+
+def custodian_settlement(spark: SparkSession, root: str, statement: DataFrame | None = None) -> DataFrame:
+    """Target trades against a custodian's statement, by default ``root/custodian_statement.parquet``."""
+    t = _t(spark, root)
+    return custody.custodian_settlement(t.target_trades, t.get("custodian_statement") if statement is None else statement)

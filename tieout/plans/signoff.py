@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tieout.config import ReconConfig, STANDARD
 from tieout.functions.text import is_blank_id, norm_status
 from tieout.operators.matching import legacy_pairs
-from tieout.operators.rules import raw_flag_columns, RAW_FLAGS
+from tieout.operators.rules import flag, gross_diff, price_diff, quantity_diff, raw_flag_columns, RAW_FLAGS
 from tieout.operators.window import window_filter
 from tieout.plans import reconcile as R
 from tieout.plans.register import current_break_register
@@ -59,17 +59,18 @@ def unmapped_ids(src_w: DataFrame, account_map: DataFrame, security_map: DataFra
 
 def mapping_coverage(src: DataFrame, account_map: DataFrame, security_map: DataFrame,
                      cfg: ReconConfig = STANDARD) -> DataFrame:
-    src_w = window_filter(src, cfg)
-    ids = src_w.select(F.explode(F.array(
-        F.struct(F.lit("account").alias("map_name"), F.col("account_id").alias("source_id")),
-        F.struct(F.lit("security").alias("map_name"), F.col("security_id").alias("source_id")),
-    )).alias("x")).select("x.*").distinct()
-    un = unmapped_ids(src_w, account_map, security_map).select("map_name", "source_id").distinct() \
-        .withColumn("_un", F.lit(1))
-    j = ids.join(un, ["map_name", "source_id"], "left")
-    agg = j.groupBy("map_name").agg(
-        F.count(F.lit(1)).alias("in_scope_ids"), F.count("_un").alias("unmapped_ids")
-    )
+    """Distinct in-window source ids per crosswalk and how many have no target.
+
+    Trades are reduced to their distinct ids before the crosswalks are looked up.
+    """
+    named = lambda kind, c: F.struct(F.lit(kind).alias("map_name"), F.col(c).alias("source_id"))
+    ids = window_filter(src, cfg).select(F.explode(F.array(
+        named("account", "account_id"), named("security", "security_id"))).alias("x")).select("x.*").distinct()
+    mapped = [_mapped_keys(m, f"source_{kind}_id", f"target_{kind}_id").select(
+        F.lit(kind).alias("map_name"), F.col("_id").alias("source_id"), F.lit(1).alias("_mapped"))
+        for kind, m in (("account", account_map), ("security", security_map))]
+    agg = ids.join(mapped[0].unionByName(mapped[1]), ["map_name", "source_id"], "left").groupBy("map_name").agg(
+        F.count(F.lit(1)).alias("in_scope_ids"), F.count_if(F.col("_mapped").isNull()).alias("unmapped_ids"))
     names = ids.sparkSession.createDataFrame([("account",), ("security",)], "map_name string")
     out = names.join(agg, "map_name", "left").select(
         "map_name",
@@ -165,18 +166,22 @@ def signoff_gate(src, tgt, account_map, security_map, taxonomy, register, waiver
     Thresholds are parameters.  PASS_WITH_EXCEPTIONS means a test passes only
     through approved exclusions or waivers.
     """
-    carried = window_filter(tgt, cfg).where(~is_blank_id(F.col("legacy_trade_id"))).select(
-        F.col("legacy_trade_id").alias("source_trade_id")).distinct()
-    missing = window_filter(src, cfg).select("source_trade_id").distinct().join(carried, "source_trade_id", "left_anti")
+    # One meeting of trades and targets gives both the match rate and the trades without a target.
+    pairs = legacy_pairs(R.looked_up_sources(src, account_map, security_map, cfg), R.targets_in_window(tgt, cfg), "left")
+    differs = flag(quantity_diff()) | flag(price_diff(cfg)) | flag(gross_diff(cfg))
+    matched = F.col("t_legacy_trade_id").isNotNull()
+    trades = pairs.groupBy(F.col("s_source_trade_id").alias("source_trade_id")).agg(
+        F.count_if(matched).alias("pairs"), F.count_if(matched & ~differs).alias("equal"))
     approved = exclusions.where(F.col("approved_by").isNotNull()).select(
-        "source_trade_id", F.lit(True).alias("_approved")).distinct()
-    comp = missing.join(approved, "source_trade_id", "left").agg(
-        F.count(F.lit(1)).alias("source_missing"), F.count_if(F.col("_approved").isNull()).alias("_unexpl"))
+        "source_trade_id", F.lit(True).alias("approved")).distinct()
+    figures = trades.join(approved, "source_trade_id", "left").agg(
+        F.count_if(F.col("pairs") == 0).alias("source_missing"),
+        F.count_if((F.col("pairs") == 0) & F.col("approved").isNull()).alias("_unexpl"),
+        F.sum("pairs").alias("_pairs"), F.sum("equal").alias("_equal"))
     completeness = F.when(F.col("source_missing") == 0, "PASS").when(F.col("_unexpl") == 0, "PASS_WITH_EXCEPTIONS") \
         .otherwise("FAIL")
-
-    acc = accuracy_metrics(src, tgt, account_map, security_map, taxonomy, cfg).select("economic_match_rate")
-    accuracy = F.when(F.col("economic_match_rate") >= float(accuracy_target), "PASS").otherwise("FAIL")
+    rate = F.when(F.col("_pairs") > 0, F.col("_equal").cast("double") / F.col("_pairs"))
+    accuracy = F.when(rate >= float(accuracy_target), "PASS").otherwise("FAIL")
 
     cur = apply_waivers(current_break_register(register), waivers)
     tax = taxonomy.select("break_code", "severity")
@@ -191,7 +196,7 @@ def signoff_gate(src, tgt, account_map, security_map, taxonomy, register, waiver
     ties = summary_register_tieout(register, taxonomy, summary, as_of).agg(
         F.coalesce(F.min(F.col("tied").cast("int")), F.lit(1)).alias("_ties")
     )
-    one = one_row_join(comp, acc, gov, ties)
+    one = one_row_join(figures, gov, ties)
     g = one.select(
         completeness.alias("completeness"), accuracy.alias("accuracy"), governance.alias("governance"),
         (F.col("_ties") == 1).alias("summary_ties"),

@@ -4,6 +4,8 @@ Raw values (typically text) are cast with ``try_cast``: a value that cannot be
 parsed or does not fit the declared precision becomes NULL instead of failing
 the job, and the row is flagged with the offending column names.  Decimals
 are rounded half-up to their declared scale first, as a typed load would.
+Dates and timestamps must be written out in full: a cast alone would read a
+cut-off date such as ``2026`` as its first day.
 """
 
 from __future__ import annotations
@@ -13,6 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+DATE = r"\d{4}-\d{2}-\d{2}"
+WRITTEN = {
+    T.DateType: f"^{DATE}$",
+    T.TimestampNTZType: rf"^{DATE}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?$",
+    T.TimestampType: rf"^{DATE}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?(Z|[+-]\d{{2}}:\d{{2}})?$",
+}
+
+
 def _conform_col(name: str, dtype: T.DataType):
     raw = F.col(name)
     if isinstance(dtype, T.DecimalType):
@@ -22,6 +32,8 @@ def _conform_col(name: str, dtype: T.DataType):
         typed = F.expr(f"try_cast(round({wide}, {dtype.scale}) AS {dtype.simpleString()})")
     else:
         typed = F.expr(f"try_cast(`{name}` AS {dtype.simpleString()})")
+        if type(dtype) in WRITTEN:
+            typed = F.when(raw.cast("string").rlike(WRITTEN[type(dtype)]), typed)
     bad = raw.isNotNull() & typed.isNull()
     return typed.alias(name), F.when(bad, F.lit(name))
 
