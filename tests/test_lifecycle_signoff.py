@@ -1,7 +1,6 @@
 """Lifecycle, evidence and the sign-off verdicts on made-up registers."""
 
 import datetime as dt
-from decimal import Decimal
 
 from tieout import schemas
 from tieout.plans import lifecycle, signoff
