@@ -100,7 +100,8 @@ def test_fingerprint_equals_a_bit_by_bit_count():
     assert simhash.fingerprint_of("A b") % 2**64 == xxhash.xxh64_intdigest("a b", 42)
 
 
-def test_close_pairs_equal_all_pairs_compared(spark):
+@pytest.mark.parametrize("bits", [0, 1, 2, 3])
+def test_close_pairs_equal_all_pairs_compared(spark, bits):
     prints = [int(x) for x in RNG.integers(-2**63, 2**63 - 1, 60)] + [0, -1]
     for f in list(prints):
         flips = RNG.choice(64, 3, replace=False)
@@ -110,10 +111,17 @@ def test_close_pairs_equal_all_pairs_compared(spark):
                 g ^= 1 << int(b)
             prints.append(g - 2**64 if g >= 2**63 else g)
     prints = sorted(set(prints))
-    near = lambda a, b: bin((a ^ b) % 2**64).count("1") <= 2
+    near = lambda a, b: bin((a ^ b) % 2**64).count("1") <= bits
     want = {(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints) if i < j and near(a, b)}
     table = spark.createDataFrame(list(enumerate(prints)), "id long, f long")
-    assert {(r.a, r.b) for r in simhash.close_pairs(table).collect()} == want
+    assert {(r.a, r.b) for r in simhash.close_pairs(table, bits).collect()} == want
+
+
+def test_unrelated_fingerprints_rarely_share_a_cell(spark):
+    prints = [(i, int(f)) for i, f in enumerate(RNG.integers(-2**63, 2**63 - 1, 20000))]
+    cells = simhash._cells(spark.createDataFrame(prints, "id long, f long"), 2)
+    met = cells.groupBy("plane", "cell").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    assert met <= 60  # about 16 of 200 million pairs are expected
 
 
 def test_near_duplicates_name_the_smallest_id(spark, docs, empty):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -47,36 +48,38 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     return marked(text)
 
 
-def _cells(prints: DataFrame) -> DataFrame:
-    """Grid cells of each fingerprint: ones per 2-bit segment, for either half of the bits.
+def _cells(prints: DataFrame, bits: int) -> DataFrame:
+    """Grid cells ``(plane, cell)`` of each fingerprint, from its ones per 2-bit segment.
 
-    ``counts`` holds the 32 segment counts, two bits each.  A cell is one half
-    of them (16 counts) with the half's number in front.
+    ``counts`` holds the 32 segment counts, two bits each.  The segments form
+    ``bits`` + 3 parts; each choice of three parts spans a plane of the grid, and
+    a fingerprint's cell there is its counts in those parts.
     """
     even = 0x5555555555555555
-    bits = prints.selectExpr("*", f"f & {even}L AS low", f"shiftrightunsigned(f, 1) & {even}L AS high")
-    counts = bits.selectExpr("f", "id", "shiftleft(low & high, 1) | (low ^ high) AS counts")
-    return counts.select("f", "id", F.explode(F.array(
-        F.expr("shiftrightunsigned(counts, 32)"), F.expr("(counts & 4294967295L) | 4294967296L"))).alias("cell"))
+    halves = prints.selectExpr("*", f"f & {even}L AS low", f"shiftrightunsigned(f, 1) & {even}L AS high")
+    counts = halves.selectExpr("f", "id", "shiftleft(low & high, 1) | (low ^ high) AS counts")
+    edges = [32 * i // (bits + 3) for i in range(bits + 4)]
+    parts = [(1 << 2 * hi) - (1 << 2 * lo) for lo, hi in pairwise(edges)]
+    masks = np.array([sum(chosen) for chosen in combinations(parts, 3)], dtype=np.uint64).view(np.int64)
+    cells = F.array(*(F.col("counts").bitwiseAND(F.lit(int(m))) for m in masks))
+    return counts.select("f", "id", F.posexplode(cells).alias("plane", "cell"))
 
 
 def close_pairs(prints: DataFrame, bits: int = 2) -> DataFrame:
     """Pairs ``(a, b)`` of ids in ``prints (id, f)`` whose fingerprints differ in 1 to ``bits`` bits.
 
     The Manhattan distance of two count vectors never exceeds the number of
-    differing bits.  Within two bits one half of the vector is therefore at
-    distance 0 or 1, so each fingerprint meets those in its own cell and those
-    one step up along an axis, in either half; the bits are then compared.
+    differing bits.  Within ``bits`` steps at most ``bits`` parts of the vectors
+    differ, so at least three parts agree and the two fingerprints share a cell;
+    those that do are compared bit by bit.  Unrelated fingerprints share one of
+    the ten cells for two bits about once in 13 million pairs.
     """
     if not 0 <= bits <= 3:
         raise ValueError("the grid reaches fingerprints up to 3 bits apart")
-    own = _cells(prints)
-    steps = F.expr("""transform(filter(sequence(0, 15), j -> (shiftrightunsigned(cell, 2 * j) & 3L) < 2),
-                                j -> cell + shiftleft(1L, 2 * j))""")
-    reach = own.select(F.col("f").alias("g"), F.col("id").alias("other"),
-                       F.explode(F.concat(F.array("cell"), steps)).alias("cell"))
-    met = own.join(reach, (own.cell == reach.cell) & (own.f != reach.g)
-                   & (F.bit_count(own.f.bitwiseXOR(reach.g)) <= bits))
+    one = _cells(prints, bits)
+    two = one.select(F.col("f").alias("g"), F.col("id").alias("other"), "plane", "cell")
+    met = one.join(two, ["plane", "cell"]).filter(
+        (F.col("f") < F.col("g")) & (F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= bits))
     return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
