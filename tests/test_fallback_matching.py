@@ -1,6 +1,7 @@
 """Fallback matching checked against brute-force versions on real tables."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
@@ -54,19 +55,56 @@ def test_greedy_prefers_closest_price_on_a_made_up_chain(spark):
     assert got == sorted(want)
 
 
-def test_identical_trades_pair_by_rank_without_rounds(spark, monkeypatch):
-    """1000 equal made-up trades a side, next to a small group with two target prices."""
-    left = []
-    greedy = fingerprint.greedy_assignment
-    monkeypatch.setattr(fingerprint, "greedy_assignment", lambda c: left.append(c.count()) or greedy(c))
-    s = source_df(spark, [dict(source_trade_id=f"S{i:04}") for i in range(1000)]
-                  + [dict(source_trade_id=f"X{i}", quantity="7") for i in range(2)])
-    t = target_df(spark, [dict(target_trade_id=f"T{i:04}") for i in range(990)]
-                  + [dict(target_trade_id=f"Y{i}", quantity="7", price=p) for i, p in enumerate(["50.0001", "50"])])
-    norm = R.looked_up_sources(s, *maps(spark))
-    got = sorted(tuple(r)[:2] for r in fingerprint.fingerprint_assignment(norm, s, t).collect())
-    assert got == [(f"S{i:04}", f"T{i:04}") for i in range(990)] + [("X0", "Y1"), ("X1", "Y0")]
-    assert left == [4]
+def _sequential(sources, targets):
+    """Brute force over made-up ``(id, price)`` lists."""
+    return python_greedy([dict(source_trade_id=s, target_trade_id=t, price_diff=abs(Decimal(p) - Decimal(q)))
+                          for s, p in sources for t, q in targets if abs(Decimal(p) - Decimal(q)) <= Decimal("0.0001")])
+
+
+def _assigned(spark, sources, targets):
+    s = source_df(spark, [dict(source_trade_id=i, price=p) for i, p in sources])
+    t = target_df(spark, [dict(target_trade_id=i, price=p) for i, p in targets])
+    return sorted(tuple(r) for r in fingerprint.fingerprint_assignment(R.looked_up_sources(s, *maps(spark)), s, t).collect())
+
+
+def test_equal_trades_at_close_prices_pair_by_rank_in_few_rounds(spark, monkeypatch):
+    """1000 made-up trades at each of three close prices, unevenly dealt to the target side."""
+    listed, rounds = [], []
+    greedy, stars = fingerprint.greedy_assignment, fingerprint._next_stars
+    monkeypatch.setattr(fingerprint, "greedy_assignment", lambda c: listed.append(c.count()) or greedy(c))
+    monkeypatch.setattr(fingerprint, "_next_stars", lambda p: rounds.append(1) or stars(p))
+    prices = ["50", "50.0001", "50.0002"]
+    sources = [(f"S{i * 7919 % 3000:04}", prices[i % 3]) for i in range(3000)]
+    targets = [(f"T{i * 6007 % 3000:04}", prices[0 if i < 700 else 1 if i < 2100 else 2]) for i in range(3000)]
+    assert _assigned(spark, sources, targets) == _sequential(sources, targets)
+    assert listed == [0] and len(rounds) <= 3
+
+
+@pytest.mark.parametrize("seed, step, shared", [(5, "0.0001", []), (6, "0.00004", []), (7, "0.00003", [("S03", "50.0001")])])
+def test_assignment_over_uneven_and_chained_prices(spark, seed, step, shared):
+    """Made-up prices a few steps apart, among them chains of equal distances, and an id with two prices."""
+    rng = random.Random(seed)
+    price = lambda: str(50 + Decimal(step) * rng.randrange(7))
+    sources = [(f"S{i:02}", price()) for i in range(40)] + shared
+    targets = [(f"T{i:02}", price()) for i in range(35)]
+    assert _assigned(spark, sources, targets) == _sequential(sources, targets)
+
+
+def test_assignment_along_a_chain_of_equal_distances(spark):
+    chain = [("S1", "50"), ("S2", "50"), ("S3", "50.0002")], [("T1", "50.0001"), ("T2", "50.0003"), ("T3", "50.0001")]
+    assert _assigned(spark, *chain) == _sequential(*chain)
+
+
+def test_groups_of_equal_trades_need_one_edge_a_trade(spark, monkeypatch):
+    edges = []
+    whole = fingerprint.connected_groups
+    monkeypatch.setattr(fingerprint, "connected_groups", lambda n, e: edges.append(e.count()) or whole(n, e))
+    s = source_df(spark, [dict(source_trade_id=f"S{i}", price="50") for i in range(300)]
+                  + [dict(source_trade_id=f"X{i}", price="70") for i in range(2)])
+    t = target_df(spark, [dict(target_trade_id=f"T{i}", price="50.0001") for i in range(200)])
+    got = fingerprint.match_groups(R.looked_up_sources(s, *maps(spark)), s, t).collect()
+    assert Counter((r.group_id, r.group_size) for r in got) == {("S:S0", 500): 500, ("S:X0", 1): 1, ("S:X1", 1): 1}
+    assert edges == [501]
 
 
 def union_find_groups(nodes, edges):

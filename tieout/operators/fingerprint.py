@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.config import ReconConfig, STANDARD
@@ -139,42 +139,78 @@ def _price_pairs(s: DataFrame, t: DataFrame, tol: Decimal) -> DataFrame:
     return left.join(right, [*FP_KEYS, "_b"]).drop("_b").where(F.abs(F.col("t_price") - F.col("s_price")) <= F.lit(tol))
 
 
-def _standing_alone(pairs: DataFrame, s: DataFrame, t: DataFrame) -> DataFrame:
-    """Price pairs whose trades have no candidate outside the pair."""
-    alone = pairs
-    for rows, trade_id, price in ((s, "source_trade_id", "s_price"), (t, "target_trade_id", "t_price")):
-        key = [*FP_KEYS, price]
-        several = pairs.groupBy(*key).count().where("count > 1").select(*key)
+def _without_shared(pairs: DataFrame, s: DataFrame, t: DataFrame) -> DataFrame:
+    """Price pairs of fingerprints in which every trade id stands under one fingerprint and price only."""
+    for rows, trade_id in ((s, "source_trade_id"), (t, "target_trade_id")):
         repeated = rows.groupBy(trade_id).count().where("count > 1").select(trade_id)
-        shared = rows.join(repeated, trade_id, "left_semi").select(*key)
-        alone = alone.join(several.unionByName(shared).distinct(), key, "left_anti")
-    return alone
+        shared = rows.join(repeated, trade_id, "left_semi").select(*FP_KEYS).distinct()
+        pairs = pairs.join(shared, FP_KEYS, "left_anti")
+    return pairs
+
+
+def _next_stars(pairs: DataFrame) -> DataFrame:
+    """Price pairs that come before every other pair of their prices, with the price ``hub`` they share.
+
+    A price's nearest pairs are those with its smallest difference.  Where one
+    price is nearest to one or two others, and these have no pair as near
+    elsewhere, its trades and theirs can be matched whatever happens around them.
+    Windows run over the prices within tolerance of one price, never over trades.
+    """
+    by_s, by_t = (Window.partitionBy(*FP_KEYS, price) for price in ("s_price", "t_price"))
+    near_s, near_t = F.col("diff") == F.col("min_s"), F.col("diff") == F.col("min_t")
+    at = pairs.withColumn("min_s", F.min("diff").over(by_s)).withColumn("min_t", F.min("diff").over(by_t))
+    at = at.withColumn("clear_s", F.every(~near_s | near_t).over(by_s)).withColumn(
+        "clear_t", F.every(~near_t | near_s).over(by_t))
+    at = at.withColumn("single_s", F.col("clear_s") & (F.count_if(near_s).over(by_s) == 1)).withColumn(
+        "single_t", F.col("clear_t") & (F.count_if(near_t).over(by_t) == 1))
+    at = at.withColumn("s_hub", F.col("clear_s") & F.every(~near_s | F.col("single_t")).over(by_s)).withColumn(
+        "t_hub", F.col("clear_t") & F.every(~near_t | F.col("single_s")).over(by_t))
+    return at.where(near_s & near_t & (F.col("s_hub") | F.col("t_hub"))).select(
+        *FP_KEYS, "s_price", "t_price",
+        F.when(F.col("s_hub"), F.struct(F.lit("S").alias("side"), F.col("s_price").alias("price")))
+        .otherwise(F.struct(F.lit("T").alias("side"), F.col("t_price").alias("price"))).alias("hub"))
 
 
 def fingerprint_assignment(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:
     """One-to-one matches of unmatched trades, closest price first, then smaller ids.
 
-    Trades that agree in everything form blocks.  In a block whose trades have
-    no other candidates all prices are equally far apart, so taking the smallest
-    ids first means pairing both sides by rank: no list of pairs is built and no
-    round is needed, however many equal trades there are.  The other candidates
-    go through ``greedy_assignment``.
+    Trades that agree in fingerprint and price are interchangeable but for their
+    ids.  So each round finds the price pairs that are next in order and pairs
+    their trades by rank, without a list of trade pairs.  A round uses up all
+    trades of at least one price in every pair it takes, so there are never more
+    rounds than prices within reach of each other, however many trades share them.
+
+    Two cases go through ``greedy_assignment``, which lists pairs of trades:
+    fingerprints with a trade id that stands under several of them or several
+    prices, and chains of four or more prices the same distance apart.
     """
     s = _priced(unmatched_sources(norm, tw), "source_trade_id", "s_price", "exp_account_id", "exp_security_id")
     t = _priced(unmatched_targets(sw, tw), "target_trade_id", "t_price", "account_id", "security_id")
-    pairs = _cut(_price_pairs(s, t, cfg.price_tol))
-    alone = _cut(_standing_alone(pairs, s, t))
-    block = [*FP_KEYS, "s_price", "t_price"]
     diff = F.abs(F.col("t_price") - F.col("s_price")).cast("decimal(21,10)")
-
-    def side(rows, price):
-        return ranked(rows.join(alone, [*FP_KEYS, price]), block, rows.columns[0], "_rank")
-
-    by_rank = side(s, "s_price").join(side(t, "t_price"), [*block, "_rank"]).select(
-        "source_trade_id", "target_trade_id", diff.alias("price_diff"))
-    others = pairs.join(alone, block, "left_anti").join(s, [*FP_KEYS, "s_price"]).join(t, [*FP_KEYS, "t_price"])
-    cands = others.groupBy("source_trade_id", "target_trade_id").agg(F.min(diff).alias("price_diff"))
-    return by_rank.unionByName(greedy_assignment(cands))
+    pairs = _cut(_price_pairs(s, t, cfg.price_tol).withColumn("diff", diff))
+    left = _cut(_without_shared(pairs, s, t))
+    shared = pairs.join(left.select(*FP_KEYS).distinct(), FP_KEYS, "left_anti")
+    s_key, t_key = [*FP_KEYS, "s_price"], [*FP_KEYS, "t_price"]
+    hub = [*FP_KEYS, "hub"]
+    matched = []
+    while not left.isEmpty():
+        stars = _cut(_next_stars(left))
+        if stars.isEmpty():
+            break
+        s_rank = ranked(s.join(stars.select(*s_key, "hub").distinct(), s_key), hub, "source_trade_id", "_rank")
+        t_rank = ranked(t.join(stars.select(*t_key, "hub").distinct(), t_key), hub, "target_trade_id", "_rank")
+        found = _cut(s_rank.join(t_rank, [*hub, "_rank"]).select(
+            "source_trade_id", "target_trade_id", diff.alias("price_diff")))
+        matched.append(found)
+        s = _cut(s.join(found, "source_trade_id", "left_anti"))
+        t = _cut(t.join(found, "target_trade_id", "left_anti"))
+        left = _cut(left.join(s.select(*s_key).distinct(), s_key, "left_semi")
+                    .join(t.select(*t_key).distinct(), t_key, "left_semi"))
+    others = shared.unionByName(left).join(s, s_key).join(t, t_key)
+    out = greedy_assignment(others.groupBy("source_trade_id", "target_trade_id").agg(F.min("diff").alias("price_diff")))
+    for found in matched:
+        out = out.unionByName(found)
+    return out
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -189,16 +225,34 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return named.join(sizes, "group_id").select("node_id", "group_id", "group_size")
 
 
+def _price_links(s: DataFrame, t: DataFrame, tol: Decimal) -> DataFrame:
+    """Edges ``(a, b)`` that connect all trades with a price pair through one node for each side's price.
+
+    Equal trades so cost one edge each instead of one for each pair.  The names of
+    price nodes start with '~' and sort behind all trades.
+    """
+    pairs = _cut(_price_pairs(s, t, tol))
+
+    def node(side: str):
+        return F.concat(F.lit(f"~{side}:"), _content_key([*FP_KEYS, f"{side}_price"]))
+
+    edges = pairs.select(node("s").alias("a"), node("t").alias("b"))
+    for rows, side, trade_id in ((s, "s", "source_trade_id"), (t, "t", "target_trade_id")):
+        key = [*FP_KEYS, f"{side}_price"]
+        linked = rows.join(pairs.select(*key).distinct(), key, "left_semi")
+        edges = edges.unionByName(linked.select(
+            F.concat(F.lit(f"{side.upper()}:"), trade_id).alias("a"), node(side).alias("b")))
+    return edges
+
+
 def match_groups(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:
+    """Trades linked by legacy id or fingerprint, as connected groups; unlinked trades are groups of one."""
     s_nodes = sw.select(F.concat(F.lit("S:"), F.col("source_trade_id")).alias("node_id"))
     t_nodes = tw.select(F.concat(F.lit("T:"), F.col("target_trade_id")).alias("node_id"))
-    nodes = s_nodes.unionByName(t_nodes).distinct()
     keyed = tw.where(~is_blank_id(F.col("legacy_trade_id")))
     by_key = sw.select("source_trade_id").distinct().join(
-        keyed.select("target_trade_id", "legacy_trade_id"), F.col("source_trade_id") == F.col("legacy_trade_id"))
-    fp = candidate_pairs(norm, sw, tw, cfg).select("source_trade_id", "target_trade_id")
-    edges = by_key.select("source_trade_id", "target_trade_id").unionByName(fp).distinct().select(
-        F.concat(F.lit("S:"), F.col("source_trade_id")).alias("a"),
-        F.concat(F.lit("T:"), F.col("target_trade_id")).alias("b"),
-    )
-    return connected_groups(nodes, edges)
+        keyed.select("target_trade_id", "legacy_trade_id"), F.col("source_trade_id") == F.col("legacy_trade_id")
+    ).select(F.concat(F.lit("S:"), "source_trade_id").alias("a"), F.concat(F.lit("T:"), "target_trade_id").alias("b"))
+    s = _priced(unmatched_sources(norm, tw), "source_trade_id", "s_price", "exp_account_id", "exp_security_id")
+    t = _priced(unmatched_targets(sw, tw), "target_trade_id", "t_price", "account_id", "security_id")
+    return connected_groups(s_nodes.unionByName(t_nodes), by_key.unionByName(_price_links(s, t, cfg.price_tol)))
