@@ -1,13 +1,15 @@
 """Streaming jobs: restart in the middle and still equal the batch result."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from collections import Counter
 
 from tieout import schemas
 from tieout.plans import reconcile as R
-from tieout.streaming.reconcile import StreamingReconciler
+from tieout.sources import store
+from tieout.streaming.reconcile import StreamingReconciler, tagged
 from tieout.streaming.status import run_break_status
 
 from .builders import D, maps, source_df, target_df
@@ -43,6 +45,35 @@ def test_reconcile_stream_restart_and_late_rows(spark):
     # Running again with no new input changes nothing.
     again = Counter(tuple(r) for r in StreamingReconciler(spark, state, am, sm).run(src_dir, tgt_dir).collect())
     assert again == batch
+    assert Counter(tuple(r)[1:-1] for r in store.read(spark, f"{state}/register").collect()) == batch
+
+
+def test_register_table_takes_in_results_and_reads_only_newer_ones(spark):
+    am, sm = maps(spark)
+    state = tempfile.mkdtemp(prefix="tieout-state-")
+    rec = StreamingReconciler(spark, state, am, sm, register_every=2)
+    none = dict(src=source_df(spark, []), tgt=target_df(spark, []))
+    deliveries = [dict(none, src=source_df(spark, [dict(source_trade_id=f"S{i}") for i in range(3)])),
+                  dict(none, tgt=target_df(spark, [dict(target_trade_id="T0", legacy_trade_id="S0"),
+                                                   dict(target_trade_id="T9", legacy_trade_id="")])),
+                  dict(none, tgt=target_df(spark, [dict(target_trade_id="T1", legacy_trade_id="S1")]))]
+    for batch_id, d in enumerate(deliveries):
+        rec.process(tagged(**d), batch_id)
+    stored = store.read(spark, f"{state}/register")
+    found = lambda rows: sorted((r.break_code, r.source_trade_id, r.target_trade_id) for r in rows.collect())
+    blank = ("NO_LEGACY_ID", None, "T9")
+    missing = lambda i: ("MISSING_IN_TARGET", f"S{i}", None)
+    assert found(stored) == [missing(1), missing(2), blank]
+    for name in ("keys", "keyed_breaks", "blank_breaks"):
+        for part in glob.glob(f"{state}/{name}/batch_id=[01]/*.parquet"):
+            with open(part, "wb") as file:
+                file.write(b"damaged on purpose: reading it fails")
+    assert found(rec.current_register()) == [missing(2), blank]
+    # A batch that is repeated after its results were taken in changes nothing.
+    rec.update_register()
+    rec.process(tagged(**deliveries[2]), 2)
+    rec.update_register()
+    assert found(rec.current_register()) == found(store.read(spark, f"{state}/register")) == [missing(2), blank]
 
 
 def test_status_stream_ignores_repeats_and_late_older_events(spark):

@@ -34,6 +34,11 @@ def _log(path: str) -> str:
     return f"{path}.versions"
 
 
+def has_versions(spark: SparkSession, path: str) -> bool:
+    """True once anything was published to ``path``."""
+    return _latest(spark, path)[1] != []
+
+
 def _latest(spark: SparkSession, path: str) -> tuple[int, list[str]]:
     """Number and version folders of the last complete write, ``(0, [])`` before the first."""
     if not exists(spark, _log(path)):
