@@ -100,3 +100,14 @@ def test_status_stream_reads_a_table_of_several_files(spark):
         found.append(sorted(map(tuple, run_break_status(
             spark, f"{root}/break_status_events.parquet", f"{root}/state").collect())))
     assert len(found[0]) == 7 and found[0] == found[1]
+
+
+def test_status_stream_takes_small_files_together_and_large_ones_apart(spark):
+    rows = [(i, i % 7, dt.datetime(2026, 1, 5, 8, i), "OPEN" if i < 10 else "CLOSED", "ops") for i in range(20)]
+    root = tempfile.mkdtemp(prefix="tieout-status-")
+    spark.createDataFrame(rows, schemas.BREAK_STATUS_EVENTS).repartition(4).write.parquet(f"{root}/events")
+    together = run_break_status(spark, f"{root}/events", f"{root}/together").collect()
+    apart = run_break_status(spark, f"{root}/events", f"{root}/apart", max_bytes_per_trigger=1).collect()
+    assert sorted(map(tuple, together)) == sorted(map(tuple, apart)) and len(together) == 7
+    assert len(glob.glob(f"{root}/together/current/batch_id=*")) == 1
+    assert len(glob.glob(f"{root}/apart/current/batch_id=*")) == 4
