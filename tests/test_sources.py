@@ -101,3 +101,17 @@ def test_primary_key_and_not_null_checks(spark):
     nn = {r.column_name: r.null_count for r in
           checks.check_not_null(m, ["source_account_id", "target_account_id"], "account_map").collect()}
     assert nn == {"source_account_id": 1, "target_account_id": 1}
+
+
+def test_only_lines_that_share_a_key_are_compared(spark):
+    from tieout.sources.sorting import sort_lines
+
+    rows = [("A", "1"), ("B", "2"), ("B", "2"), ("C", "3"), ("C", "4"), ("D", None)]
+    lines = spark.createDataFrame([(k, v, f"{k},{v}", False, []) for k, v in rows],
+                                  "k string, v string, raw_text string, wrong_fields boolean, conform_errors array<string>")
+    work = tempfile.mkdtemp(prefix="tieout-sort-") + "/shared"
+    stored, rejected = sort_lines(lines, ["k", "v"], "k", ["v"], work)
+    assert sorted(map(tuple, stored.collect())) == [("A", "1"), ("B", "2")]
+    assert sorted(map(tuple, rejected.collect())) == [
+        ("B,2", "REPEATED_KEY", 1), ("C,3", "REPEATED_KEY", 1), ("C,4", "REPEATED_KEY", 1), ("D,None", "NULL_REQUIRED", 1)]
+    assert spark.read.parquet(work).count() == 4

@@ -384,10 +384,12 @@ def load_sound_rows(spark: SparkSession, root: str, store: str, strict: bool = F
     work, sorted_rows, counts = scratch_folder(spark, "load"), {}, []
     for name in LOADED[:4]:
         schema, key = schemas.DECLARED[name], schemas.KEYS[name]
-        lines = register.write_and_read(
-            spark, read_lines(spark, f"{root}/{name}.csv", schema, multi_line), work, name)
+        # Each line is kept typed and as text, which compresses well.
+        read_lines(spark, f"{root}/{name}.csv", schema, multi_line).write.option("compression", "zstd").parquet(f"{work}/{name}")
+        lines = spark.read.parquet(f"{work}/{name}")
         version = replay_order(schema.names, key) if name == "source_trades" else None
-        stored, rejected = sort_lines(lines, schema.names, key, RELOAD_REQUIRED[name], version)
+        stored, rejected = sort_lines(lines, schema.names, key, RELOAD_REQUIRED[name],
+                                      f"{work}/{name}_shared", version)
         rejected = tables.publish(spark, rejected, f"{store}/{name}_rejected.parquet")
         sorted_rows[name] = stored
         counts.append(rejected.groupBy("outcome").agg(F.sum("row_count").alias("row_count")).select(
