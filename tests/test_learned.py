@@ -88,3 +88,24 @@ def test_values_within_the_band_are_in_neighbouring_buckets(spark):
     rows = spark.range(1, 2000).select(F.col("id").cast("double").alias("s"), (F.col("id") * 0.951).alias("t"))
     apart = F.abs(learned.log_bucket(F.col("s"), 0.05) - learned.log_bucket(F.col("t"), 0.05))
     assert rows.agg(F.max(apart)).first()[0] == 1
+
+
+def test_training_reads_written_examples_that_do_not_depend_on_blocks(spark, monkeypatch):
+    from .builders import maps, source_df, target_df
+
+    trades = [(i, str(10 + i // 2), "BUY" if i < 7 else "SELL") for i in range(12)]
+    s = source_df(spark, [dict(source_trade_id=f"S{i}", quantity=q, side=side) for i, q, side in trades])
+    t = target_df(spark, [dict(target_trade_id=f"T{i:02}", legacy_trade_id=f"S{i}", quantity=q, side=side) for i, q, side in trades])
+    norm, tw = R.looked_up_sources(s, *maps(spark)), R.targets_in_window(t)
+    found = []
+    for size in (1, 3, 1 << 16):
+        monkeypatch.setattr(learned, "NEXT_BLOCK", size)
+        found.append(sorted((r.s_source_trade_id, r.t_target_trade_id, r.label) for r in learned.training_pairs(norm, tw).collect()))
+    matched = [(f"S{i}", f"T{i:02}", 1.0) for i in range(12)]
+    following = [(f"S{i}", f"T{i + 1:02}", 0.0) for i in range(11) if i != 6]
+    assert found == [sorted(matched + following)] * 3
+
+    seen, train = [], learned.train_matcher
+    monkeypatch.setattr(learned, "train_matcher", lambda rows: seen.append(rows) or train(rows))
+    learned.learned_fallback_matcher(norm, R.sources_in_window(s), tw)
+    assert seen[0].columns == ["label", *learned.FEATURES] and seen[0].inputFiles()

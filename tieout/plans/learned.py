@@ -24,7 +24,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.config import ReconConfig, STANDARD
@@ -32,10 +32,15 @@ from tieout.functions.text import is_blank_id
 from tieout.operators.fingerprint import unmatched_sources, unmatched_targets
 from tieout.operators.matching import prefixed
 from tieout.operators.numbering import number_partitions
+from tieout.session import scratch_folder
 
 BLOCK = ["trade_date", "account_id", "security_id", "side"]
+MEASURES = ["quantity", "price", "gross_amount", "settle_date", "currency", "trader", "status"]
 FEATURES = ["qty_gap", "price_gap", "gross_gap", "settle_same", "currency_same", "trader_same", "status_same"]
 
+# Targets in order of security, side and quantity that one group of a window holds.
+NEXT_BLOCK = 1 << 16
+
 # Relative gaps; a pair within any of them is a candidate.
 BANDS = {"quantity": 0.05, "gross_amount": 0.05, "price": 0.0001}
 # Bucket of a zero; far from any logarithmic bucket of a decimal.
@@ -91,21 +96,34 @@ def training_pairs(norm: DataFrame, tw: DataFrame) -> DataFrame:
     tasks.
     """
     keyed = tw.where(~is_blank_id(F.col("legacy_trade_id"))).dropDuplicates(["target_trade_id"])
-    t = _target_block(keyed)
-    t_cols = [c for c in t.columns if c.startswith("t_")]
-    in_order = t.orderBy("t_security_id", "t_side", "t_quantity", "t_target_trade_id").checkpoint()
-    t = number_partitions(in_order, "_n")
-    t = t.join(t.select((F.col("_n") - 1).alias("_n"), F.struct(*t_cols).alias("_next")), "_n", "left")
-    s = _blocked(norm.where(F.col("exp_account_id").isNotNull() & F.col("exp_security_id").isNotNull()))
+    in_order = prefixed(keyed, "t_").orderBy("t_security_id", "t_side", "t_quantity", "t_target_trade_id").checkpoint()
+    t = _with_next(number_partitions(in_order, "_n"), "_n", ["t_target_trade_id", *["t_" + c for c in MEASURES]])
+    s = prefixed(norm.where(F.col("exp_account_id").isNotNull() & F.col("exp_security_id").isNotNull()), "s_")
     j = s.join(t, (F.col("s_source_trade_id") == F.col("t_legacy_trade_id"))
-               & (s["b_trade_date"] == t["b_trade_date"]) & (s["b_account_id"] == t["b_account_id"])
-               & (s["b_security_id"] == t["b_security_id"]) & (s["b_side"] == t["b_side"]))
-    s_cols = [c for c in s.columns if c.startswith("s_") or c.startswith("exp_")]
-    pos = j.select(*s_cols, *t_cols, F.lit(1.0).alias("label"))
-    other = ((F.col("_next.t_security_id") == F.col("t_security_id")) & (F.col("_next.t_side") == F.col("t_side"))
-             & (F.col("_next.t_legacy_trade_id") != F.col("t_legacy_trade_id")))
-    neg = j.where(other).select(*s_cols, "_next.*", F.lit(0.0).alias("label"))
-    return pair_features(pos.unionByName(neg))
+               & (F.col("s_trade_date") == F.col("t_trade_date")) & (F.col("exp_account_id") == F.col("t_account_id"))
+               & (F.col("exp_security_id") == F.col("t_security_id")) & (F.col("s_side") == F.col("t_side")))
+    # Both pairs of a trade come from one joined row; without a close non-match the second is NULL.
+    own = F.struct("t_target_trade_id", *["t_" + c for c in MEASURES])
+    both = F.array(F.struct(F.lit(1.0).alias("label"), own.alias("t")),
+                   F.when(F.col("_next").isNotNull(), F.struct(F.lit(0.0).alias("label"), F.col("_next").alias("t"))))
+    pairs = j.select("s_source_trade_id", *["s_" + c for c in MEASURES], F.inline(both)).where("label IS NOT NULL")
+    return pair_features(pairs.select("*", "t.*").drop("t"))
+
+
+def _with_next(t: DataFrame, number: str, columns: list[str]) -> DataFrame:
+    """Numbered targets with ``columns`` of the next one as ``_next``, NULL if that is no close non-match.
+
+    Rows are taken in blocks of ``NEXT_BLOCK`` numbers; the first row of a block
+    also ends the block before it.
+    """
+    block = F.floor(F.col(number) / NEXT_BLOCK)
+    starts = F.col(number) % NEXT_BLOCK == 0
+    t = t.withColumn("_block", F.explode(F.when(starts, F.array(block, block - 1)).otherwise(F.array(block))))
+    after = lambda c: F.lead(c).over(Window.partitionBy("_block").orderBy(number))
+    close = ((after("t_security_id") == F.col("t_security_id")) & (after("t_side") == F.col("t_side"))
+             & (after("t_legacy_trade_id") != F.col("t_legacy_trade_id")))
+    t = t.withColumn("_next", F.when(close, after(F.struct(*columns))))
+    return t.where(F.col("_block") == block).drop("_block", number)
 
 
 def train_matcher(labelled: DataFrame, max_iter: int = 50) -> PipelineModel:
@@ -159,5 +177,14 @@ def score(model: PipelineModel, pairs: DataFrame, threshold: float = 0.5) -> Dat
 
 
 def learned_fallback_matcher(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:
-    model = train_matcher(training_pairs(norm, tw))
+    """Train on the matched trades and score the unmatched pairs.
+
+    Training reads its examples several times and the looked-up sources are
+    needed twice, so both are written once.
+    """
+    spark, folder = norm.sparkSession, scratch_folder(norm.sparkSession, "matcher")
+    norm.where(F.col("exp_account_id").isNotNull() & F.col("exp_security_id").isNotNull()).write.parquet(f"{folder}/sources")
+    norm = spark.read.parquet(f"{folder}/sources")
+    training_pairs(norm, tw).select("label", *FEATURES).write.parquet(f"{folder}/examples")
+    model = train_matcher(spark.read.parquet(f"{folder}/examples"))
     return score(model, candidate_pairs(norm, sw, tw))
