@@ -107,6 +107,21 @@ def test_groups_of_equal_trades_need_one_edge_a_trade(spark, monkeypatch):
     assert edges == [501]
 
 
+def test_groups_follow_only_links_that_can_join_groups(spark, monkeypatch):
+    """Of made-up targets that carry a source's id, only the one found under two ids goes through the rounds."""
+    edges = []
+    whole = fingerprint.connected_groups
+    monkeypatch.setattr(fingerprint, "connected_groups", lambda n, e: edges.append(e.count()) or whole(n, e))
+    s = source_df(spark, [dict(source_trade_id=f"S{i}") for i in range(20)])
+    t = target_df(spark, [dict(target_trade_id=f"T{i}", legacy_trade_id=f"S{i}") for i in range(20)]
+                  + [dict(target_trade_id="T3", legacy_trade_id="S5"), dict(target_trade_id="U", legacy_trade_id="S5")])
+    got = {r.node_id: (r.group_id, r.group_size) for r in fingerprint.match_groups(
+        R.looked_up_sources(s, *maps(spark)), s, t).collect()}
+    joined = {"S:S3", "S:S5", "T:T3", "T:T5", "T:U"}
+    assert got == {f"{side}:{side}{i}": (f"S:S{i}", 2) for side in "ST" for i in range(20)} | dict.fromkeys(joined, ("S:S3", 5))
+    assert edges == [2]
+
+
 def union_find_groups(nodes, edges):
     parent = {n: n for n in nodes}
 

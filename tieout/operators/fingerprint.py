@@ -216,11 +216,12 @@ def fingerprint_assignment(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: R
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node_id, group_id, group_size)``: connected components, named by their smallest node.
 
-    Only linked nodes take part in the rounds; the others are groups of one.
+    ``nodes`` has each ``node_id`` once with the node it is ``at``: itself, or a
+    smaller one whose group it belongs to.  Only nodes of ``edges`` take part in the rounds.
     """
     linked = connected_components(nodes.sparkSession, edges)
-    named = nodes.select("node_id").distinct().join(linked, F.col("node_id") == F.col("node"), "left").select(
-        "node_id", F.coalesce("component", "node_id").alias("group_id"))
+    named = nodes.join(linked, F.col("at") == F.col("node"), "left").select(
+        "node_id", F.coalesce("component", "at").alias("group_id"))
     sizes = named.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return named.join(sizes, "group_id").select("node_id", "group_id", "group_size")
 
@@ -246,13 +247,24 @@ def _price_links(s: DataFrame, t: DataFrame, tol: Decimal) -> DataFrame:
 
 
 def match_groups(norm: DataFrame, sw: DataFrame, tw: DataFrame, cfg: ReconConfig = STANDARD) -> DataFrame:
-    """Trades linked by legacy id or fingerprint, as connected groups; unlinked trades are groups of one."""
-    s_nodes = sw.select(F.concat(F.lit("S:"), F.col("source_trade_id")).alias("node_id"))
-    t_nodes = tw.select(F.concat(F.lit("T:"), F.col("target_trade_id")).alias("node_id"))
-    keyed = tw.where(~is_blank_id(F.col("legacy_trade_id")))
-    by_key = sw.select("source_trade_id").distinct().join(
-        keyed.select("target_trade_id", "legacy_trade_id"), F.col("source_trade_id") == F.col("legacy_trade_id")
-    ).select(F.concat(F.lit("S:"), "source_trade_id").alias("a"), F.concat(F.lit("T:"), "target_trade_id").alias("b"))
+    """Trades linked by legacy id or fingerprint, as connected groups; unlinked trades are groups of one.
+
+    A target that carries one source's id and has no other link belongs to that
+    source's group and cannot join two of them, nor name one, as 'S:' sorts before
+    'T:'.  So only the links of all other trades go through connected components.
+    """
+    s_node, t_node = F.concat(F.lit("S:"), "source_trade_id"), F.concat(F.lit("T:"), "target_trade_id")
+    keyed = tw.where(~is_blank_id(F.col("legacy_trade_id"))).select("target_trade_id", "legacy_trade_id")
+    by_key = _cut(sw.select("source_trade_id").distinct().join(
+        keyed, F.col("source_trade_id") == F.col("legacy_trade_id")).select(s_node.alias("a"), t_node.alias("b")))
     s = _priced(unmatched_sources(norm, tw), "source_trade_id", "s_price", "exp_account_id", "exp_security_id")
     t = _priced(unmatched_targets(sw, tw), "target_trade_id", "t_price", "account_id", "security_id")
-    return connected_groups(s_nodes.unionByName(t_nodes), by_key.unionByName(_price_links(s, t, cfg.price_tol)))
+    links = _cut(_price_links(s, t, cfg.price_tol))
+
+    alone = F.lit(None).cast("string").alias("source")
+    nodes = _cut(sw.select(s_node.alias("node_id"), alone).unionByName(tw.select(t_node.alias("node_id"), alone)).unionByName(
+        by_key.select(F.col("b").alias("node_id"), F.col("a").alias("source"))).groupBy("node_id").agg(
+            F.min("source").alias("source"), F.max("source").alias("last")))
+    tangled = nodes.where("source <> last").select("node_id").unionByName(links.select(F.col("a").alias("node_id"))).distinct()
+    edges = by_key.join(tangled, F.col("b") == F.col("node_id"), "left_semi").unionByName(links)
+    return connected_groups(nodes.select("node_id", F.coalesce("source", "node_id").alias("at")), edges)
