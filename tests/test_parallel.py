@@ -78,3 +78,11 @@ def test_real_tables_equal_per_run_copies(spark):
     copies = parallel.parallel_run_breaks(s, t, a, m, jobs.PARALLEL_DATES, details=False).groupBy(
         "run_date", "break_code").agg(F.count(F.lit(1)).alias("break_count"))
     assert multiset(jobs.parallel_run(spark, root).collect()) == multiset(copies.collect())
+
+
+def test_arrivals_need_no_join(spark):
+    days = {"A": [3], "B": [5, 5, 7], "C": [9, 4, 6, 6]}
+    rows = [(key, dt.date(2026, 2, day)) for key, found in days.items() for day in found]
+    got = parallel.arrivals(spark.createDataFrame(rows, "legacy_trade_id string, extract_date date"))
+    assert {r[0]: (r[1].day, r[2] and r[2].day) for r in got.collect()} == {"A": (3, None), "B": (5, 5), "C": (4, 6)}
+    assert "Join" not in got._jdf.queryExecution().toString()

@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.config import ReconConfig, STANDARD
@@ -67,19 +67,18 @@ def arrivals(keyed: DataFrame) -> DataFrame:
 
     ``first`` is the earliest extract date; ``second`` the date on which a
     second row carried the id (the earliest date again when two rows arrived
-    together), NULL while only one row carries it.  Both come from grouped
-    minima, with partial aggregation before each shuffle, so an id held by a
-    very large share of the targets is still reduced by many tasks.
+    together), NULL while only one row carries it.  Rows are first counted per id
+    and date, with partial aggregation before the shuffle, so the window sees no
+    more rows of an id than there are dates, and no row is joined or sorted.
     """
-    first = keyed.groupBy("legacy_trade_id").agg(
-        F.min("extract_date").alias("first"), F.count(F.lit(1)).alias("_n"))
-    rest = keyed.select("legacy_trade_id", "extract_date").join(first, "legacy_trade_id").groupBy(
-        "legacy_trade_id", "first", "_n").agg(
-        F.count_if(F.col("extract_date") == F.col("first")).alias("_at_first"),
-        F.min(F.when(F.col("extract_date") > F.col("first"), F.col("extract_date"))).alias("_later"),
-    )
-    second = F.when(F.col("_at_first") >= 2, F.col("first")).otherwise(F.col("_later"))
-    return rest.select("legacy_trade_id", "first", second.alias("second"))
+    days = keyed.groupBy("legacy_trade_id", "extract_date").agg(F.count(F.lit(1)).alias("_n"))
+    in_order = Window.partitionBy("legacy_trade_id").orderBy("extract_date")
+    later = F.lead("extract_date").over(in_order)
+    return days.select(
+        "legacy_trade_id", F.col("extract_date").alias("first"),
+        F.when(F.col("_n") >= 2, F.col("extract_date")).otherwise(later).alias("second"),
+        F.row_number().over(in_order).alias("_at"),
+    ).where("_at = 1").drop("_at")
 
 
 def break_events(src, tgt, account_map, security_map, last_run: dt.date,
