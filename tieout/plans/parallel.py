@@ -69,7 +69,7 @@ def arrivals(keyed: DataFrame) -> DataFrame:
     second row carried the id (the earliest date again when two rows arrived
     together), NULL while only one row carries it.  Rows are first counted per id
     and date, with partial aggregation before the shuffle, so the window sees no
-    more rows of an id than there are dates, and no row is joined or sorted.
+    more rows of an id than there are dates, and no targets are joined.
     """
     days = keyed.groupBy("legacy_trade_id", "extract_date").agg(F.count(F.lit(1)).alias("_n"))
     in_order = Window.partitionBy("legacy_trade_id").orderBy("extract_date")
