@@ -111,3 +111,19 @@ def test_status_stream_takes_small_files_together_and_large_ones_apart(spark):
     assert sorted(map(tuple, together)) == sorted(map(tuple, apart)) and len(together) == 7
     assert len(glob.glob(f"{root}/together/current/batch_id=*")) == 1
     assert len(glob.glob(f"{root}/apart/current/batch_id=*")) == 4
+
+
+def test_a_batch_searches_only_earlier_deliveries(spark, monkeypatch):
+    searched, delivered = [], StreamingReconciler.delivered
+
+    def watched(self, *which):
+        rows = delivered(self, *which)
+        searched.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(StreamingReconciler, "delivered", watched)
+    rec = StreamingReconciler(spark, tempfile.mkdtemp(prefix="tieout-state-"), *maps(spark))
+    rec.process(tagged(source_df(spark, [dict(source_trade_id=f"S{i}") for i in range(3)]), target_df(spark, [])), 0)
+    rec.process(tagged(source_df(spark, []), target_df(spark, [dict(target_trade_id="T1", legacy_trade_id="S1")])), 1)
+    assert searched == [0, 0, 3, 0]
+    assert sorted(r.source_trade_id for r in rec.current_register().collect()) == ["S0", "S2"]

@@ -56,9 +56,11 @@ class StreamingReconciler:
         self.register_every = register_every
         self.account_map, self.security_map = account_map, security_map
 
-    def delivered(self, kind: str) -> DataFrame:
+    def delivered(self, kind: str, besides: int | None = None) -> DataFrame:
+        """All rows stored so far, without those of the batch ``besides``."""
         schema = schemas.SOURCE_TRADES if kind == "source" else schemas.TARGET_TRADES
-        return read_batches(self.spark, f"{self.state}/{kind}", schema).drop("batch_id")
+        rows = read_batches(self.spark, f"{self.state}/{kind}", schema)
+        return (rows if besides is None else rows.where(F.col("batch_id") != besides)).drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -75,8 +77,11 @@ class StreamingReconciler:
         write_batch(keys, f"{self.state}/keys", batch_id)
         keys = spark.read.parquet(f"{self.state}/keys/batch_id={batch_id}")
 
-        src = self.delivered("source").join(keys, F.col("source_trade_id") == F.col("match_key"), "left_semi")
-        tgt = self.delivered("target").join(keys, F.col("legacy_trade_id") == F.col("match_key"), "left_semi")
+        # The batch's own rows have their keys in ``keys``; only earlier deliveries are searched for them.
+        src = new_src.where(F.col("source_trade_id").isNotNull()).unionByName(self.delivered("source", batch_id).join(
+            keys, F.col("source_trade_id") == F.col("match_key"), "left_semi"))
+        tgt = new_tgt.where(~is_blank_id(F.col("legacy_trade_id"))).unionByName(self.delivered("target", batch_id).join(
+            keys, F.col("legacy_trade_id") == F.col("match_key"), "left_semi"))
         breaks = R.reconcile(src, tgt, self.account_map, self.security_map, self.cfg) \
             .where(F.col("break_code") != "NO_LEGACY_ID")
         keyed = breaks.select(
